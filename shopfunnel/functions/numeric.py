@@ -67,7 +67,9 @@ def dec_ratio(num: Column | str, den: Column | str, places: int, scale: int = 1)
     """``round(scale * num / den, places)`` on decimals, half-up; null when ``den`` is 0 or null."""
     num = _col(num)
     den = _col(den)
-    q = F.try_divide(num.cast("decimal(38,12)") * F.lit(scale), den.cast("decimal(38,12)"))
+    # (26,12) operands keep 12 fractional digits in the quotient, so the final
+    # half-up rounding is not preceded by a coarser intermediate rounding
+    q = F.try_divide(num.cast("decimal(26,12)"), den.cast("decimal(26,12)")) * F.lit(scale)
     return F.when(den.isNull() | (den == 0), F.lit(None).cast("double")).otherwise(round_dec(q, places))
 
 
