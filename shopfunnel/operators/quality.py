@@ -25,21 +25,19 @@ from shopfunnel.functions.numeric import clean_double, money
 from shopfunnel.functions.stages import stage_position
 from shopfunnel.schema import KNOWN_DEVICES, STAGE_NAMES
 
-NAME = F.col("event_name")
-TS = F.col("timestamp_ms")
 
 
 def _scope(event: str | None) -> Column:
-    return F.lit(True) if event is None else (NAME == event)
+    return F.lit(True) if event is None else (F.col("event_name") == event)
 
 
 # Column checks: (check, scope event or None for all rows, violation predicate, critical, detail).
 def _column_rules() -> list[tuple[str, str | None, Column, bool, str]]:
     return [
-        ("qa_event_name", None, ~NAME.isin(list(STAGE_NAMES)), False, "event_name outside the funnel events"),
+        ("qa_event_name", None, ~F.col("event_name").isin(list(STAGE_NAMES)), False, "event_name outside the funnel events"),
         ("qa_session_id", None, F.col("session_id").isNull(), True, "session_id is null"),
         ("qa_user_id", None, F.col("user_pseudo_id").isNull(), True, "user_pseudo_id is null"),
-        ("qa_timestamp", None, TS.isNull(), True, "timestamp_ms is null"),
+        ("qa_timestamp", None, F.col("timestamp_ms").isNull(), True, "timestamp_ms is null"),
         ("qa_device", None, ~F.col("device_category").isin(list(KNOWN_DEVICES)), False, "device outside desktop, mobile, tablet"),
         ("qa_price", "view_item", clean_double("price") < 0.01, False, "price below 0.01"),
         ("qa_currency", "view_item", F.col("currency") != "USD", False, "currency is not USD"),
@@ -59,7 +57,20 @@ CROSS_EVENT_CHECKS: tuple[tuple[str, bool, str], ...] = (
     ("qa_stage_coverage", False, "funnel events absent from the data"),
 )
 
-SUITE_ORDER: tuple[str, ...] = tuple(r[0] for r in _column_rules()) + tuple(c[0] for c in CROSS_EVENT_CHECKS)
+COLUMN_CHECKS: tuple[str, ...] = (
+    "qa_event_name",
+    "qa_session_id",
+    "qa_user_id",
+    "qa_timestamp",
+    "qa_device",
+    "qa_price",
+    "qa_currency",
+    "qa_quantity",
+    "qa_cart_value",
+    "qa_revenue",
+    "qa_transaction_id",
+)
+SUITE_ORDER: tuple[str, ...] = COLUMN_CHECKS + tuple(c[0] for c in CROSS_EVENT_CHECKS)
 
 
 def revenue_identity_violation() -> Column:
@@ -69,7 +80,7 @@ def revenue_identity_violation() -> Column:
     def z(c: str) -> Column:
         return F.coalesce(money(c), zero)
 
-    return (NAME == "purchase") & (
+    return (F.col("event_name") == "purchase") & (
         F.round(z("revenue"), 2) != F.round(z("cart_value") + z("shipping") + z("tax"), 2)
     )
 
@@ -108,7 +119,7 @@ def _session_totals(events: DataFrame, column_rules) -> DataFrame:
     ] + [F.count_if(_scope(ev)).alias(f"n_{name}") for name, ev, _, _, _ in column_rules if ev is not None]
     per_session_counts += [
         F.count_if(revenue_identity_violation()).alias("v_qa_revenue_identity"),
-        *[F.count_if(NAME == s).alias(f"stage_{i}") for i, s in enumerate(STAGE_NAMES, 1)],
+        *[F.count_if(F.col("event_name") == s).alias(f"stage_{i}") for i, s in enumerate(STAGE_NAMES, 1)],
     ]
     flags = session_flags_with(events, per_session_counts)
     sid = F.col("session_id")
@@ -125,21 +136,21 @@ def _session_totals(events: DataFrame, column_rules) -> DataFrame:
 
 def session_flags_with(events: DataFrame, extra: Sequence[Column]) -> DataFrame:
     """``session_flags`` with extra per-session aggregate columns riding along."""
-    pos = stage_position(NAME)
+    pos = stage_position(F.col("event_name"))
     aggs = [
         F.count(F.lit(1)).alias("rows"),
-        F.max(NAME == "purchase").alias("has_purchase"),
-        F.max(NAME == "begin_checkout").alias("has_checkout"),
-        F.max(NAME == "add_to_cart").alias("has_cart"),
-        F.count_if(NAME == "session_start").alias("starts"),
+        F.max(F.col("event_name") == "purchase").alias("has_purchase"),
+        F.max(F.col("event_name") == "begin_checkout").alias("has_checkout"),
+        F.max(F.col("event_name") == "add_to_cart").alias("has_cart"),
+        F.count_if(F.col("event_name") == "session_start").alias("starts"),
         *extra,
     ]
     for p in _positions():
         tag = f"p{p + 1}"
         aggs += [
-            F.min(F.when(pos == p, TS)).alias(f"min_{tag}"),
-            F.max(F.when(pos == p, TS)).alias(f"max_{tag}"),
-            F.max((pos == p) & TS.isNull()).alias(f"null_{tag}"),
+            F.min(F.when(pos == p, F.col("timestamp_ms"))).alias(f"min_{tag}"),
+            F.max(F.when(pos == p, F.col("timestamp_ms"))).alias(f"max_{tag}"),
+            F.max((pos == p) & F.col("timestamp_ms").isNull()).alias(f"null_{tag}"),
         ]
     return events.groupBy("session_id").agg(*aggs)
 
@@ -147,15 +158,15 @@ def session_flags_with(events: DataFrame, extra: Sequence[Column]) -> DataFrame:
 def repeated_transactions(events: DataFrame) -> DataFrame:
     """One row: number of distinct non-null transaction ids on two or more purchase rows."""
     per_id = (
-        events.where((NAME == "purchase") & F.col("transaction_id").isNotNull())
+        events.where((F.col("event_name") == "purchase") & F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return per_id.agg(F.count_if(F.col("n") > 1).alias("v_qa_unique_transactions"))
 
 
-def _suite_rows(events: DataFrame) -> DataFrame:
-    """Internal suite frame: the report columns plus ``total_events`` and ``suite_order``."""
+def suite_rows(events: DataFrame) -> DataFrame:
+    """The suite's report columns plus ``total_events`` and ``suite_order``, from one pass over ``events``."""
     rules = _column_rules()
     totals = _session_totals(events, rules).crossJoin(repeated_transactions(events))
     missing = F.array_compact(
@@ -215,7 +226,7 @@ def _suite_rows(events: DataFrame) -> DataFrame:
 
 def quality_report(events: DataFrame) -> DataFrame:
     """The default 17-check suite: one row per check with level, scope, violations, status, criticality."""
-    return _suite_rows(events).select("check", "level", "scope", "violations", "status", "critical", "detail")
+    return suite_rows(events).select("check", "level", "scope", "violations", "status", "critical", "detail")
 
 
 def summarize(suite_rows: DataFrame) -> DataFrame:
@@ -254,7 +265,7 @@ def quality_summary(events: DataFrame) -> DataFrame:
     ``total_events`` comes from the suite's own pass over the data, so an
     event table with no rows still yields one summary row.
     """
-    rows = _suite_rows(events)
+    rows = suite_rows(events)
     s = summarize(rows)
     totals = events.agg(F.count(F.lit(1)).alias("n"))
     return s.crossJoin(totals).select(
@@ -266,23 +277,26 @@ class QualityGateError(RuntimeError):
     """Raised when the quality gate is closed."""
 
 
-def quality_gate(events: DataFrame, summary: DataFrame | None, allow_missing: bool = False) -> DataFrame:
+def quality_gate(
+    events: DataFrame,
+    summary: DataFrame | None,
+    allow_missing: bool = False,
+    report: DataFrame | None = None,
+) -> DataFrame:
     """Return ``events`` unchanged when the quality summary passed; raise otherwise.
 
-    Reads the one summary row.  A missing summary raises unless ``allow_missing``.
+    Reads the one summary row (and, to name every failed check, the report's
+    few rows).  A missing or empty summary raises unless ``allow_missing``.
     """
-    if summary is None:
-        if allow_missing:
-            return events
-        raise QualityGateError("quality gate closed: no quality summary exists")
-    row = summary.select("passed", "total_fail", "failed_critical").first()
+    row = None if summary is None else summary.select("passed", "total_fail", "failed_critical").first()
     if row is None:
         if allow_missing:
             return events
-        raise QualityGateError("quality gate closed: the quality summary is empty")
+        raise QualityGateError("quality gate closed: no quality summary exists")
     if not row["passed"]:
+        names = failed_checks(report) if report is not None else list(row["failed_critical"])
         raise QualityGateError(
-            f"quality gate closed: {row['total_fail']} check(s) failed; "
+            f"quality gate closed: {row['total_fail']} check(s) failed: {', '.join(names)}; "
             f"critical failures: {', '.join(row['failed_critical']) or 'none'}"
         )
     return events
@@ -333,7 +347,7 @@ def single_session_start(events: DataFrame) -> DataFrame:
     sid = events.where(F.col("session_id").isNotNull())
     return (
         sid.groupBy("session_id")
-        .agg(F.count_if(NAME == "session_start").alias("starts"))
+        .agg(F.count_if(F.col("event_name") == "session_start").alias("starts"))
         .agg(F.count_if(F.col("starts") != 1).cast("long").alias("violations"))
     )
 
@@ -343,7 +357,7 @@ def revenue_identity(events: DataFrame) -> DataFrame:
 
 
 def stage_coverage(events: DataFrame) -> DataFrame:
-    counts = events.agg(*[F.count_if(NAME == s).alias(f"c{i}") for i, s in enumerate(STAGE_NAMES, 1)])
+    counts = events.agg(*[F.count_if(F.col("event_name") == s).alias(f"c{i}") for i, s in enumerate(STAGE_NAMES, 1)])
     missing = F.array_compact(
         F.array(*[F.when(F.col(f"c{i}") == 0, F.lit(s)) for i, s in enumerate(STAGE_NAMES, 1)])
     )
@@ -383,7 +397,7 @@ def missing_params_column(triples: list[tuple[str, str, int]]) -> Column:
     expr = F.array().cast("array<string>")
     for ev, params in sorted(_params_by_event(triples).items()):
         arr = F.array_compact(F.array(*[F.when(F.col(p).isNull(), F.lit(p)) for p in params]))
-        expr = F.when(NAME == ev, arr).otherwise(expr)
+        expr = F.when(F.col("event_name") == ev, arr).otherwise(expr)
     return expr
 
 
@@ -398,8 +412,8 @@ def required_params_check(events: DataFrame, triples: list[tuple[str, str, int]]
             earlier_present = F.lit(True)
             for q in params[:j]:
                 earlier_present = earlier_present & F.col(q).isNotNull()
-            aggs.append(F.count_if((NAME == ev) & F.col(p).isNull()).alias(f"v{k}"))
-            aggs.append(F.count_if((NAME == ev) & F.col(p).isNull() & earlier_present).alias(f"f{k}"))
+            aggs.append(F.count_if((F.col("event_name") == ev) & F.col(p).isNull()).alias(f"v{k}"))
+            aggs.append(F.count_if((F.col("event_name") == ev) & F.col(p).isNull() & earlier_present).alias(f"f{k}"))
             entries.append(
                 F.struct(
                     F.lit(ev).alias("event_name"),
@@ -422,11 +436,11 @@ def contract_values(events: DataFrame) -> DataFrame:
         ("user_id_empty", F.col("user_pseudo_id") == ""),
         (
             "item_id_empty",
-            NAME.isin("view_item", "add_to_cart") & (F.col("item_id").isNull() | (F.col("item_id") == "")),
+            F.col("event_name").isin("view_item", "add_to_cart") & (F.col("item_id").isNull() | (F.col("item_id") == "")),
         ),
-        ("timestamp_not_positive", TS <= 0),
-        ("cart_price_not_positive", (NAME == "add_to_cart") & (clean_double("price") <= 0)),
-        ("items_count_below_one", (NAME == "begin_checkout") & (F.col("cart_items_count") < 1)),
+        ("timestamp_not_positive", F.col("timestamp_ms") <= 0),
+        ("cart_price_not_positive", (F.col("event_name") == "add_to_cart") & (clean_double("price") <= 0)),
+        ("items_count_below_one", (F.col("event_name") == "begin_checkout") & (F.col("cart_items_count") < 1)),
     ]
     agg = events.agg(*[F.count_if(pred).cast("long").alias(name) for name, pred in rules])
     return agg.select(
@@ -441,32 +455,32 @@ def precedence(events: DataFrame) -> DataFrame:
     minimums by hash aggregation, then joined back to the dependent rows on
     their keys; adaptive execution splits a skewed session partition.
     """
-    ev = events.where(F.col("session_id").isNotNull() & TS.isNotNull())
+    ev = events.where(F.col("session_id").isNotNull() & F.col("timestamp_ms").isNotNull())
     firsts = ev.groupBy("session_id").agg(
-        F.min(F.when(NAME == "session_start", TS)).alias("first_start"),
-        F.min(F.when(NAME == "add_to_cart", TS)).alias("first_cart"),
-        F.min(F.when(NAME == "begin_checkout", TS)).alias("first_checkout"),
+        F.min(F.when(F.col("event_name") == "session_start", F.col("timestamp_ms"))).alias("first_start"),
+        F.min(F.when(F.col("event_name") == "add_to_cart", F.col("timestamp_ms"))).alias("first_cart"),
+        F.min(F.when(F.col("event_name") == "begin_checkout", F.col("timestamp_ms"))).alias("first_checkout"),
     )
     first_views = (
-        ev.where((NAME == "view_item") & F.col("item_id").isNotNull())
+        ev.where((F.col("event_name") == "view_item") & F.col("item_id").isNotNull())
         .groupBy("session_id", "item_id")
-        .agg(F.min(TS).alias("first_view"))
+        .agg(F.min(F.col("timestamp_ms")).alias("first_view"))
     )
-    dependents = ev.where(NAME.isin("view_item", "begin_checkout", "purchase")).select("session_id", "event_name", "timestamp_ms")
+    dependents = ev.where(F.col("event_name").isin("view_item", "begin_checkout", "purchase")).select("session_id", "event_name", "timestamp_ms")
     a = dependents.join(firsts, "session_id", "left")
     need = (
-        F.when(NAME == "view_item", F.col("first_start"))
-        .when(NAME == "begin_checkout", F.col("first_cart"))
+        F.when(F.col("event_name") == "view_item", F.col("first_start"))
+        .when(F.col("event_name") == "begin_checkout", F.col("first_cart"))
         .otherwise(F.col("first_checkout"))
     )
     a_counts = a.agg(
-        F.count_if((NAME == "view_item") & (need.isNull() | (need > TS))).alias("view_item"),
-        F.count_if((NAME == "begin_checkout") & (need.isNull() | (need > TS))).alias("begin_checkout"),
-        F.count_if((NAME == "purchase") & (need.isNull() | (need > TS))).alias("purchase"),
+        F.count_if((F.col("event_name") == "view_item") & (need.isNull() | (need > F.col("timestamp_ms")))).alias("view_item"),
+        F.count_if((F.col("event_name") == "begin_checkout") & (need.isNull() | (need > F.col("timestamp_ms")))).alias("begin_checkout"),
+        F.count_if((F.col("event_name") == "purchase") & (need.isNull() | (need > F.col("timestamp_ms")))).alias("purchase"),
     )
-    carts = ev.where(NAME == "add_to_cart").select("session_id", "item_id", "timestamp_ms")
+    carts = ev.where(F.col("event_name") == "add_to_cart").select("session_id", "item_id", "timestamp_ms")
     b_counts = carts.join(first_views, ["session_id", "item_id"], "left").agg(
-        F.count_if(F.col("first_view").isNull() | (F.col("first_view") > TS)).alias("add_to_cart")
+        F.count_if(F.col("first_view").isNull() | (F.col("first_view") > F.col("timestamp_ms"))).alias("add_to_cart")
     )
     both = a_counts.crossJoin(b_counts)
     order = ["view_item", "add_to_cart", "begin_checkout", "purchase"]

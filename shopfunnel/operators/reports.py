@@ -216,3 +216,50 @@ def approx_daily_users(events: DataFrame, start, end, rsd: float = 0.01) -> Data
         F.approx_count_distinct("session_id", rsd).alias("sessions_estimate"),
         F.count(F.lit(1)).alias("events"),
     )
+
+
+# Event-built report columns under the hosted service's header names, so the
+# event-built and the pulled reports load into the same declared tables.
+SERVICE_NAMES: dict[str, str] = {
+    "event_name": "eventName",
+    "traffic_source": "sessionDefaultChannelGroup",
+    "device_category": "deviceCategory",
+    "operating_system": "operatingSystem",
+    "event_count": "eventCount",
+    "total_users": "totalUsers",
+    "bounce_rate": "bounceRate",
+    "avg_session_duration": "averageSessionDuration",
+    "total_revenue": "totalRevenue",
+    "event_date": "date",
+    "avg_purchase_revenue": "averagePurchaseRevenue",
+    "engaged_sessions": "engagedSessions",
+}
+
+
+def stamp_lineage(report: DataFrame, extraction_date, start=None, end=None) -> DataFrame:
+    """Rename a report's columns to the service's names and add its extraction date (and period)."""
+    out = report.select(*[F.col(c).alias(SERVICE_NAMES.get(c, c)) for c in report.columns])
+    out = out.withColumn("extraction_date", F.lit(str(extraction_date)).cast("date"))
+    if start is not None:
+        out = out.withColumns(
+            {
+                "date_range_start": F.lit(str(start)).cast("date"),
+                "date_range_end": F.lit(str(end)).cast("date"),
+            }
+        )
+    return out
+
+
+def event_reports(events: DataFrame, start, end, as_of, facts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four reports of the period computed from events, stamped with lineage.
+
+    ``facts`` (the period's session facts, for instance read back from a
+    written table) feeds both session-grained reports; built here when absent.
+    """
+    facts = session_facts(events, start, end) if facts is None else facts
+    return {
+        "funnel_events": stamp_lineage(report_funnel_events(events, start, end), as_of, start, end),
+        "session_overview": stamp_lineage(report_session_overview(facts), as_of),
+        "daily_revenue": stamp_lineage(report_daily_revenue(events, start, end), as_of),
+        "device_breakdown": stamp_lineage(report_device_breakdown(facts), as_of),
+    }

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,17 +32,16 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder: ``spark.checkpoint.dir`` of the session.
 
-    When the session names none (a local run or a test), a fresh local folder is
-    made and recorded as the session's checkpoint folder, so later calls agree.
+    Falls back to the checkpoint folder set on the SparkContext.  Jobs write
+    their tables and stream checkpoints below it, so it must be a folder every
+    executor can reach; a session naming none is refused.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         base = jdir.get() if jdir.isDefined() else None
     if not base:
-        base = tempfile.mkdtemp(prefix="shopfunnel-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return base.rstrip("/")
 
 
