@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shopfunnel.operators import events as ev
 from shopfunnel.operators.reports import DEFAULT_AS_OF
 from shopfunnel.schema import STAGE_NAMES
-from shopfunnel.sources.tables import read_events
+from shopfunnel.sources.event_files import export_json, land_events, read_event_json
+from shopfunnel.sources.tables import read_events, run_dir
 
 
 def filter_period(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days_back: int = 90) -> DataFrame:
@@ -44,3 +45,16 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with only the first purchase of each transaction id."""
     return ev.dedup_purchases(read_events(spark, data_dir))
+
+
+def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw events as a typed table partitioned by UTC date, repeats collapsed, untimed rows quarantined."""
+    out = run_dir(spark, "ingest_event_files")
+    return land_events(read_events(spark, data_dir), f"{out}/events", f"{out}/quarantine")
+
+
+def export_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the events as JSON Lines without null fields and read them back under the event schema."""
+    path = f"{run_dir(spark, 'export_events_json')}/events"
+    export_json(read_events(spark, data_dir), path)
+    return read_event_json(spark, path)
