@@ -15,6 +15,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` for a file stream source.
+
+    A stream source lists a folder, so the table's own name is given as a
+    one-file glob: it matches the table whether it is one file or a folder.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema, so an absent field reads as null."""
     reader = spark.read
