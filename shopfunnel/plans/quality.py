@@ -18,6 +18,7 @@ from shopfunnel.operators import quality as qa
 from shopfunnel.operators.reports import default_period, report_daily_revenue
 from shopfunnel.schema import EVENT_COLUMNS
 from shopfunnel.sources.tables import read_events, read_table, run_dir
+from shopfunnel.sources.warehouse import write_csv
 
 REPORT_COLUMNS = ("check", "level", "scope", "violations", "status", "critical", "detail")
 
@@ -46,7 +47,7 @@ def run_suite(events: DataFrame, out_dir: str) -> SuiteRun:
     qa.suite_rows(events).write.mode("overwrite").parquet(f"{out_dir}/suite_rows")
     saved = spark.read.parquet(f"{out_dir}/suite_rows")
     report = saved.orderBy("suite_order").select(*REPORT_COLUMNS)
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/report")
+    write_csv(report, f"{out_dir}/report", single_file=True)
     summary = qa.summarize(saved)
     summary.coalesce(1).write.mode("overwrite").json(f"{out_dir}/summary")
     return SuiteRun(
