@@ -208,3 +208,23 @@ def order_totals(events: DataFrame, tax_rate: str = "0.08") -> DataFrame:
             (c2 + s2 + t2).cast("double").alias("revenue"),
         )
     )
+
+
+# DuckDB statements over a view ``shop_events``, used by the tests as references.
+FILTER_PERIOD_SQL = "SELECT * FROM shop_events WHERE timestamp_ms >= 1709251200000 AND timestamp_ms < 1717113600000"
+
+FILTER_DIMENSIONS_SQL = """
+SELECT * FROM shop_events
+WHERE event_name IN ('session_start', 'view_item', 'add_to_cart', 'begin_checkout', 'purchase')
+  AND device_category IN ('desktop', 'mobile') AND traffic_source = 'Organic Search'
+"""
+
+DEDUP_PURCHASES_SQL = """
+SELECT * FROM shop_events WHERE event_name IS DISTINCT FROM 'purchase' OR transaction_id IS NULL
+UNION ALL
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id
+    ORDER BY timestamp_ms ASC NULLS LAST, received_at ASC NULLS LAST, revenue ASC NULLS LAST) AS rn
+  FROM shop_events WHERE event_name = 'purchase' AND transaction_id IS NOT NULL)
+WHERE rn = 1
+"""

@@ -22,42 +22,39 @@ from shopfunnel.functions.numeric import int_ratio, tenths
 from shopfunnel.functions.stages import stage_order
 from shopfunnel.schema import STAGE_NAMES
 
-# DuckDB form of the device funnel of sessions; used by the tests as an oracle.
-FUNNEL_STAGE_SESSIONS_SQL = """
+def funnel_sql(segment: str = "device_category", unit: str = "session_id", count_name: str = "sessions") -> str:
+    """DuckDB statement of the open funnel over a view ``shop_events``, with exact half-up rates."""
+    return f"""
 WITH stages(stage_order, stage) AS (
   VALUES (1, 'session_start'), (2, 'view_item'), (3, 'add_to_cart'),
          (4, 'begin_checkout'), (5, 'purchase')),
 segs AS (
-  SELECT DISTINCT device_category FROM shop_events
-  WHERE session_id IS NOT NULL AND device_category IS NOT NULL),
+  SELECT DISTINCT {segment} FROM shop_events WHERE {unit} IS NOT NULL AND {segment} IS NOT NULL),
 reach AS (
-  SELECT device_category, event_name, count(DISTINCT session_id) AS n
-  FROM shop_events WHERE session_id IS NOT NULL AND device_category IS NOT NULL
-  GROUP BY ALL)
-SELECT s.device_category, st.stage_order::INT AS stage_order, st.stage,
-       coalesce(r.n, 0)::BIGINT AS sessions
-FROM segs s CROSS JOIN stages st
-LEFT JOIN reach r ON r.device_category = s.device_category AND r.event_name = st.stage
-"""
-
-# DuckDB form of the flagship funnel with exact half-up rates.
-FUNNEL_METRICS_SQL = (
-    "WITH base AS ("
-    + FUNNEL_STAGE_SESSIONS_SQL
-    + """),
+  SELECT {segment}, event_name, count(DISTINCT {unit}) AS n
+  FROM shop_events WHERE {unit} IS NOT NULL AND {segment} IS NOT NULL GROUP BY ALL),
+base AS (
+  SELECT s.{segment}, st.stage_order::INT AS stage_order, st.stage, coalesce(r.n, 0)::BIGINT AS n
+  FROM segs s CROSS JOIN stages st
+  LEFT JOIN reach r ON r.{segment} = s.{segment} AND r.event_name = st.stage),
 w AS (
   SELECT *,
-    coalesce(lag(sessions) OVER (PARTITION BY device_category ORDER BY stage_order), sessions) AS prev,
-    first_value(sessions) OVER (PARTITION BY device_category ORDER BY stage_order) AS start
+    coalesce(lag(n) OVER (PARTITION BY {segment} ORDER BY stage_order), n) AS prev,
+    first_value(n) OVER (PARTITION BY {segment} ORDER BY stage_order) AS start
   FROM base)
-SELECT device_category, stage_order, stage, sessions,
-  CASE WHEN prev = 0 THEN 100.0
-       ELSE ((2 * sessions * 1000 + prev) // (2 * prev)) / 10.0 END AS step_rate_pct,
-  ((2 * sessions * 1000 + greatest(start, 1)) // (2 * greatest(start, 1))) / 10.0 AS cumulative_rate_pct,
-  greatest(prev - sessions, 0)::BIGINT AS drop_off
+SELECT {segment}, stage_order, stage, n AS {count_name},
+  CASE WHEN prev = 0 THEN 100.0 ELSE ((2 * n * 1000 + prev) // (2 * prev)) / 10.0 END AS step_rate_pct,
+  ((2 * n * 1000 + greatest(start, 1)) // (2 * greatest(start, 1))) / 10.0 AS cumulative_rate_pct,
+  greatest(prev - n, 0)::BIGINT AS drop_off
 FROM w
 """
-)
+
+
+# DuckDB forms of the funnels, used by the tests as references.
+FUNNEL_METRICS_SQL = funnel_sql()
+USER_FUNNEL_SQL = funnel_sql(unit="user_pseudo_id", count_name="users")
+FUNNEL_BY_CHANNEL_SQL = funnel_sql(segment="traffic_source")
+FUNNEL_STAGE_SESSIONS_SQL = f"SELECT device_category, stage_order, stage, sessions FROM ({FUNNEL_METRICS_SQL})"
 
 FUNNEL_EVENT_SUMMARY_SQL = """
 WITH stages(stage_order, stage) AS (

@@ -508,3 +508,115 @@ def zero_revenue_days(daily_revenue: DataFrame, start: str, end: str) -> DataFra
         )
         .orderBy("event_date")
     )
+
+
+# DuckDB statements of the checks over a view ``shop_events``, by brute force
+# (windows and set differences rather than the aggregates above); the tests
+# compare each check with its statement.
+_FUNNEL_IN = "('session_start', 'view_item', 'add_to_cart', 'begin_checkout', 'purchase')"
+
+
+def _scoped_sql(event: str, predicate: str) -> str:
+    return (
+        f"SELECT count(*) FILTER (WHERE {predicate})::BIGINT AS violations FROM shop_events "
+        f"WHERE event_name = '{event}' HAVING count(*) > 0"
+    )
+
+
+QA_EVENT_NAME_SQL = f"SELECT count(*) FILTER (WHERE event_name NOT IN {_FUNNEL_IN})::BIGINT AS violations FROM shop_events"
+QA_SESSION_ID_SQL = "SELECT count(*) FILTER (WHERE session_id IS NULL)::BIGINT AS violations FROM shop_events"
+QA_USER_ID_SQL = "SELECT count(*) FILTER (WHERE user_pseudo_id IS NULL)::BIGINT AS violations FROM shop_events"
+QA_TIMESTAMP_SQL = "SELECT count(*) FILTER (WHERE timestamp_ms IS NULL)::BIGINT AS violations FROM shop_events"
+QA_DEVICE_SQL = (
+    "SELECT count(*) FILTER (WHERE device_category NOT IN ('desktop', 'mobile', 'tablet'))::BIGINT AS violations "
+    "FROM shop_events"
+)
+QA_PRICE_SQL = _scoped_sql("view_item", "NOT isnan(price) AND price < 0.01")
+QA_CURRENCY_SQL = _scoped_sql("view_item", "currency <> 'USD'")
+QA_QUANTITY_SQL = _scoped_sql("add_to_cart", "quantity < 1")
+QA_CART_VALUE_SQL = _scoped_sql("begin_checkout", "NOT isnan(cart_value) AND cart_value < 0.01")
+QA_REVENUE_SQL = _scoped_sql("purchase", "NOT isnan(revenue) AND revenue < 0.01")
+QA_TRANSACTION_ID_SQL = _scoped_sql("purchase", "transaction_id IS NULL")
+
+QA_UNIQUE_TRANSACTIONS_SQL = """
+SELECT count(*)::BIGINT AS violations FROM (
+  SELECT transaction_id FROM shop_events
+  WHERE event_name = 'purchase' AND transaction_id IS NOT NULL
+  GROUP BY transaction_id HAVING count(*) > 1)
+"""
+
+QA_EVENT_ORDER_SQL = """
+WITH p AS (
+  SELECT session_id, timestamp_ms,
+    CASE event_name WHEN 'session_start' THEN 0 WHEN 'view_item' THEN 1 WHEN 'add_to_cart' THEN 2
+      WHEN 'begin_checkout' THEN 3 WHEN 'purchase' THEN 4 ELSE -1 END AS pos
+  FROM shop_events WHERE session_id IS NOT NULL),
+l AS (
+  SELECT session_id, pos,
+    lag(pos) OVER (PARTITION BY session_id ORDER BY timestamp_ms ASC NULLS LAST, pos) AS prev
+  FROM p)
+SELECT count(DISTINCT session_id) FILTER (WHERE pos < prev)::BIGINT AS violations FROM l
+"""
+
+QA_PURCHASE_HAS_CHECKOUT_SQL = """
+SELECT count(*)::BIGINT AS violations FROM (
+  SELECT session_id FROM shop_events GROUP BY session_id
+  HAVING bool_or(event_name = 'purchase') AND NOT bool_or(event_name = 'begin_checkout'))
+"""
+
+QA_CHECKOUT_HAS_CART_SQL = """
+SELECT count(*)::BIGINT AS violations FROM (
+  SELECT session_id FROM shop_events GROUP BY session_id
+  HAVING bool_or(event_name = 'begin_checkout') AND NOT bool_or(event_name = 'add_to_cart'))
+"""
+
+QA_REVENUE_IDENTITY_SQL = """
+WITH z AS (
+  SELECT
+    CASE WHEN revenue IS NULL OR isnan(revenue) THEN 0 ELSE revenue END::DECIMAL(18,6) AS r,
+    CASE WHEN cart_value IS NULL OR isnan(cart_value) THEN 0 ELSE cart_value END::DECIMAL(18,6) AS c,
+    CASE WHEN shipping IS NULL OR isnan(shipping) THEN 0 ELSE shipping END::DECIMAL(18,6) AS s,
+    CASE WHEN tax IS NULL OR isnan(tax) THEN 0 ELSE tax END::DECIMAL(18,6) AS t
+  FROM shop_events WHERE event_name = 'purchase')
+SELECT count(*) FILTER (WHERE round(r, 2) <> round(c + s + t, 2))::BIGINT AS violations FROM z
+"""
+
+QA_SINGLE_SESSION_START_SQL = """
+SELECT count(*)::BIGINT AS violations FROM (
+  SELECT session_id FROM shop_events WHERE session_id IS NOT NULL
+  GROUP BY session_id HAVING count(*) FILTER (WHERE event_name = 'session_start') <> 1)
+"""
+
+QA_CONTRACT_VALUES_SQL = """
+SELECT rule, violations::BIGINT AS violations FROM (
+  SELECT 1 AS o, 'session_id_empty' AS rule, count(*) FILTER (WHERE session_id = '') AS violations FROM shop_events
+  UNION ALL SELECT 2, 'user_id_empty', count(*) FILTER (WHERE user_pseudo_id = '') FROM shop_events
+  UNION ALL SELECT 3, 'item_id_empty', count(*) FILTER (
+    WHERE event_name IN ('view_item', 'add_to_cart') AND (item_id IS NULL OR item_id = '')) FROM shop_events
+  UNION ALL SELECT 4, 'timestamp_not_positive', count(*) FILTER (WHERE timestamp_ms <= 0) FROM shop_events
+  UNION ALL SELECT 5, 'cart_price_not_positive', count(*) FILTER (
+    WHERE event_name = 'add_to_cart' AND NOT isnan(price) AND price <= 0) FROM shop_events
+  UNION ALL SELECT 6, 'items_count_below_one', count(*) FILTER (
+    WHERE event_name = 'begin_checkout' AND cart_items_count < 1) FROM shop_events)
+ORDER BY o
+"""
+
+QA_PRECEDENCE_SQL = """
+WITH e AS (SELECT * FROM shop_events WHERE session_id IS NOT NULL AND timestamp_ms IS NOT NULL),
+rules(o, event_name, prerequisite, same_item) AS (VALUES
+  (1, 'view_item', 'session_start', false), (2, 'add_to_cart', 'view_item', true),
+  (3, 'begin_checkout', 'add_to_cart', false), (4, 'purchase', 'begin_checkout', false))
+SELECT r.event_name, (
+  SELECT count(*) FROM e d WHERE d.event_name = r.event_name AND NOT EXISTS (
+    SELECT 1 FROM e p WHERE p.session_id = d.session_id AND p.event_name = r.prerequisite
+      AND p.timestamp_ms <= d.timestamp_ms AND (NOT r.same_item OR p.item_id = d.item_id)))::BIGINT AS violations
+FROM rules r ORDER BY r.o
+"""
+
+QA_STAGE_COVERAGE_SQL = """
+WITH s(o, stage) AS (VALUES (1, 'session_start'), (2, 'view_item'), (3, 'add_to_cart'),
+                            (4, 'begin_checkout'), (5, 'purchase')),
+m AS (SELECT o, stage FROM s WHERE stage NOT IN (SELECT event_name FROM shop_events WHERE event_name IS NOT NULL))
+SELECT (SELECT count(*) FROM m)::BIGINT AS violations,
+       coalesce((SELECT list(stage ORDER BY o) FROM m), []::VARCHAR[]) AS missing_stages
+"""

@@ -263,3 +263,66 @@ def event_reports(events: DataFrame, start, end, as_of, facts: DataFrame | None
         "daily_revenue": stamp_lineage(report_daily_revenue(events, start, end), as_of),
         "device_breakdown": stamp_lineage(report_device_breakdown(facts), as_of),
     }
+
+
+# DuckDB statements over a view ``shop_events`` for the default period
+# 2024-03-01..2024-05-30, used by the tests as references.
+_PERIOD_SQL = "timestamp_ms >= 1709251200000 AND timestamp_ms < 1717113600000"
+
+KEPT_PURCHASES_SQL = f"""
+SELECT * FROM shop_events WHERE event_name = 'purchase' AND transaction_id IS NULL AND {_PERIOD_SQL}
+UNION ALL
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id
+    ORDER BY timestamp_ms ASC NULLS LAST, received_at ASC NULLS LAST, revenue ASC NULLS LAST) AS rn
+  FROM shop_events WHERE event_name = 'purchase' AND transaction_id IS NOT NULL AND {_PERIOD_SQL})
+WHERE rn = 1
+"""
+
+REPORT_DAILY_REVENUE_SQL = f"""
+WITH k AS ({KEPT_PURCHASES_SQL}),
+g AS (
+  SELECT make_date(1970, 1, 1) + CAST(floor(timestamp_ms / 86400000) AS INTEGER) AS event_date,
+    sum(CASE WHEN revenue IS NULL OR isnan(revenue) THEN 0 ELSE revenue END::DECIMAL(18,6)) AS rev,
+    count(*) AS transactions
+  FROM k GROUP BY 1)
+SELECT event_date, round(rev, 2)::DOUBLE AS total_revenue, transactions::BIGINT AS transactions,
+  round(rev / transactions, 2)::DOUBLE AS avg_purchase_revenue
+FROM g ORDER BY event_date
+"""
+
+REPORT_FUNNEL_EVENTS_SQL = f"""
+SELECT event_name, traffic_source, device_category, count(*)::BIGINT AS event_count,
+  count(DISTINCT user_pseudo_id)::BIGINT AS total_users
+FROM shop_events
+WHERE {_PERIOD_SQL} AND event_name IN ('session_start', 'view_item', 'add_to_cart', 'begin_checkout', 'purchase')
+GROUP BY ALL
+"""
+
+RUN_REPORT_SQL = f"""
+SELECT make_date(1970, 1, 1) + CAST(floor(timestamp_ms / 86400000) AS INTEGER) AS utc_date, traffic_source,
+  count(*)::BIGINT AS event_count, count(DISTINCT user_pseudo_id)::BIGINT AS total_users,
+  count(DISTINCT session_id)::BIGINT AS sessions
+FROM shop_events
+WHERE {_PERIOD_SQL} AND event_name IN ('session_start', 'view_item', 'add_to_cart', 'begin_checkout', 'purchase')
+GROUP BY ALL
+"""
+
+SESSION_FACTS_SQL = f"""
+WITH e AS (SELECT * FROM shop_events WHERE session_id IS NOT NULL AND {_PERIOD_SQL}),
+f AS (
+  SELECT session_id, user_pseudo_id, device_category, traffic_source, operating_system FROM (
+    SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY timestamp_ms,
+      device_category ASC NULLS LAST, traffic_source ASC NULLS LAST, operating_system ASC NULLS LAST,
+      user_pseudo_id ASC NULLS LAST) AS rn FROM e) WHERE rn = 1),
+t AS (SELECT session_id, min(timestamp_ms) AS t0, max(timestamp_ms) AS t1, count(*) AS events FROM e GROUP BY 1),
+p AS (
+  SELECT session_id, count(*) AS conversions,
+    sum(CASE WHEN revenue IS NULL OR isnan(revenue) THEN 0 ELSE revenue END::DECIMAL(18,6)) AS rev
+  FROM ({KEPT_PURCHASES_SQL}) WHERE session_id IS NOT NULL GROUP BY 1)
+SELECT t.session_id, f.user_pseudo_id, f.device_category, f.traffic_source, f.operating_system,
+  make_timestamp(t.t0 * 1000) AS first_ts, (t.t1 - t.t0) / 1000.0 AS duration_s, t.events::BIGINT AS events,
+  coalesce(p.conversions, 0)::BIGINT AS conversions, round(coalesce(p.rev, 0), 2)::DOUBLE AS revenue,
+  ((t.t1 - t.t0) / 1000.0 > 10 OR coalesce(p.conversions, 0) > 0) AS engaged
+FROM t JOIN f USING (session_id) LEFT JOIN p USING (session_id)
+"""
