@@ -36,7 +36,9 @@ def validate_stream(spark: SparkSession, source: str, plan: DataFrame, out: str)
     required = required_parameters(spark, plan, EVENT_COLUMNS)
     stream = st.read_event_stream(spark, source)
     st.run_to_end(st.start_validation(stream, required, f"{out}/validated", f"{out}/checkpoints"))
-    return spark.read.parquet(f"{out}/validated").select(*st.VALIDATED_COLUMNS, "event_ts", "missing_params", "valid")
+    validated = spark.read.parquet(f"{out}/validated")
+    # partition values are text in the folder names
+    return validated.select(*st.VALIDATED_COLUMNS, "event_ts", "missing_params", validated["valid"].cast("boolean").alias("valid"))
 
 
 def stream_validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
