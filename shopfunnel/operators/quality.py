@@ -448,46 +448,46 @@ def contract_values(events: DataFrame) -> DataFrame:
     )
 
 
+# Timed prerequisites: (rule order, dependent event, prerequisite event, same item required).
+PRECEDENCE_RULES: tuple[tuple[int, str, str, bool], ...] = (
+    (1, "view_item", "session_start", False),
+    (2, "add_to_cart", "view_item", True),
+    (3, "begin_checkout", "add_to_cart", False),
+    (4, "purchase", "begin_checkout", False),
+)
+
+
 def precedence(events: DataFrame) -> DataFrame:
     """Funnel events with no prerequisite at or before them in the same session.
 
-    Prerequisite times are reduced to per-session (and per session and item)
-    minimums by hash aggregation, then joined back to the dependent rows on
-    their keys; adaptive execution splits a skewed session partition.
+    Each timed row takes its roles in the rules (a view is a dependent of rule
+    1 and a prerequisite of rule 2, and so on).  Prerequisite rows reduce to
+    their earliest time per (rule, session[, item]) by hash aggregation, and
+    dependents are joined to those minimums on the same key: two passes over
+    the events, and adaptive execution splits a skewed session in the join.
+    A null item never matches.
     """
-    ev = events.where(F.col("session_id").isNotNull() & F.col("timestamp_ms").isNotNull())
-    firsts = ev.groupBy("session_id").agg(
-        F.min(F.when(F.col("event_name") == "session_start", F.col("timestamp_ms"))).alias("first_start"),
-        F.min(F.when(F.col("event_name") == "add_to_cart", F.col("timestamp_ms"))).alias("first_cart"),
-        F.min(F.when(F.col("event_name") == "begin_checkout", F.col("timestamp_ms"))).alias("first_checkout"),
-    )
-    first_views = (
-        ev.where((F.col("event_name") == "view_item") & F.col("item_id").isNotNull())
-        .groupBy("session_id", "item_id")
-        .agg(F.min(F.col("timestamp_ms")).alias("first_view"))
-    )
-    dependents = ev.where(F.col("event_name").isin("view_item", "begin_checkout", "purchase")).select("session_id", "event_name", "timestamp_ms")
-    a = dependents.join(firsts, "session_id", "left")
-    need = (
-        F.when(F.col("event_name") == "view_item", F.col("first_start"))
-        .when(F.col("event_name") == "begin_checkout", F.col("first_cart"))
-        .otherwise(F.col("first_checkout"))
-    )
-    a_counts = a.agg(
-        F.count_if((F.col("event_name") == "view_item") & (need.isNull() | (need > F.col("timestamp_ms")))).alias("view_item"),
-        F.count_if((F.col("event_name") == "begin_checkout") & (need.isNull() | (need > F.col("timestamp_ms")))).alias("begin_checkout"),
-        F.count_if((F.col("event_name") == "purchase") & (need.isNull() | (need > F.col("timestamp_ms")))).alias("purchase"),
-    )
-    carts = ev.where(F.col("event_name") == "add_to_cart").select("session_id", "item_id", "timestamp_ms")
-    b_counts = carts.join(first_views, ["session_id", "item_id"], "left").agg(
-        F.count_if(F.col("first_view").isNull() | (F.col("first_view") > F.col("timestamp_ms"))).alias("add_to_cart")
-    )
-    both = a_counts.crossJoin(b_counts)
-    order = ["view_item", "add_to_cart", "begin_checkout", "purchase"]
-    return both.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(n).alias("event_name"), F.col(n).cast("long").alias("violations")) for n in order])
-        )
+    name = F.col("event_name")
+    item = F.col("item_id")
+    roles = []
+    for order, dependent, prerequisite, same_item in PRECEDENCE_RULES:
+        key = item if same_item else F.lit("")
+        roles.append(F.when(name == dependent, F.struct(F.lit(order).alias("rule"), key.alias("k"), F.lit(False).alias("pre"))))
+        roles.append(F.when(name == prerequisite, F.struct(F.lit(order).alias("rule"), key.alias("k"), F.lit(True).alias("pre"))))
+    timed = events.where(F.col("session_id").isNotNull() & F.col("timestamp_ms").isNotNull())
+    r = timed.select(
+        "session_id", F.col("timestamp_ms").alias("ts"), F.explode(F.array_compact(F.array(*roles))).alias("x")
+    ).select("session_id", "ts", "x.rule", "x.k", "x.pre")
+    firsts = r.where(F.col("pre") & F.col("k").isNotNull()).groupBy("rule", "session_id", "k").agg(F.min("ts").alias("first"))
+    deps = r.where(~F.col("pre"))
+    j = deps.join(firsts, ["rule", "session_id", "k"], "left")
+    counts = j.groupBy("rule").agg(F.count_if(F.col("first").isNull() | (F.col("first") > F.col("ts"))).alias("v"))
+    spark = events.sparkSession
+    rules = spark.createDataFrame([(o, d) for o, d, _, _ in PRECEDENCE_RULES], "rule int, event_name string")
+    return (
+        rules.join(counts, "rule", "left")
+        .orderBy("rule")
+        .select("event_name", F.coalesce("v", F.lit(0)).cast("long").alias("violations"))
     )
 
 

@@ -3,7 +3,10 @@
 Each function takes a session and the folder holding the input tables and
 returns the result frame; nothing is collected.  The per-session reach is one
 two-level hash aggregation over the whole event table; everything after it
-works on segments x stages rows.
+works on segments x stages rows.  Friction compares segments in several
+branches, and Catalyst would push each branch's segment filter into its own
+copy of the funnel (one scan per branch), so the funnel is written once to the
+run folder and the friction steps read that small table.
 """
 
 from __future__ import annotations
@@ -13,13 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from shopfunnel.operators import friction as fr
 from shopfunnel.operators import funnel as fn
 from shopfunnel.sources.api_reports import decode_reports
-from shopfunnel.sources.tables import read_events, read_table
+from shopfunnel.sources.tables import materialize, read_events, read_table
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fn.funnel_metrics(read_events(spark, data_dir))
 
 
+def _shared_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device funnel written once, for jobs that read it in several branches."""
+    return materialize(_metrics(spark, data_dir), "funnel_metrics", small=True)
+
+
 def _report_funnel_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_reports(read_table(spark, data_dir, "api_report_rows"))["funnel_events"]
 
@@ -78,24 +86,25 @@ def funnel_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mobile against desktop step rates per transition, with ratio, gap and priority."""
-    return fr.friction_gaps(_metrics(spark, data_dir))
+    return fr.friction_gaps(_shared_metrics(spark, data_dir))
 
 
 def friction_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recoverable mobile sessions and revenue per transition, ranked."""
-    return fr.friction_revenue(_metrics(spark, data_dir))
+    return fr.friction_revenue(_shared_metrics(spark, data_dir))
 
 
 def friction_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked frictions with the playbook's hypothesis, actions and a dollar label."""
-    return fr.friction_recommendations(_metrics(spark, data_dir), read_table(spark, data_dir, "friction_playbook"))
+    return fr.friction_recommendations(_shared_metrics(spark, data_dir), read_table(spark, data_dir, "friction_playbook"))
 
 
 def friction_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one insight record of the device funnel."""
-    return fr.friction_insights(_metrics(spark, data_dir), read_table(spark, data_dir, "friction_playbook"))
+    return fr.friction_insights(_shared_metrics(spark, data_dir), read_table(spark, data_dir, "friction_playbook"))
 
 
 def segment_friction_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every channel's steps that trail Organic Search, ranked by recoverable revenue."""
-    return fr.segment_friction_ranking(fn.funnel_by_channel(read_events(spark, data_dir)))
+    channels = materialize(fn.funnel_by_channel(read_events(spark, data_dir)), "funnel_by_channel", small=True)
+    return fr.segment_friction_ranking(channels)

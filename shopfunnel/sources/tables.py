@@ -60,3 +60,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, name: str, small: bool = False) -> DataFrame:
+    """Write ``df`` once to a new run folder and read it back, cutting its lineage.
+
+    Used where one result feeds several branches whose filters Catalyst would
+    otherwise push into separate copies of the upstream plan (so each branch
+    would rescan the source).  ``small`` results are written as one file.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, name)}/data"
+    (df.coalesce(1) if small else df).write.parquet(path)
+    return spark.read.parquet(path)
