@@ -228,3 +228,40 @@ SELECT * EXCLUDE (rn) FROM (
   FROM shop_events WHERE event_name = 'purchase' AND transaction_id IS NOT NULL)
 WHERE rn = 1
 """
+
+NORMALIZE_EVENTS_SQL = """
+SELECT event_name, session_id, user_pseudo_id, device_category, operating_system, traffic_source, timestamp_ms,
+  make_timestamp(timestamp_ms * 1000) AS event_ts,
+  make_date(1970, 1, 1) + CAST(floor(timestamp_ms / 86400000) AS INTEGER) AS utc_date
+FROM shop_events
+"""
+
+ORDER_TOTALS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT * FROM shop_events
+  WHERE event_name = 'add_to_cart' AND session_id IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+    AND quantity IS NOT NULL),
+carts AS (
+  SELECT session_id, sum(price::DECIMAL(18,6) * quantity) AS cart, sum(quantity) AS items FROM lines GROUP BY 1),
+ship AS (
+  SELECT session_id, shipping FROM (
+    SELECT session_id, shipping, row_number() OVER (PARTITION BY session_id
+      ORDER BY timestamp_ms ASC NULLS LAST, received_at ASC NULLS LAST, shipping ASC NULLS LAST) AS rn
+    FROM shop_events WHERE event_name = 'purchase' AND session_id IS NOT NULL) WHERE rn = 1),
+r AS (
+  SELECT c.session_id, round(c.cart, 2) AS c2, c.items,
+    round(c.cart * 0.08, 2) AS t2,
+    round(CASE WHEN s.shipping IS NULL OR isnan(s.shipping) THEN 0 ELSE s.shipping END::DECIMAL(18,6), 2) AS s2
+  FROM carts c LEFT JOIN ship s USING (session_id))
+SELECT session_id, c2::DOUBLE AS cart_value, items::BIGINT AS item_count, t2::DOUBLE AS tax, s2::DOUBLE AS shipping,
+  (c2 + s2 + t2)::DOUBLE AS revenue
+FROM r
+"""
+
+LABEL_STAGES_SQL = """
+SELECT event_name,
+  CASE event_name WHEN 'session_start' THEN 1 WHEN 'view_item' THEN 2 WHEN 'add_to_cart' THEN 3
+    WHEN 'begin_checkout' THEN 4 WHEN 'purchase' THEN 5 END AS stage_order,
+  count(*)::BIGINT AS events
+FROM shop_events GROUP BY event_name
+"""

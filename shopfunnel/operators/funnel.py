@@ -56,6 +56,30 @@ USER_FUNNEL_SQL = funnel_sql(unit="user_pseudo_id", count_name="users")
 FUNNEL_BY_CHANNEL_SQL = funnel_sql(segment="traffic_source")
 FUNNEL_STAGE_SESSIONS_SQL = f"SELECT device_category, stage_order, stage, sessions FROM ({FUNNEL_METRICS_SQL})"
 
+OVERALL_CONVERSION_SQL = f"""
+WITH m AS ({FUNNEL_METRICS_SQL}),
+last AS (SELECT device_category, cumulative_rate_pct FROM m WHERE stage_order = 5),
+pair AS (
+  SELECT max(CASE WHEN device_category = 'desktop' THEN round(cumulative_rate_pct * 10) END)::BIGINT AS b,
+         max(CASE WHEN device_category = 'mobile' THEN round(cumulative_rate_pct * 10) END)::BIGINT AS t FROM last)
+SELECT device_category, cumulative_rate_pct AS conversion_pct FROM last
+UNION ALL
+SELECT 'desktop_vs_mobile', CASE WHEN b IS NULL OR t IS NULL OR t = 0 THEN 0.0
+  ELSE ((2 * b * 10 + t) // (2 * t)) / 10.0 END FROM pair
+"""
+
+LARGEST_DROP_OFF_SQL = f"""
+SELECT device_category, stage_order, stage, drop_off FROM (
+  SELECT *, row_number() OVER (PARTITION BY device_category ORDER BY drop_off DESC, stage_order) AS rn
+  FROM ({FUNNEL_METRICS_SQL})) WHERE rn = 1
+"""
+
+DAILY_FUNNEL_TREND_SQL = funnel_sql(segment="event_date").replace(
+    "FROM shop_events",
+    "FROM (SELECT * REPLACE (make_date(1970, 1, 1) + CAST(floor(timestamp_ms / 86400000) AS INTEGER) AS event_date) "
+    "FROM shop_events WHERE timestamp_ms IS NOT NULL)",
+)
+
 FUNNEL_EVENT_SUMMARY_SQL = """
 WITH stages(stage_order, stage) AS (
   VALUES (1, 'session_start'), (2, 'view_item'), (3, 'add_to_cart'),

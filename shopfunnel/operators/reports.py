@@ -326,3 +326,23 @@ SELECT t.session_id, f.user_pseudo_id, f.device_category, f.traffic_source, f.op
   ((t.t1 - t.t0) / 1000.0 > 10 OR coalesce(p.conversions, 0) > 0) AS engaged
 FROM t JOIN f USING (session_id) LEFT JOIN p USING (session_id)
 """
+
+REPORT_SESSION_OVERVIEW_SQL = f"""
+WITH f AS ({SESSION_FACTS_SQL})
+SELECT traffic_source, device_category, count(*)::BIGINT AS sessions,
+  count(DISTINCT user_pseudo_id)::BIGINT AS total_users,
+  1 - count(*) FILTER (WHERE engaged) / count(*) AS bounce_rate,
+  avg(duration_s) AS avg_session_duration, sum(conversions)::BIGINT AS conversions,
+  round(sum(revenue::DECIMAL(18,6)), 2)::DOUBLE AS total_revenue
+FROM f GROUP BY ALL
+"""
+
+REPORT_DEVICE_BREAKDOWN_SQL = f"""
+WITH f AS ({SESSION_FACTS_SQL})
+SELECT device_category, operating_system, count(*)::BIGINT AS sessions,
+  count(*) FILTER (WHERE engaged)::BIGINT AS engaged_sessions, sum(conversions)::BIGINT AS conversions,
+  round(sum(revenue::DECIMAL(18,6)), 2)::DOUBLE AS total_revenue,
+  1 - count(*) FILTER (WHERE engaged) / count(*) AS bounce_rate,
+  ((2 * sum(conversions) * 10000 + count(*)) // (2 * count(*))) / 100.0 AS conversion_rate
+FROM f GROUP BY ALL
+"""

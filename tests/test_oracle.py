@@ -20,13 +20,20 @@ CASES = [
     (fn.funnel_event_summary, fn_ops.FUNNEL_EVENT_SUMMARY_SQL),
     (fn.user_funnel, fn_ops.USER_FUNNEL_SQL),
     (fn.funnel_by_channel, fn_ops.FUNNEL_BY_CHANNEL_SQL),
+    (fn.overall_conversion, fn_ops.OVERALL_CONVERSION_SQL),
+    (fn.largest_drop_off, fn_ops.LARGEST_DROP_OFF_SQL),
+    (fn.daily_funnel_trend, fn_ops.DAILY_FUNNEL_TREND_SQL),
     (ev.filter_period, ev_ops.FILTER_PERIOD_SQL),
+    (ev.normalize_events, ev_ops.NORMALIZE_EVENTS_SQL),
+    (ev.order_totals, ev_ops.ORDER_TOTALS_SQL),
     (ev.filter_dimensions, ev_ops.FILTER_DIMENSIONS_SQL),
     (ev.dedup_purchases, ev_ops.DEDUP_PURCHASES_SQL),
     (rp.report_daily_revenue, rp_ops.REPORT_DAILY_REVENUE_SQL),
     (rp.report_funnel_events, rp_ops.REPORT_FUNNEL_EVENTS_SQL),
     (rp.run_report, rp_ops.RUN_REPORT_SQL),
     (rp.session_facts, rp_ops.SESSION_FACTS_SQL),
+    (rp.report_session_overview, rp_ops.REPORT_SESSION_OVERVIEW_SQL),
+    (rp.report_device_breakdown, rp_ops.REPORT_DEVICE_BREAKDOWN_SQL),
     (qa.qa_event_name, qa_ops.QA_EVENT_NAME_SQL),
     (qa.qa_session_id, qa_ops.QA_SESSION_ID_SQL),
     (qa.qa_user_id, qa_ops.QA_USER_ID_SQL),
@@ -50,6 +57,13 @@ CASES = [
 ]
 
 
+def test_label_stages(spark, sf001):
+    from conftest import rows_of, sql_rows
+
+    got = rows_of(ev.label_stages(spark, sf001).select("event_name", "stage_order", "events"))
+    assert got == sql_rows(sf001, ev_ops.LABEL_STAGES_SQL)
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, request, folder, job, sql):
