@@ -396,7 +396,7 @@ def missing_params_column(triples: list[tuple[str, str, int]]) -> Column:
     """Array of the required parameters that are null in the row, in plan order; empty for other events."""
     expr = F.array().cast("array<string>")
     for ev, params in sorted(_params_by_event(triples).items()):
-        arr = F.array_compact(F.array(*[F.when(F.col(p).isNull(), F.lit(p)) for p in params]))
+        arr = F.concat(*[F.when(F.col(p).isNull(), F.array(F.lit(p))).otherwise(F.array().cast("array<string>")) for p in params])
         expr = F.when(F.col("event_name") == ev, arr).otherwise(expr)
     return expr
 
@@ -475,15 +475,18 @@ def precedence(events: DataFrame) -> DataFrame:
         roles.append(F.when(name == dependent, F.struct(F.lit(order).alias("rule"), key.alias("k"), F.lit(False).alias("pre"))))
         roles.append(F.when(name == prerequisite, F.struct(F.lit(order).alias("rule"), key.alias("k"), F.lit(True).alias("pre"))))
     timed = events.where(F.col("session_id").isNotNull() & F.col("timestamp_ms").isNotNull())
-    r = timed.select(
-        "session_id", F.col("timestamp_ms").alias("ts"), F.explode(F.array_compact(F.array(*roles))).alias("x")
-    ).select("session_id", "ts", "x.rule", "x.k", "x.pre")
+    r = (
+        timed.select("session_id", F.col("timestamp_ms").alias("ts"), F.explode(F.array(*roles)).alias("x"))
+        .where(F.col("x").isNotNull())
+        .select("session_id", "ts", "x.rule", "x.k", "x.pre")
+    )
     firsts = r.where(F.col("pre") & F.col("k").isNotNull()).groupBy("rule", "session_id", "k").agg(F.min("ts").alias("first"))
     deps = r.where(~F.col("pre"))
     j = deps.join(firsts, ["rule", "session_id", "k"], "left")
     counts = j.groupBy("rule").agg(F.count_if(F.col("first").isNull() | (F.col("first") > F.col("ts"))).alias("v"))
-    spark = events.sparkSession
-    rules = spark.createDataFrame([(o, d) for o, d, _, _ in PRECEDENCE_RULES], "rule int, event_name string")
+    rules = events.sparkSession.range(1).select(
+        F.inline(F.array(*[F.struct(F.lit(o).alias("rule"), F.lit(d).alias("event_name")) for o, d, _, _ in PRECEDENCE_RULES]))
+    )
     return (
         rules.join(counts, "rule", "left")
         .orderBy("rule")
