@@ -1,10 +1,11 @@
 """Event preparation jobs: period and dimension filters, projection, stage labels,
-purchase deduplication and order totals."""
+purchase deduplication and order totals; and the event timing reports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopfunnel.operators import arrivals as ar
 from shopfunnel.operators import events as ev
 from shopfunnel.operators.reports import DEFAULT_AS_OF
 from shopfunnel.schema import STAGE_NAMES
@@ -58,3 +59,13 @@ def export_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'export_events_json')}/events"
     export_json(read_events(spark, data_dir), path)
     return read_event_json(spark, path)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event date, events by how long after their event time the collector received them."""
+    return ar.late_arrivals(read_events(spark, data_dir))
+
+
+def event_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, events whose client-tagged date is not the UTC date of their time."""
+    return ar.event_date_mismatch(read_events(spark, data_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfunnel.operators import friction as fr
 from shopfunnel.operators import funnel as fn
+from shopfunnel.operators import products as pr
 from shopfunnel.sources.api_reports import decode_reports
 from shopfunnel.sources.tables import materialize, read_events, read_table
 
@@ -108,3 +109,8 @@ def segment_friction_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every channel's steps that trail Organic Search, ranked by recoverable revenue."""
     channels = materialize(fn.funnel_by_channel(read_events(spark, data_dir)), "funnel_by_channel", small=True)
     return fr.segment_friction_ranking(channels)
+
+
+def item_view_to_cart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, sessions viewing it and sessions adding it to the cart."""
+    return pr.item_view_to_cart(read_events(spark, data_dir))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same
+from shopfunnel.operators import arrivals as ar_ops
 from shopfunnel.operators import events as ev_ops
 from shopfunnel.operators import funnel as fn_ops
+from shopfunnel.operators import products as pr_ops
 from shopfunnel.operators import quality as qa_ops
 from shopfunnel.operators import reports as rp_ops
 from shopfunnel.plans import events as ev
@@ -28,6 +30,9 @@ CASES = [
     (ev.order_totals, ev_ops.ORDER_TOTALS_SQL),
     (ev.filter_dimensions, ev_ops.FILTER_DIMENSIONS_SQL),
     (ev.dedup_purchases, ev_ops.DEDUP_PURCHASES_SQL),
+    (ev.late_arrivals, ar_ops.LATE_ARRIVALS_SQL),
+    (ev.event_date_mismatch, ar_ops.EVENT_DATE_MISMATCH_SQL),
+    (fn.item_view_to_cart, pr_ops.ITEM_VIEW_TO_CART_SQL),
     (rp.report_daily_revenue, rp_ops.REPORT_DAILY_REVENUE_SQL),
     (rp.report_funnel_events, rp_ops.REPORT_FUNNEL_EVENTS_SQL),
     (rp.run_report, rp_ops.RUN_REPORT_SQL),

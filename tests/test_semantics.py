@@ -192,3 +192,68 @@ def test_order_totals_exact_cents(spark):
     r = order_totals(events(spark, rows)).first()
     # 59.97 + 0.35 = 60.32; tax 4.8256 -> 4.83; 60.32 + 5 + 4.83
     assert (r["cart_value"], r["item_count"], r["tax"], r["shipping"], r["revenue"]) == (60.32, 4, 4.83, 5.0, 70.15)
+
+
+def test_late_arrival_bands_and_negative_lag(spark):
+    from shopfunnel.operators.arrivals import late_arrivals
+
+    base = 1_711_000_000_000  # 2024-03-21 05:46:40 UTC
+
+    def at(ms):
+        return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None)
+
+    hour = 3_600_000
+    rows = [
+        {"event_name": "page_view", "timestamp_ms": base, "received_at": at(base - 1)},  # clock ahead
+        {"event_name": "page_view", "timestamp_ms": base, "received_at": at(base + hour - 1)},
+        {"event_name": "page_view", "timestamp_ms": base, "received_at": at(base + hour)},  # exactly one hour
+        {"event_name": "page_view", "timestamp_ms": base, "received_at": at(base + 24 * hour + hour // 2)},
+        {"event_name": "page_view", "timestamp_ms": base, "received_at": None},
+        {"event_name": "page_view", "timestamp_ms": None, "received_at": at(base)},
+        {"event_name": "page_view", "timestamp_ms": 0, "received_at": at(-2 * hour)},  # only lag is negative
+    ]
+    got = {r["utc_date"]: r.asDict() for r in late_arrivals(events(spark, rows)).collect()}
+    day = got[dt.date(2024, 3, 21)]
+    assert (day["events"], day["ahead"], day["within_hour"], day["within_day"], day["after_day"]) == (4, 1, 1, 1, 1)
+    assert (day["late_pct"], day["max_lag_hours"]) == (50.0, 24.5)
+    epoch = got[dt.date(1970, 1, 1)]
+    assert (epoch["events"], epoch["ahead"], epoch["max_lag_hours"]) == (1, 1, -2.0)
+
+
+def test_event_date_mismatch_directions(spark):
+    from shopfunnel.operators.arrivals import event_date_mismatch
+
+    late_evening = 1_711_065_600_000 - 1_000  # 2024-03-21 23:59:59 UTC
+    rows = [
+        {"device_category": "mobile", "timestamp_ms": late_evening, "event_date": "2024-03-21"},
+        {"device_category": "mobile", "timestamp_ms": late_evening, "event_date": "2024-03-22"},
+        {"device_category": "mobile", "timestamp_ms": late_evening, "event_date": "2024-03-20"},
+        {"device_category": "mobile", "timestamp_ms": late_evening, "event_date": "21/03/2024"},
+        {"device_category": "mobile", "timestamp_ms": late_evening, "event_date": None},
+        {"device_category": None, "timestamp_ms": late_evening, "event_date": "2024-03-25"},
+    ]
+    got = {r["device_category"]: r for r in event_date_mismatch(events(spark, rows)).collect()}
+    m = got["mobile"]
+    assert (m["events"], m["mismatched"], m["day_ahead"], m["day_behind"], m["other"]) == (4, 3, 1, 1, 1)
+    assert m["mismatch_pct"] == 75.0
+    assert (got[None]["mismatched"], got[None]["other"]) == (1, 1)
+
+
+def test_item_funnel_counts_sessions_not_rows(spark):
+    from shopfunnel.operators.products import item_view_to_cart
+
+    rows = [
+        {"event_name": "view_item", "session_id": "s1", "item_id": "A"},
+        {"event_name": "view_item", "session_id": "s1", "item_id": "A"},
+        {"event_name": "add_to_cart", "session_id": "s1", "item_id": "A"},
+        {"event_name": "view_item", "session_id": "s2", "item_id": "A"},
+        {"event_name": "view_item", "session_id": "s3", "item_id": "A"},
+        {"event_name": "add_to_cart", "session_id": "s4", "item_id": "B"},  # cart of an item never viewed
+        {"event_name": "add_to_cart", "session_id": None, "item_id": "B"},
+        {"event_name": "purchase", "session_id": "s1", "item_id": "A"},
+    ]
+    got = {r["item_id"]: r for r in item_view_to_cart(events(spark, rows)).collect()}
+    a, b = got["A"], got["B"]
+    assert (a["view_sessions"], a["cart_sessions"], a["viewed_and_carted"], a["carted_unviewed"]) == (3, 1, 1, 0)
+    assert a["view_to_cart_pct"] == 33.33
+    assert (b["view_sessions"], b["cart_sessions"], b["carted_unviewed"], b["view_to_cart_pct"]) == (0, 1, 1, None)
