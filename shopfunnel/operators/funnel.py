@@ -271,3 +271,37 @@ def funnel_compare(event_sessions: DataFrame, report_funnel: DataFrame) -> DataF
         F.col("report_users").cast("long").alias("report_users"),
         (F.col("report_users") - F.col("event_sessions")).cast("long").alias("difference"),
     )
+
+
+def funnel_sample_compare(collector: DataFrame, tagged: DataFrame, segment: str = "device_category") -> DataFrame:
+    """The shopping funnel of two traffic samples side by side, per segment and stage, full outer match.
+
+    ``collector`` and ``tagged`` are event frames (the collector's events and
+    the flat events of the tag pushes).  The browser tag pushes no
+    ``session_start``, so both funnels start at ``view_item``: ``*_of_view_pct``
+    is the stage's sessions per 100 viewing sessions of the same sample, and
+    ``gap_pts`` the tag sample's rate minus the collector's.  The two funnels
+    are a few rows per segment, so the join after them is small.
+    """
+    stages = STAGE_NAMES[1:]
+
+    def side(events: DataFrame, name: str) -> DataFrame:
+        wide = stage_reach(events, segment, "session_id", segment, stages)
+        return funnel_rows(wide, [segment], "sessions", stages, drop_off=False).select(
+            segment,
+            "stage",
+            F.col("sessions").alias(f"{name}_sessions"),
+            F.col("cumulative_rate_pct").alias(f"{name}_of_view_pct"),
+        )
+
+    both = side(collector, "collector").join(side(tagged, "tag"), [segment, "stage"], "full_outer")
+    return both.select(
+        segment,
+        stage_order("stage").alias("stage_order"),
+        "stage",
+        F.coalesce("collector_sessions", F.lit(0)).cast("long").alias("collector_sessions"),
+        F.coalesce("tag_sessions", F.lit(0)).cast("long").alias("tag_sessions"),
+        "collector_of_view_pct",
+        "tag_of_view_pct",
+        ((tenths("tag_of_view_pct") - tenths("collector_of_view_pct")) / 10.0).alias("gap_pts"),
+    )

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+
+import pytest
 
 from shopfunnel.operators import payloads as pl
 from shopfunnel.schema import TAG_PUSH_SCHEMA, TRACKING_PLAN_SCHEMA
@@ -81,3 +84,102 @@ def test_type_violations(spark):
         ("purchase", "tax"): 0,
         ("view_item", "price"): 0,
     }
+
+
+def test_revenue_identity_breaks(spark):
+    # made-up purchases: one balanced, one with an item missing from the value, one with a text value
+    rows = [
+        (10, '{"event":"purchase","ecommerce":{"transaction_id":"T10","value":50.19,"tax":3.2,"shipping":6.99,"items":[{"price":20,"quantity":2}]}}'),
+        (11, '{"event":"purchase","ecommerce":{"transaction_id":"T11","value":30.0,"tax":1.6,"shipping":0,"items":[{"price":20,"quantity":1},{"price":10,"quantity":1}]}}'),
+        (12, '{"event":"purchase","ecommerce":{"transaction_id":"T12","value":"21.6","tax":1.6,"items":[{"price":20,"quantity":1}]}}'),
+        (13, '{"event":"purchase","ecommerce":{"transaction_id":"T13","value":9.99,"items":[]}}'),
+        (14, '{"event":"begin_checkout","ecommerce":{"value":1,"items":[]}}'),
+    ]
+    pushes = spark.createDataFrame(
+        [(pid, "s1", "u1", "mobile", "Direct", 1_711_972_800_000, T0, body) for pid, body in rows], TAG_PUSH_SCHEMA
+    )
+    got = {r["push_id"]: (r["value"], r["items_value"], r["expected"], r["difference"]) for r in pl.revenue_identity_breaks(pushes).collect()}
+    assert got == {
+        11: (30.0, 30.0, 31.6, -1.6),
+        12: (0.0, 20.0, 21.6, -21.6),
+        13: (9.99, 0.0, 0.0, 9.99),
+    }
+
+
+def _brute_revenue_breaks(folder: str) -> list[tuple]:
+    """Revenue identity breaks computed row by row in Python from the raw pushes."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    import pyarrow.parquet as pq
+
+    def parse(body):
+        if body is None:
+            return None
+        try:
+            doc, _ = json.JSONDecoder().raw_decode(body.lstrip())
+        except ValueError:
+            return None
+        return doc if isinstance(doc, dict) and isinstance(doc.get("event"), str) else None
+
+    def number(v, whole=False):
+        if isinstance(v, bool) or not isinstance(v, (int, float)):
+            return None
+        if whole:
+            return v if isinstance(v, int) else None
+        return Decimal(repr(float(v))).quantize(Decimal("0.000001"), ROUND_HALF_UP)
+
+    def cents(d):
+        return d.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    table = pq.read_table(f"{folder}/tag_pushes.parquet").to_pylist()
+    first = {}
+    for r in table:
+        doc = parse(r["payload"])
+        if doc is None:
+            continue
+        key = (r["received_at"] is None, r["received_at"] or dt.datetime.min, r["payload"])
+        if r["push_id"] not in first or key < first[r["push_id"]][0]:
+            first[r["push_id"]] = (key, r, doc)
+    out = []
+    zero = Decimal(0)
+    for _, r, doc in first.values():
+        if doc["event"] != "purchase":
+            continue
+        e = doc.get("ecommerce") if isinstance(doc.get("ecommerce"), dict) else {}
+        items = e.get("items") if isinstance(e.get("items"), list) else []
+        lines = zero
+        for i in items:
+            i = i if isinstance(i, dict) else {}
+            p, q = number(i.get("price")), number(i.get("quantity"), whole=True)
+            if p is not None and q is not None:
+                lines += p * q
+        value, tax, ship = (number(e.get(k)) or zero for k in ("value", "tax", "shipping"))
+        expected = cents(lines + tax + ship)
+        if cents(value) != expected:
+            out.append((r["push_id"], float(cents(value)), float(cents(lines)), float(expected)))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_revenue_identity_breaks_match_brute_force(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    from shopfunnel.plans.payloads import payload_revenue_identity
+
+    got = sorted((r["push_id"], r["value"], r["items_value"], r["expected"]) for r in payload_revenue_identity(spark, path).collect())
+    assert got == _brute_revenue_breaks(path)
+
+
+def test_sample_funnel_starts_at_view(spark):
+    from helpers import events, stage_rows
+    from shopfunnel.operators.funnel import funnel_sample_compare
+
+    collector = events(spark, stage_rows([10, 8, 4, 2, 1]))
+    tagged = events(spark, stage_rows([0, 5, 1, 0, 0]) + stage_rows([0, 2, 0, 0, 0], device="tablet"))
+    got = {(r["device_category"], r["stage_order"]): r for r in funnel_sample_compare(collector, tagged).collect()}
+    assert len(got) == 8
+    d = [got[("desktop", i)] for i in range(2, 6)]
+    assert [(r["collector_sessions"], r["tag_sessions"]) for r in d] == [(8, 5), (4, 1), (2, 0), (1, 0)]
+    assert [r["collector_of_view_pct"] for r in d] == [100.0, 50.0, 25.0, 12.5]
+    assert [r["gap_pts"] for r in d] == [0.0, -30.0, -25.0, -12.5]
+    t = got[("tablet", 3)]
+    assert (t["collector_sessions"], t["tag_sessions"], t["collector_of_view_pct"], t["gap_pts"]) == (0, 0, None, None)
