@@ -21,6 +21,7 @@ from shopfunnel.operators import friction as fr
 from shopfunnel.operators import funnel as fn
 from shopfunnel.operators import quality as qa
 from shopfunnel.operators import reports as rp
+from shopfunnel.plans.concurrent import run_all
 from shopfunnel.plans.payloads import land_pushes
 from shopfunnel.plans.quality import run_suite
 from shopfunnel.plans.reports import DATABASE, load_reports, publish_marts
@@ -56,11 +57,20 @@ def friction_outputs(events: DataFrame, playbook: DataFrame, out_dir: str) -> Da
     spark = events.sparkSession
     _csv(fn.funnel_metrics(events), f"{out_dir}/funnel_metrics")
     metrics = read_csv(spark, f"{out_dir}/funnel_metrics", METRICS_SCHEMA)
-    _csv(fr.friction_gaps(metrics), f"{out_dir}/friction_gaps")
-    _csv(fr.friction_revenue(metrics), f"{out_dir}/friction_revenue")
     recommendations = fr.friction_recommendations(metrics, playbook)
-    recommendations.coalesce(1).write.mode("overwrite").json(f"{out_dir}/friction_recommendations")
-    fr.friction_insights(metrics, playbook).coalesce(1).write.mode("overwrite").json(f"{out_dir}/insights")
+
+    def json_file(df: DataFrame, name: str):
+        return lambda: df.coalesce(1).write.mode("overwrite").json(f"{out_dir}/{name}")
+
+    # the four outputs only read the metrics CSV, so they are written at the same time
+    run_all(
+        {
+            "friction_gaps": lambda: _csv(fr.friction_gaps(metrics), f"{out_dir}/friction_gaps"),
+            "friction_revenue": lambda: _csv(fr.friction_revenue(metrics), f"{out_dir}/friction_revenue"),
+            "friction_recommendations": json_file(recommendations, "friction_recommendations"),
+            "insights": json_file(fr.friction_insights(metrics, playbook), "insights"),
+        }
+    )
     return spark.read.schema(recommendations.schema).json(f"{out_dir}/friction_recommendations").orderBy("rank")
 
 

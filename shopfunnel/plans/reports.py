@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopfunnel.operators import marts as mt
 from shopfunnel.operators import reports as rp
+from shopfunnel.plans.concurrent import run_all
 from shopfunnel.schema import REPORT_NAMES, REPORT_TABLE_SCHEMAS, STAGE_NAMES
 from shopfunnel.sources import warehouse as wh
 from shopfunnel.sources.api_reports import cast_metrics as cast_metric_rows
@@ -150,15 +151,21 @@ def load_reports(
     """
     spark = next(iter(tables.values())).sparkSession
     wh.warehouse_database(spark, database)
-    counts: dict[str, int] = {}
-    dates: dict[str, dt.date | None] = {}
-    for name in REPORT_NAMES:
-        full = f"{database}.{name}"
-        result = wh.load_table(tables[name], full, REPORT_TABLE_SCHEMAS[name], mode)
-        counts[name] = result.table_rows
-        loaded = spark.table(full)
-        wh.write_csv_snapshot(loaded, backup_dir, name, period_ends[name])
-        dates[name] = loaded.agg(F.max("extraction_date")).first()[0]
+
+    def load(name: str):
+        def job() -> tuple[int, dt.date | None]:
+            full = f"{database}.{name}"
+            result = wh.load_table(tables[name], full, REPORT_TABLE_SCHEMAS[name], mode)
+            loaded = spark.table(full)
+            wh.write_csv_snapshot(loaded, backup_dir, name, period_ends[name])
+            return result.table_rows, loaded.agg(F.max("extraction_date")).first()[0]
+
+        return job
+
+    # the four tables are independent, so they load at the same time
+    done = run_all({name: load(name) for name in REPORT_NAMES})
+    counts = {name: done[name][0] for name in REPORT_NAMES}
+    dates = {name: done[name][1] for name in REPORT_NAMES}
     return wh.manifest_frame(spark, counts, dates)
 
 
