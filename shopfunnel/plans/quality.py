@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopfunnel.operators import quality as qa
 from shopfunnel.operators.reports import default_period, report_daily_revenue
+from shopfunnel.plans.concurrent import run_all
 from shopfunnel.schema import EVENT_COLUMNS
 from shopfunnel.sources.tables import read_events, read_table, run_dir
 from shopfunnel.sources.warehouse import write_csv
@@ -41,15 +42,19 @@ def run_suite(events: DataFrame, out_dir: str) -> SuiteRun:
 
     The suite rows (one per check) are computed in one pass and saved; the
     report (CSV with header) and the summary record (JSON) are derived from
-    the saved rows, so the events are scanned once.
+    the saved rows, so the events are scanned once, and are written together.
     """
     spark = events.sparkSession
     qa.suite_rows(events).write.mode("overwrite").parquet(f"{out_dir}/suite_rows")
     saved = spark.read.parquet(f"{out_dir}/suite_rows")
     report = saved.orderBy("suite_order").select(*REPORT_COLUMNS)
-    write_csv(report, f"{out_dir}/report", single_file=True)
     summary = qa.summarize(saved)
-    summary.coalesce(1).write.mode("overwrite").json(f"{out_dir}/summary")
+    run_all(
+        {
+            "report": lambda: write_csv(report, f"{out_dir}/report", single_file=True),
+            "summary": lambda: summary.coalesce(1).write.mode("overwrite").json(f"{out_dir}/summary"),
+        }
+    )
     return SuiteRun(
         out_dir,
         spark.read.parquet(f"{out_dir}/suite_rows").orderBy("suite_order").select(*REPORT_COLUMNS),
