@@ -1,4 +1,6 @@
-"""Product-level funnel: per item, the sessions that viewed it and the sessions that put it in the cart.
+"""Product and channel-day funnels: per item, the sessions that viewed it and
+the sessions that put it in the cart; per channel and day, the sessions that
+bought.
 
 Item popularity is heavily skewed, so the plan never gathers one item's rows
 in one place before they are reduced: the first aggregation is keyed by
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfunnel.functions.numeric import int_ratio
+from shopfunnel.operators.events import utc_date
 
 
 def item_view_to_cart(events: DataFrame) -> DataFrame:
@@ -71,3 +74,54 @@ SELECT *, CASE WHEN view_sessions > 0
   THEN ((2 * viewed_and_carted * 10000 + view_sessions) // (2 * view_sessions)) / 100.0 END AS view_to_cart_pct
 FROM i
 """
+
+
+def channel_daily_conversion(events: DataFrame) -> DataFrame:
+    """Per channel and UTC date: sessions, sessions with a purchase, and the conversion rate.
+
+    A session takes the channel and UTC date of its earliest timed event
+    (ties go to the smaller channel, null first); only rows with a session id
+    and an event time count.  ``purchasing_sessions`` have a ``purchase``
+    event at any time; ``conversion_pct`` is two decimals, half away from
+    zero.  Both aggregations combine map-side, so a hot session or day is
+    reduced before its shuffle.
+    """
+    timed = events.where(F.col("session_id").isNotNull() & F.col("timestamp_ms").isNotNull())
+    sessions = timed.groupBy("session_id").agg(
+        F.min(F.struct("timestamp_ms", "traffic_source")).alias("first"),
+        F.max(F.col("event_name") == "purchase").alias("purchased"),
+    )
+    per_day = sessions.groupBy(
+        F.col("first.traffic_source").alias("traffic_source"),
+        utc_date(F.col("first.timestamp_ms")).alias("utc_date"),
+    ).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if("purchased").alias("purchasing_sessions"),
+    )
+    return per_day.select(
+        "traffic_source",
+        "utc_date",
+        "sessions",
+        "purchasing_sessions",
+        int_ratio("purchasing_sessions", "sessions", 2).alias("conversion_pct"),
+    )
+
+
+# Brute-force DuckDB statement over the raw events, for testing the channel-day conversion.
+CHANNEL_DAILY_CONVERSION_SQL = """
+WITH t AS (
+  SELECT * FROM shop_events WHERE session_id IS NOT NULL AND timestamp_ms IS NOT NULL),
+f AS (
+  SELECT session_id, traffic_source, timestamp_ms FROM (
+    SELECT session_id, traffic_source, timestamp_ms, row_number() OVER (
+      PARTITION BY session_id ORDER BY timestamp_ms, traffic_source NULLS FIRST) AS rn FROM t) WHERE rn = 1),
+p AS (
+  SELECT session_id, bool_or(event_name = 'purchase') AS purchased FROM t GROUP BY 1),
+d AS (
+  SELECT f.traffic_source, make_date(1970, 1, 1) + CAST(floor(f.timestamp_ms / 86400000) AS INTEGER) AS utc_date,
+    count(*) AS sessions, count(*) FILTER (WHERE p.purchased) AS purchasing_sessions
+  FROM f JOIN p USING (session_id) GROUP BY 1, 2)
+SELECT traffic_source, utc_date, sessions, purchasing_sessions,
+  ((2 * purchasing_sessions * 10000 + sessions) // (2 * sessions)) / 100.0 AS conversion_pct
+FROM d
+"""

@@ -114,3 +114,8 @@ def segment_friction_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_view_to_cart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, sessions viewing it and sessions adding it to the cart."""
     return pr.item_view_to_cart(read_events(spark, data_dir))
+
+
+def channel_daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and UTC date of a session's start, sessions and purchasing sessions."""
+    return pr.channel_daily_conversion(read_events(spark, data_dir))

@@ -33,6 +33,7 @@ CASES = [
     (ev.late_arrivals, ar_ops.LATE_ARRIVALS_SQL),
     (ev.event_date_mismatch, ar_ops.EVENT_DATE_MISMATCH_SQL),
     (fn.item_view_to_cart, pr_ops.ITEM_VIEW_TO_CART_SQL),
+    (fn.channel_daily_conversion, pr_ops.CHANNEL_DAILY_CONVERSION_SQL),
     (rp.report_daily_revenue, rp_ops.REPORT_DAILY_REVENUE_SQL),
     (rp.report_funnel_events, rp_ops.REPORT_FUNNEL_EVENTS_SQL),
     (rp.run_report, rp_ops.RUN_REPORT_SQL),

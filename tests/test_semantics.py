@@ -257,3 +257,24 @@ def test_item_funnel_counts_sessions_not_rows(spark):
     assert (a["view_sessions"], a["cart_sessions"], a["viewed_and_carted"], a["carted_unviewed"]) == (3, 1, 1, 0)
     assert a["view_to_cart_pct"] == 33.33
     assert (b["view_sessions"], b["cart_sessions"], b["carted_unviewed"], b["view_to_cart_pct"]) == (0, 1, 1, None)
+
+
+def test_channel_day_takes_the_first_timed_event(spark):
+    from shopfunnel.operators.products import channel_daily_conversion
+
+    day = 1_711_000_000_000  # 2024-03-21 UTC
+    rows = [
+        {"event_name": "session_start", "session_id": "a", "traffic_source": "Email", "timestamp_ms": day},
+        {"event_name": "purchase", "session_id": "a", "traffic_source": "Direct", "timestamp_ms": day + 90_000_000},
+        {"event_name": "session_start", "session_id": "b", "traffic_source": None, "timestamp_ms": day},
+        {"event_name": "page_view", "session_id": "b", "traffic_source": "Email", "timestamp_ms": day},  # tie: null first
+        {"event_name": "purchase", "session_id": "c", "traffic_source": "Referral", "timestamp_ms": None},
+        {"event_name": "view_item", "session_id": "c", "traffic_source": "Email", "timestamp_ms": day + 1},
+        {"event_name": "purchase", "session_id": None, "traffic_source": "Email", "timestamp_ms": day},
+    ]
+    got = {(r["traffic_source"], r["utc_date"]): r for r in channel_daily_conversion(events(spark, rows)).collect()}
+    assert sorted(got, key=repr) == sorted([("Email", dt.date(2024, 3, 21)), (None, dt.date(2024, 3, 21))], key=repr)
+    e = got[("Email", dt.date(2024, 3, 21))]
+    # a bought a day later and still counts on its first day; c's purchase has no time and does not count
+    assert (e["sessions"], e["purchasing_sessions"], e["conversion_pct"]) == (2, 1, 50.0)
+    assert got[(None, dt.date(2024, 3, 21))]["purchasing_sessions"] == 0
