@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -170,16 +171,44 @@ def deduplicated_purchase_stream(events: DataFrame) -> DataFrame:
     return purchases.where(F.col("transaction_id").isNull()).unionByName(firsts)
 
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+@contextmanager
+def _conf_while_starting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set a session setting for the queries started inside the block, then restore it.
+
+    A query takes a copy of the session's settings when it starts, so the
+    change holds for its whole run and for no other query.
+    """
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 def start_dedup(events: DataFrame, out_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
-    trigger = {"availableNow": True} if once else {"processingTime": "1 minute"}
-    return (
+    """Start the purchase deduplication into a parquet file sink.
+
+    A run to the end of the available input (``once``) skips the trailing
+    batch without input: here it would only drop expired state and emit
+    nothing, and the next run's first batch drops that state anyway.
+    """
+    writer = (
         deduplicated_purchase_stream(events)
         .writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(**trigger)
-        .start()
     )
+    if not once:
+        return writer.trigger(processingTime="1 minute").start()
+    with _conf_while_starting(events.sparkSession, NO_DATA_BATCHES, "false"):
+        return writer.trigger(availableNow=True).start()
 
 
 # Running aggregates.

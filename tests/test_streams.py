@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import functions as F
@@ -49,3 +50,24 @@ def test_funnel_counts_equal_batch(spark, odd):
     ev = read_events(spark, odd).where(F.col("event_name").isin(list(STAGE_NAMES)))
     want = ev.groupBy("device_category", F.col("event_name").alias("stage")).count()
     assert rows_of(got.select("device_category", "stage", "events")) == rows_of(want)
+
+
+def test_dedup_state_carries_over_runs_and_settings_are_restored(spark):
+    from helpers import events
+
+    root = _out(spark)
+    base = 1_711_000_000_000
+    t0 = dt.datetime(2024, 3, 21, 6, 0, 0)
+
+    def purchase(tid, seconds):
+        return {"event_name": "purchase", "session_id": "s1", "transaction_id": tid, "timestamp_ms": base, "received_at": t0 + dt.timedelta(seconds=seconds), "revenue": 10.0}
+
+    before = spark.conf.get(st.NO_DATA_BATCHES, None)
+    events(spark, [purchase("T1", 5), purchase("T1", 1), purchase(None, 2)]).write.parquet(f"{root}/source/part=1")
+    first = js.dedup_stream(spark, f"{root}/source", f"{root}/run")
+    assert sorted((r["transaction_id"], r["received_at"]) for r in first.collect() if r["transaction_id"]) == [("T1", t0 + dt.timedelta(seconds=1))]
+    # a repeat of T1 and a new id arrive in a later file; the state from the first run suppresses T1
+    events(spark, [purchase("T1", 9), purchase("T2", 3)]).write.parquet(f"{root}/source/part=2")
+    second = js.dedup_stream(spark, f"{root}/source", f"{root}/run")
+    assert sorted(r["transaction_id"] or "" for r in second.collect()) == ["", "T1", "T2"]
+    assert spark.conf.get(st.NO_DATA_BATCHES, None) == before
