@@ -113,6 +113,12 @@ def _count_shared(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     ]).assign(part=key[0])
 
 
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values the sorted array ``ordered`` holds."""
+    place = np.searchsorted(ordered, values)
+    return ordered[np.minimum(place, len(ordered) - 1)] == values if len(ordered) else np.zeros(len(values), bool)
+
+
 def _band(size: int) -> int:
     """Size class; linked sets are in the same or in neighbouring classes."""
     return int(np.log(size) / np.log(100 / PERCENT) + 1e-9)
@@ -150,8 +156,9 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.unique(np.array(keys, np.int64))
 
 
-def links_within(shingles: list[np.ndarray]) -> np.ndarray:
-    """For each set the first set that it reaches by links, exactly."""
+def links_within(shingles: list[np.ndarray], compared: int | None = None) -> np.ndarray:
+    """For each set the first set that it reaches by links with one of the ``compared`` first ones, exactly."""
+    compared = len(shingles) if compared is None else compared
     sizes = np.array([len(s) for s in shingles])
     values = np.concatenate(shingles)
     owner = np.repeat(np.arange(len(shingles)), sizes)
@@ -161,15 +168,16 @@ def links_within(shingles: list[np.ndarray]) -> np.ndarray:
     _, place = np.unique(place, return_inverse=True)
     order = np.argsort(place, kind="stable")
     owner, place = owner[order], place[order]
-    common = np.zeros((len(sizes), len(sizes)), np.float32)
+    common = np.zeros((len(sizes), compared), np.float32)
     width = 4096
     edges = np.searchsorted(place, np.arange(0, (place[-1] if len(place) else -1) + width + 1, width))
     for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
         held = np.zeros((len(sizes), width if b - a > width else max(1, int(place[b - 1] - k * width + 1) if b > a else 1)), np.float32)
         held[owner[a:b], place[a:b] - k * width] = 1
-        common += held @ held.T
-    linked = 100 * common >= PERCENT * (sizes[:, None] + sizes[None, :] - common)
-    np.fill_diagonal(linked, True)
+        common += held @ held[:compared].T
+    linked = np.eye(len(sizes), dtype=bool)
+    linked[:, :compared] |= 100 * common >= PERCENT * (sizes[:, None] + sizes[None, :compared] - common)
+    linked[:compared] |= linked[:, :compared].T
     first = np.arange(len(sizes))
     while True:
         nearer = np.where(linked, first, len(first)).min(1)
@@ -182,12 +190,15 @@ def links_within(shingles: list[np.ndarray]) -> np.ndarray:
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     """Links of each candidate group among the rows, as ties to the first document reached."""
     ties = []
-    for _, group in rows.groupby(["cluster", "one", "other"], sort=False):
+    for _, group in rows.sort_values("upper").groupby(["cluster", "band", "one", "other"], sort=False):
+        lower = int(np.count_nonzero(~group["upper"]))
+        if len(group) < 2 or not lower:
+            continue
         nodes = group["node"].to_numpy()
-        first = links_within([np.frombuffer(s, "<u8") for s in group["shingles"]])
+        first = links_within([np.frombuffer(s, "<u8") for s in group["shingles"]], lower)
         moved = first != np.arange(len(first))
         ties.append(pd.DataFrame({"a": nodes[moved], "b": nodes[first[moved]]}))
-    return pd.concat(ties) if ties else pd.DataFrame({"a": [], "b": []})
+    return pd.concat(ties) if ties else pd.DataFrame({"a": [], "b": []}, dtype="int64")
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
@@ -226,19 +237,28 @@ def near_copy_components(documents: DataFrame, id_column: str = "doc_id", text_c
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingle_set(text, WORDS) for text in batch["text"]]
-            keys = [signatures(s, np.isin(s >> np.uint64(32 - bits), shared.value)) for s in found]
-            yield pd.DataFrame({"node": batch["doc_id"], "shingles": [s.tobytes() for s in found], "keys": keys})
+            keys = [signatures(s, _among(s >> np.uint64(32 - bits), shared.value)) for s in found]
+            bands = [_band(max(1, len(s))) for s in found]
+            yield pd.DataFrame({"node": batch["doc_id"], "band": bands, "shingles": [s.tobytes() for s in found], "keys": keys})
 
     chosen = sets.select(F.col("node").alias("doc_id")).distinct()
     chosen = F.broadcast(chosen) if sets.count() <= BROADCAST_NODES else chosen
-    nodes = materialize(texts.join(chosen, "doc_id").mapInPandas(indexed, "node long, shingles binary, keys array<long>"), "near_copies")
-
-    clusters = materialize(_candidates(nodes), "near_copies")
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / COMPARED).alias("blocks"))
-    placed = clusters.join(sizes, "component").select("node", F.col("component").alias("cluster"), "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("own"))
+    nodes = materialize(texts.join(chosen, "doc_id").mapInPandas(indexed, "node long, band int, shingles binary, keys array<long>"), "near_copies")
+
+    # Linked sets are of one size band or of neighbouring ones: a group holds a band and the next.
+    clusters = _candidates(nodes).join(nodes.select("node", "band"), "node")
+    banded = materialize(
+        clusters.select("node", F.col("component").alias("cluster"), F.explode(F.array(F.struct("band", F.lit(False).alias("upper")), F.struct((F.col("band") - 1).alias("band"), F.lit(True).alias("upper")))).alias("at"))
+        .select("node", "cluster", "at.*"),
+        "near_copies",
+    )
+    group = ["cluster", "band"]
+    sizes = banded.groupBy(group).agg(F.count("*").alias("n"), F.min("upper").alias("only_upper")).where("n > 1 and not only_upper")
+    placed = banded.join(sizes, group).withColumn("blocks", F.ceil(F.col("n") / COMPARED))
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
     met = placed.withColumn("against", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    met = met.select("node", "cluster", "blocks", F.least("own", "against").alias("one"), F.greatest("own", "against").alias("other"))
-    tasks = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(8 * ranges))).otherwise(F.xxhash64("cluster", "one", "other"))
+    met = met.select("node", *group, "upper", "blocks", F.least("own", "against").alias("one"), F.greatest("own", "against").alias("other"))
+    tasks = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64(*group), F.lit(8 * ranges))).otherwise(F.xxhash64(*group, "one", "other"))
     ties = met.join(nodes.select("node", "shingles"), "node").groupBy(tasks.alias("task")).applyInPandas(_compare, "a long, b long")
     joined = connected_components(ties, "near_copies")
 
