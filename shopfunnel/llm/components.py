@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +42,15 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
         before = state
     stars = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix the first row that it reaches by links, itself included."""
+    linked = linked | np.eye(len(linked), dtype=bool)
+    first = np.arange(len(linked))
+    while True:
+        nearer = np.where(linked, first, len(first)).min(1, initial=len(first))
+        nearer = nearer[nearer]
+        if (nearer == first).all():
+            return first
+        first = nearer

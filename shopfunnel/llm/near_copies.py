@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfunnel.llm.components import connected_components
+from shopfunnel.llm.components import connected_components, first_reached
 from shopfunnel.llm.text import shingle_set
 from shopfunnel.sources.tables import materialize, table_path
 
@@ -175,16 +175,10 @@ def links_within(shingles: list[np.ndarray], compared: int | None = None) -> np.
         held = np.zeros((len(sizes), width if b - a > width else max(1, int(place[b - 1] - k * width + 1) if b > a else 1)), np.float32)
         held[owner[a:b], place[a:b] - k * width] = 1
         common += held @ held[:compared].T
-    linked = np.eye(len(sizes), dtype=bool)
-    linked[:, :compared] |= 100 * common >= PERCENT * (sizes[:, None] + sizes[None, :compared] - common)
+    linked = np.zeros((len(sizes), len(sizes)), bool)
+    linked[:, :compared] = 100 * common >= PERCENT * (sizes[:, None] + sizes[None, :compared] - common)
     linked[:compared] |= linked[:, :compared].T
-    first = np.arange(len(sizes))
-    while True:
-        nearer = np.where(linked, first, len(first)).min(1)
-        nearer = nearer[nearer]
-        if (nearer == first).all():
-            return first
-        first = nearer
+    return first_reached(linked)
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
