@@ -6,8 +6,9 @@ compares documents that cannot link, and it misses none that do:
 1. Every document sends the lowest-hashed part of its set, packed by hash range, and
    learns how many of those shingles other documents have too.  Linked documents
    share more than a known number, so the rest (most of a corpus) drop out here.
-2. Equal sets collapse into one node each.
-3. Nodes are indexed by prefixes ordered from rare to frequent shingles.  Rare ones
+2. Equal sets collapse into one node each.  Nodes do the same with their whole sets,
+   of which three quarters must be found elsewhere.
+3. Nodes that are left are indexed by prefixes ordered from rare to frequent shingles.  Rare ones
    are indexed singly.  Frequent ones are indexed in pairs of one class, for which the
    prefix is extended until two linked sets must share a rare shingle or a pair.
 4. Nodes that meet in the index are compared exactly, in blocks of bounded size.
@@ -15,7 +16,7 @@ compares documents that cannot link, and it misses none that do:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,7 +40,7 @@ FREQUENT = 50
 MOST_FREQUENT = 500_000
 #: Nodes compared at once.
 COMPARED = 512
-#: Nodes up to which their ids are broadcast to the second reading of the texts.
+#: Ids up to which a selection of documents is broadcast, 8 bytes each.
 BROADCAST_NODES = 2_000_000
 _SHARED = 1 << 16
 
@@ -58,8 +59,19 @@ def _prefix(size: int) -> int:
     return int(size - least_overlap(size) + _extra(size))
 
 
-def _blocks(ranges: int):
-    """Documents to packed index rows: one per hash range and block, and one naming the block's documents."""
+def _texts(batch: pd.DataFrame) -> list[np.ndarray]:
+    return [shingle_set(text, WORDS) for text in batch["text"]]
+
+
+def _sets(batch: pd.DataFrame) -> list[np.ndarray]:
+    return [np.frombuffer(s, "<u8") for s in batch["shingles"]]
+
+
+def _blocks(ranges: int, sets_of: Callable, sent: Callable):
+    """Documents to packed index rows: one per hash range and block, and one naming the block's documents.
+
+    ``sets_of`` gives the shingle sets of a batch, ``sent`` how many of a set's lowest are packed.
+    """
     shift = np.uint64(64 - (ranges - 1).bit_length()) if ranges > 1 else None
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -67,9 +79,9 @@ def _blocks(ranges: int):
         for batch in batches:
             for begin in range(0, len(batch), BLOCK):
                 rows = batch.iloc[begin : begin + BLOCK]
-                sets = [shingle_set(text, WORDS) for text in rows["text"]]
+                sets = sets_of(rows)
                 block, number = (part << 32) + number, number + 1
-                prefixes = [s[: _prefix(len(s))] for s in sets if len(s)]
+                prefixes = [s[: sent(len(s))] for s in sets if len(s)]
                 owners = np.repeat(np.flatnonzero([len(s) > 0 for s in sets]), [len(p) for p in prefixes])
                 hashes = np.concatenate(prefixes) if prefixes else np.empty(0, np.uint64)
                 order = np.argsort(hashes)
@@ -119,6 +131,17 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(place, len(ordered) - 1)] == values if len(ordered) else np.zeros(len(values), bool)
 
 
+def _shared(documents: DataFrame, ranges: int, sets_of: Callable, sent: Callable) -> tuple[DataFrame, DataFrame]:
+    """Each document with ``shared``, how many of its sent shingles others sent too; and the frequent shingles."""
+    index = materialize(documents.mapInPandas(_blocks(ranges, sets_of, sent), _PACKED), "near_copies")
+    known = index.where("part < 0").select("block", F.posexplode("documents").alias("place", "d")).select("block", "place", "d.*")
+    packed = index.where("part >= 0").select("part", "block", "hashes", "payload").groupBy("part")
+    counted = materialize(packed.applyInPandas(_count_shared, "block long, place long, hits long, part int"), "near_copies")
+    hits = counted.where("block >= 0").groupBy("block", "place").agg(F.sum("hits").alias("hits"))
+    shared = known.join(hits, ["block", "place"], "left").withColumn("shared", F.col("inside") + F.coalesce("hits", F.lit(0)))
+    return shared.drop("block", "place", "inside", "hits"), counted.where("block < 0")
+
+
 def _band(size: int) -> int:
     """Size class; linked sets are in the same or in neighbouring classes."""
     return int(np.log(size) / np.log(100 / PERCENT) + 1e-9)
@@ -184,7 +207,7 @@ def links_within(shingles: list[np.ndarray], compared: int | None = None) -> np.
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     """Links of each candidate group among the rows, as ties to the first document reached."""
     ties = []
-    for _, group in rows.sort_values("upper").groupby(["cluster", "band", "one", "other"], sort=False):
+    for _, group in rows.sort_values("upper").groupby(["cluster", "one", "other"], sort=False):
         lower = int(np.count_nonzero(~group["upper"]))
         if len(group) < 2 or not lower:
             continue
@@ -196,11 +219,23 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
-    """Groups of nodes that meet in the index, directly or through others."""
-    keys = materialize(nodes.select("node", F.explode("keys").alias("key")), "near_copies")
-    least = keys.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
-    meeting = keys.join(least, "key").select("a", F.col("node").alias("b"))
-    return connected_components(meeting, "near_copies")
+    """``(node, upper, cluster)``: groups of nodes that meet in the index, directly or through others.
+
+    Linked sets are of one size band or of neighbouring ones, so a group holds nodes
+    of one band and, as ``upper`` ones, of the next; every node is in both roles.
+    """
+    roles = F.array(F.struct((F.col("node") * 2).alias("role"), "band"), F.struct((F.col("node") * 2 + 1).alias("role"), (F.col("band") - 1).alias("band")))
+    keys = nodes.select("keys", F.inline(roles)).select("role", "band", F.explode("keys").alias("key"))
+    keys = materialize(keys.select("role", F.xxhash64("key", "band").alias("key")), "near_copies")
+    least = keys.groupBy("key").agg(F.min("role").alias("a"), F.count("*").alias("n")).where("n > 1")
+    meeting = keys.join(least, "key").select("a", F.col("role").alias("b"))
+    groups = connected_components(meeting, "near_copies")
+    return groups.select(F.floor(F.col("node") / 2).alias("node"), (F.pmod("node", F.lit(2)) == 1).alias("upper"), F.col("component").alias("cluster"))
+
+
+def _small(ids: DataFrame) -> DataFrame:
+    """Ids marked for broadcast when there are few enough of them."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_NODES else ids
 
 
 def near_copy_components(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -214,45 +249,41 @@ def near_copy_components(documents: DataFrame, id_column: str = "doc_id", text_c
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
     ranges = 1 << max(3, (documents.count() // DOCUMENTS_PER_RANGE).bit_length())
-    index = materialize(texts.mapInPandas(_blocks(ranges), _PACKED), "near_copies")
-    known = index.where("part < 0").select("block", F.posexplode("documents").alias("place", "d")).select("block", "place", "d.*")
-    counted = index.where("part >= 0").select("part", "block", "hashes", "payload").groupBy("part")
-    counted = materialize(counted.applyInPandas(_count_shared, "block long, place long, hits long, part int"), "near_copies")
-    hits = counted.where("block >= 0").groupBy("block", "place").agg(F.sum("hits").alias("hits"))
-    enough = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * PERCENT / 100) / 8))
-    near = known.join(hits, ["block", "place"], "left").where((F.col("n") > 0) & (F.col("inside") + F.coalesce("hits", F.lit(0)) >= enough))
+    known, _ = _shared(texts, ranges, _texts, _prefix)
+    needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * PERCENT / 100) / 8))
+    near = known.where((F.col("n") > 0) & (F.col("shared") >= needed))
     sets = materialize(near.groupBy("n", "high", "low").agg(F.min("doc_id").alias("node")), "near_copies")
 
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [s.tobytes() for s in _texts(batch)]})
+
+    chosen = _small(sets.select(F.col("node").alias("doc_id")).distinct())
+    nodes = materialize(texts.join(chosen, "doc_id").mapInPandas(hashed, "doc_id long, shingles binary"), "near_copies")
+    found, frequents = _shared(nodes, ranges, _sets, int)
+    left = materialize(found.where(F.col("shared") >= F.ceil(F.col("n") * PERCENT / 100)).select("doc_id").distinct(), "near_copies")
+
     bits = ranges.bit_length() - 1
-    top = counted.where("block < 0").orderBy(F.desc("hits"), "part", "place").limit(MOST_FREQUENT).select("part", "place").toPandas()
+    top = frequents.orderBy(F.desc("hits"), "part", "place").limit(MOST_FREQUENT).select("part", "place").toPandas()
     frequent = np.sort((top["part"].to_numpy(np.uint64) << np.uint64(32)) | top["place"].to_numpy(np.uint64))
     shared = spark.sparkContext.broadcast(frequent)
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shingle_set(text, WORDS) for text in batch["text"]]
+            found = _sets(batch)
             keys = [signatures(s, _among(s >> np.uint64(32 - bits), shared.value)) for s in found]
             bands = [_band(max(1, len(s))) for s in found]
-            yield pd.DataFrame({"node": batch["doc_id"], "band": bands, "shingles": [s.tobytes() for s in found], "keys": keys})
-
-    chosen = sets.select(F.col("node").alias("doc_id")).distinct()
-    chosen = F.broadcast(chosen) if sets.count() <= BROADCAST_NODES else chosen
-    nodes = materialize(texts.join(chosen, "doc_id").mapInPandas(indexed, "node long, band int, shingles binary, keys array<long>"), "near_copies")
-
-    # Linked sets are of one size band or of neighbouring ones: a group holds a band and the next.
-    clusters = _candidates(nodes).join(nodes.select("node", "band"), "node")
-    banded = materialize(
-        clusters.select("node", F.col("component").alias("cluster"), F.explode(F.array(F.struct("band", F.lit(False).alias("upper")), F.struct((F.col("band") - 1).alias("band"), F.lit(True).alias("upper")))).alias("at"))
-        .select("node", "cluster", "at.*"),
-        "near_copies",
-    )
-    group = ["cluster", "band"]
-    sizes = banded.groupBy(group).agg(F.count("*").alias("n"), F.min("upper").alias("only_upper")).where("n > 1 and not only_upper")
-    placed = banded.join(sizes, group).withColumn("blocks", F.ceil(F.col("n") / COMPARED))
+            yield pd.DataFrame({"node": batch["doc_id"], "band": bands, "shingles": batch["shingles"], "keys": keys})
+
+    nodes = materialize(nodes.join(_small(left), "doc_id").mapInPandas(indexed, "node long, band int, shingles binary, keys array<long>"), "near_copies")
+
+    grouped = materialize(_candidates(nodes), "near_copies")
+    sizes = grouped.groupBy("cluster").agg(F.count("*").alias("n"), F.min("upper").alias("only_upper")).where("n > 1 and not only_upper")
+    placed = grouped.join(sizes, "cluster").withColumn("blocks", F.ceil(F.col("n") / COMPARED))
     placed = placed.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
     met = placed.withColumn("against", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    met = met.select("node", *group, "upper", "blocks", F.least("own", "against").alias("one"), F.greatest("own", "against").alias("other"))
-    tasks = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64(*group), F.lit(8 * ranges))).otherwise(F.xxhash64(*group, "one", "other"))
+    met = met.select("node", "cluster", "upper", "blocks", F.least("own", "against").alias("one"), F.greatest("own", "against").alias("other"))
+    tasks = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(8 * ranges))).otherwise(F.xxhash64("cluster", "one", "other"))
     ties = met.join(nodes.select("node", "shingles"), "node").groupBy(tasks.alias("task")).applyInPandas(_compare, "a long, b long")
     joined = connected_components(ties, "near_copies")
 
