@@ -32,8 +32,10 @@ PERCENT = 75
 WORDS = 5
 #: Documents whose sets are packed together; a shingle in many of them is sent once.
 BLOCK = 4096
+#: Characters of text from which on a block ends earlier.
+BLOCK_CHARS = 8_000_000
 #: Documents per hash range, so that a range stays as large as the input grows.
-DOCUMENTS_PER_RANGE = 4096
+DOCUMENTS_PER_RANGE = 8_192
 #: Documents holding a shingle from which on it counts as frequent.
 FREQUENT = 50
 #: The commonest shingles kept as frequent, 8 bytes each; the choice affects speed, not results.
@@ -67,6 +69,16 @@ def _sets(batch: pd.DataFrame) -> list[np.ndarray]:
     return [np.frombuffer(s, "<u8") for s in batch["shingles"]]
 
 
+def _cut(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Blocks of at most ``BLOCK`` documents and, but for the last one, ``BLOCK_CHARS`` characters."""
+    sizes = batch.iloc[:, 1].str.len().fillna(0).to_numpy(np.int64)
+    group = np.cumsum(sizes) // BLOCK_CHARS + np.arange(len(batch)) // BLOCK * (1 << 40)
+    edges = np.concatenate(([0], np.flatnonzero(np.diff(group)) + 1, [len(batch)]))
+    for begin, end in zip(edges[:-1], edges[1:], strict=True):
+        if end > begin:
+            yield batch.iloc[begin:end]
+
+
 def _blocks(ranges: int, sets_of: Callable, sent: Callable):
     """Documents to packed index rows: one per hash range and block, and one naming the block's documents.
 
@@ -77,8 +89,7 @@ def _blocks(ranges: int, sets_of: Callable, sent: Callable):
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, number = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for begin in range(0, len(batch), BLOCK):
-                rows = batch.iloc[begin : begin + BLOCK]
+            for rows in _cut(batch):
                 sets = sets_of(rows)
                 block, number = (part << 32) + number, number + 1
                 prefixes = [s[: sent(len(s))] for s in sets if len(s)]
@@ -110,25 +121,34 @@ _PACKED = "part int, block long, hashes binary, payload binary, documents array<
 def _count_shared(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Within one hash range: each document's shingles that another block has, and the frequent shingles."""
     hashes = np.concatenate([np.frombuffer(x, "<u4") for x in rows["hashes"]])
-    payload = np.concatenate([np.frombuffer(x, "<u4") for x in rows["payload"]]).astype(np.int64)
-    block = np.repeat(np.arange(len(rows)), [len(x) // 4 for x in rows["hashes"]])
-    values, place = np.unique(hashes, return_inverse=True)
-    blocks = np.bincount(place)
-    single = payload < _SHARED
-    held = np.bincount(place, np.where(single, 1, payload - _SHARED)).astype(np.int64)
-    credited = single & (blocks[place] > 1)
-    found, hits = np.unique(block[credited] * _SHARED + payload[credited], return_counts=True)
+    payload = np.concatenate([np.frombuffer(x, "<u4") for x in rows["payload"]])
+    # Sorted in place with each entry's number in the low half: a range's arrays are large.
+    ordered = hashes.astype(np.uint64) << np.uint64(32)
+    del hashes
+    ordered |= np.arange(len(ordered), dtype=np.uint64)
+    ordered.sort()
+    entry, values = ordered.astype(np.uint32), (ordered >> np.uint64(32)).astype(np.uint32)
+    del ordered
+    firsts = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+    values, blocks = values[firsts], np.diff(np.append(firsts, len(entry)))
+    held = np.add.reduceat(np.where(payload < _SHARED, 1, payload - _SHARED)[entry], firsts).astype(np.int64)
+    credited = entry[np.repeat(blocks > 1, blocks)]
+    credited = credited[payload[credited] < _SHARED]
+    ends = np.cumsum([len(x) // 4 for x in rows["hashes"]])
+    block = np.searchsorted(ends, credited, "right")
+    found, hits = np.unique(block * _SHARED + payload[credited], return_counts=True)
     frequent = held >= FREQUENT
-    return pd.concat([
-        pd.DataFrame({"block": rows["block"].to_numpy()[found // _SHARED], "place": found % _SHARED, "hits": hits}),
-        pd.DataFrame({"block": -1, "place": values[frequent].astype(np.int64), "hits": held[frequent]}),
-    ]).assign(part=key[0])
+    edges = np.searchsorted(found, np.arange(len(rows) + 1) * _SHARED)
+    out = [(n, found[a:b] % _SHARED, hits[a:b]) for n, a, b in zip(rows["block"], edges[:-1], edges[1:], strict=True) if b > a]
+    out.append((-1, values[frequent].astype(np.int64), held[frequent]))
+    return pd.DataFrame(out, columns=["block", "places", "hits"]).assign(part=key[0])
 
 
-def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Which values the sorted array ``ordered`` holds."""
-    place = np.searchsorted(ordered, values)
-    return ordered[np.minimum(place, len(ordered) - 1)] == values if len(ordered) else np.zeros(len(values), bool)
+def _add_up(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """A block's documents with their hits in all hash ranges."""
+    hits = np.bincount(np.concatenate(rows["places"].tolist()), np.concatenate(rows["hits"].tolist())).astype(np.int64)
+    found = np.flatnonzero(hits)
+    return pd.DataFrame({"block": key[0], "place": found, "hits": hits[found]})
 
 
 def _shared(documents: DataFrame, ranges: int, sets_of: Callable, sent: Callable) -> tuple[DataFrame, DataFrame]:
@@ -136,10 +156,10 @@ def _shared(documents: DataFrame, ranges: int, sets_of: Callable, sent: Callable
     index = materialize(documents.mapInPandas(_blocks(ranges, sets_of, sent), _PACKED), "near_copies")
     known = index.where("part < 0").select("block", F.posexplode("documents").alias("place", "d")).select("block", "place", "d.*")
     packed = index.where("part >= 0").select("part", "block", "hashes", "payload").groupBy("part")
-    counted = materialize(packed.applyInPandas(_count_shared, "block long, place long, hits long, part int"), "near_copies")
-    hits = counted.where("block >= 0").groupBy("block", "place").agg(F.sum("hits").alias("hits"))
+    counted = materialize(packed.applyInPandas(_count_shared, "block long, places array<long>, hits array<long>, part int"), "near_copies")
+    hits = counted.where("block >= 0").groupBy("block").applyInPandas(_add_up, "block long, place long, hits long")
     shared = known.join(hits, ["block", "place"], "left").withColumn("shared", F.col("inside") + F.coalesce("hits", F.lit(0)))
-    return shared.drop("block", "place", "inside", "hits"), counted.where("block < 0")
+    return shared.drop("block", "place", "inside", "hits"), counted.where("block < 0").select("part", F.inline(F.arrays_zip(F.col("places").alias("place"), "hits")))
 
 
 def _band(size: int) -> int:
