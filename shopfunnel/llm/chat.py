@@ -94,7 +94,7 @@ def _join_parts(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         options = [min((costs[s] + int(part[4 * s + t]), s) for s in range(4)) for t in range(4)]
         costs, came = [o[0] for o in options], [o[1] for o in options]
         back.append(came)
-    end = costs.index(min(costs))
+    end = min(range(4), key=lambda state: (costs[state], -state))
     ends, total = [], min(costs)
     for came in reversed(back):
         ends.append((came[end], end))
