@@ -108,7 +108,8 @@ def mart_daily_revenue(daily_revenue: DataFrame) -> DataFrame:
         F.avg(rev).over(w.rowsBetween(-6, 0)).alias("mean7"),
         F.lag(rev).over(w).alias("prev"),
     )
-    change = F.try_divide(F.col("rev") - F.col("prev"), F.col("prev").cast("decimal(38,12)"))
+    # whole cents, so that neither the percentage nor the flag depends on a rounded ratio
+    cents, before = ((F.col(c) * 100).cast("long") for c in ("rev", "prev"))
     valid = F.col("prev").isNotNull() & (F.col("prev") != 0)
     return with_prev.select(
         F.col("date").alias("event_date"),
@@ -116,8 +117,8 @@ def mart_daily_revenue(daily_revenue: DataFrame) -> DataFrame:
         F.col("transactions").cast("long").alias("transactions"),
         round_dec("aov_raw", 2).alias("avg_order_value"),
         round_dec("mean7", 2).alias("moving_avg_7"),
-        F.when(valid, round_dec(change * 100, 1)).alias("change_pct"),
-        F.coalesce(valid & (change < F.lit(-0.3).cast("decimal(3,2)")), F.lit(False)).alias("anomaly"),
+        F.when(valid, int_ratio(cents - before, before, 1)).alias("change_pct"),
+        F.coalesce(valid & (10 * (cents - before) * F.signum(before).cast("long") < -3 * F.abs(before)), F.lit(False)).alias("anomaly"),
     ).orderBy("event_date")
 
 

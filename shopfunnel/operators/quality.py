@@ -123,9 +123,9 @@ def _session_totals(events: DataFrame, column_rules) -> DataFrame:
     ]
     flags = session_flags_with(events, per_session_counts)
     sid = F.col("session_id")
-    totals = [F.sum(c).alias(c) for c in flags.columns if c.startswith(("v_", "n_", "stage_"))]
+    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in flags.columns if c.startswith(("v_", "n_", "stage_"))]
     totals += [
-        F.sum("rows").alias("total_events"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("total_events"),
         F.count_if(sid.isNotNull() & order_violation()).alias("v_qa_event_order"),
         F.count_if(F.col("has_purchase") & ~F.col("has_checkout")).alias("v_qa_purchase_has_checkout"),
         F.count_if(F.col("has_checkout") & ~F.col("has_cart")).alias("v_qa_checkout_has_cart"),
@@ -370,19 +370,15 @@ def stage_coverage(events: DataFrame) -> DataFrame:
 def required_parameters(spark: SparkSession, plan: DataFrame, columns: Sequence[str]) -> list[tuple[str, str, int]]:
     """Required (event, parameter, position) triples of the plan whose parameter is an event column.
 
-    The plan is configuration: one row per event and parameter of a known
-    column, so it is bounded by (events in the plan) x (event columns); a
-    plan larger than 100,000 rows is refused rather than pulled to the driver.
+    Repeated plan rows count once, so the result is bounded by the plan's events
+    times the event columns.
     """
     req = (
         plan.where(F.col("required") & F.col("parameter").isin(list(columns)))
         .select("event_name", "parameter", "position")
         .distinct()
     )
-    rows = req.limit(100_001).collect()
-    if len(rows) > 100_000:
-        raise ValueError("tracking plan too large to compile into column rules")
-    return sorted((r["event_name"], r["parameter"], int(r["position"])) for r in rows)
+    return sorted((r["event_name"], r["parameter"], int(r["position"])) for r in req.collect())
 
 
 def _params_by_event(triples: list[tuple[str, str, int]]) -> dict[str, list[str]]:

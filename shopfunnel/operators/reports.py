@@ -204,16 +204,22 @@ def run_report(
     return ev.groupBy(*dimensions).agg(*[REPORT_METRICS[m][1]().alias(REPORT_METRICS[m][0]) for m in metrics])
 
 
-def approx_daily_users(events: DataFrame, start, end, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users and sessions per UTC day and channel (HyperLogLog++), exact event counts.
+def _estimated_distinct(column: str) -> Column:
+    """HyperLogLog estimate of the distinct non-null values, sketched from their hashes."""
+    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(14))), F.lit(0)).cast("long")
+
+
+def approx_daily_users(events: DataFrame, start, end) -> DataFrame:
+    """Approximate distinct users and sessions per UTC day and channel (HyperLogLog), exact event counts.
 
     HLL sketches merge map-side and are a few kilobytes per group whatever the
-    data volume; at ``rsd=0.01`` estimates stay well inside a 5% error.
+    data volume; at this size estimates stay well inside a 5% error.
     """
     ev = _in_period(events, start, end)
     return ev.groupBy(utc_date().alias("event_date"), "traffic_source").agg(
-        F.approx_count_distinct("user_pseudo_id", rsd).alias("users_estimate"),
-        F.approx_count_distinct("session_id", rsd).alias("sessions_estimate"),
+        _estimated_distinct("user_pseudo_id").alias("users_estimate"),
+        _estimated_distinct("session_id").alias("sessions_estimate"),
         F.count(F.lit(1)).alias("events"),
     )
 

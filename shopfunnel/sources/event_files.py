@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from shopfunnel.functions.numeric import clean_double
 from shopfunnel.operators.events import utc_date, utc_instant
@@ -49,7 +50,8 @@ def land_events(raw: DataFrame, table_dir: str, quarantine_dir: str) -> DataFram
     """Write the event table partitioned by ``utc_date`` and the quarantine; return the table read back.
 
     Dates present in this input are replaced (dynamic partition overwrite), so
-    a rerun over the same input leaves the same table and other dates stay.
+    a rerun over the same input leaves the same table and other dates stay.  The
+    quarantine is kept in the same way by the date on which its rows were received.
     """
     spark = raw.sparkSession
     (
@@ -59,13 +61,21 @@ def land_events(raw: DataFrame, table_dir: str, quarantine_dir: str) -> DataFram
         .partitionBy("utc_date")
         .parquet(table_dir)
     )
-    quarantined_events(raw).write.mode("overwrite").parquet(quarantine_dir)
+    (
+        quarantined_events(raw)
+        .withColumn("received_date", F.to_date("received_at"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("received_date")
+        .parquet(quarantine_dir)
+    )
     return read_landed(spark, table_dir)
 
 
 def read_landed(spark: SparkSession, table_dir: str) -> DataFrame:
     """The landed event table with its columns in declared order."""
-    landed = spark.read.parquet(table_dir)
+    schema = StructType([*EVENT_SCHEMA.fields, StructField("event_ts", TimestampType()), StructField("utc_date", DateType())])
+    landed = spark.read.schema(schema).parquet(table_dir)
     return landed.select(*EVENT_COLUMNS, "event_ts", "utc_date")
 
 

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import time
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -50,39 +47,3 @@ def sf0001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return str(data_root / "odd")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per Parquet table of ``folder``."""
-    con = duckdb.connect()
-    for f in sorted(Path(folder).glob("*.parquet")):
-        con.execute(f"CREATE VIEW {f.stem} AS SELECT * FROM read_parquet('{f}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def sql_rows(folder: str, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in duck(folder).execute(sql).fetchall()), key=repr)
-
-
-def assert_same(df, folder: str, sql: str) -> None:
-    got, want = rows_of(df), sql_rows(folder, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows_of
+from helpers import rows_of
 from shopfunnel.plans import events as ev
 from shopfunnel.plans import reports as rp
 from shopfunnel.sources.tables import read_events

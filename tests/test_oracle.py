@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same
+from helpers import assert_same
 from shopfunnel.operators import arrivals as ar_ops
 from shopfunnel.operators import events as ev_ops
 from shopfunnel.operators import funnel as fn_ops
@@ -64,7 +64,7 @@ CASES = [
 
 
 def test_label_stages(spark, sf001):
-    from conftest import rows_of, sql_rows
+    from helpers import rows_of, sql_rows
 
     got = rows_of(ev.label_stages(spark, sf001).select("event_name", "stage_order", "events"))
     assert got == sql_rows(sf001, ev_ops.LABEL_STAGES_SQL)

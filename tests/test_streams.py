@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from helpers import rows_of
 from shopfunnel.operators.events import deduplicated_purchases
 from shopfunnel.operators.quality import required_parameters
 from shopfunnel.plans import streams as js
