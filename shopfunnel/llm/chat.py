@@ -27,6 +27,10 @@ MERGE_SAME, NAME_UNKNOWN, RELABEL, MERGE_OTHER, INSERT = 1, 1, 3, 4, 5
 PART = 256
 CLOSE = "<|im_end|>\n"
 _NEVER = 1 << 40
+#: What the functions of the three passes return.
+PART_COSTS = "array<long>"
+JOIN_PARTS = "array<struct<first: int, last: int, final: boolean, cost: long>>"
+WRITE_PART = "turns array<struct<role: string, text: string, continues: boolean>>, rendered string"
 
 
 def state_of(role: str | None) -> int:
@@ -81,39 +85,35 @@ def repaired_turns(roles: list[int], texts: list[str | None], start: int, end: i
     return turns
 
 
-def _part_costs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    roles = [state_of(r) for r in rows.sort_values(["turn", "role", "text"])["role"]]
-    return pd.DataFrame({"conv_id": [key[0]], "part": [key[1]], "costs": [[c for start in range(4) for c in repair(roles, start)[0]]]})
+def part_costs(roles: pd.Series) -> pd.Series:
+    """Least cost of each part between any two states, by the first and then the last."""
+    return pd.Series([[cost for start in range(4) for cost in repair([state_of(r) for r in own], start)[0]] for own in roles])
 
 
-def _join_parts(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """The states between a conversation's parts that cost least overall."""
-    rows = rows.sort_values("part")
-    costs, back = [0, _NEVER, _NEVER, _NEVER], []
-    for part in rows["costs"]:
-        options = [min((costs[s] + int(part[4 * s + t]), s) for s in range(4)) for t in range(4)]
-        costs, came = [o[0] for o in options], [o[1] for o in options]
-        back.append(came)
-    end = min(range(4), key=lambda state: (costs[state], -state))
-    ends, total = [], min(costs)
+def chosen_states(costs: list[int]) -> list[dict]:
+    """For the parts of a conversation, given their costs in a row, the states between them that cost least overall."""
+    so_far, back = [0, _NEVER, _NEVER, _NEVER], []
+    for k in range(0, len(costs), 16):
+        options = [min((so_far[s] + int(costs[k + 4 * s + t]), s) for s in range(4)) for t in range(4)]
+        so_far = [cost for cost, _ in options]
+        back.append([state for _, state in options])
+    total, state, found = min(so_far), min(range(4), key=lambda s: (so_far[s], -s)), []
     for came in reversed(back):
-        ends.append((came[end], end))
-        end = came[end]
-    first, last = zip(*reversed(ends), strict=True)
-    final = rows["part"] == rows["part"].max()
-    return pd.DataFrame({"conv_id": key[0], "part": rows["part"], "first": first, "last": last, "final": final, "cost": total})
+        found.append({"first": came[state], "last": state, "final": not found, "cost": total})
+        state = came[state]
+    return found[::-1]
+
 
+def join_parts(costs: pd.Series) -> pd.Series:
+    return pd.Series([chosen_states(own) for own in costs])
 
-def _write_part(key: tuple, rows: pd.DataFrame, chosen: pd.DataFrame) -> pd.DataFrame:
-    rows, chosen = rows.sort_values(["turn", "role", "text"]), chosen.iloc[0]
-    turns = repaired_turns([state_of(r) for r in rows["role"]], rows["text"].tolist(), int(chosen["first"]), int(chosen["last"]))
-    return pd.DataFrame({
-        "conv_id": [key[0]],
-        "part": [key[1]],
-        "cost": [chosen["cost"]],
-        "turns": [[{"role": r, "text": t, "continues": c} for r, t, c in turns]],
-        "rendered": [render(turns, chosen["first"] == START, bool(chosen["final"]))],
-    })
+
+def write_part(roles: pd.Series, texts: pd.Series, first: pd.Series, last: pd.Series, final: pd.Series) -> pd.DataFrame:
+    out = []
+    for own, said, begin, end, ends in zip(roles, texts, first, last, final, strict=True):
+        turns = repaired_turns([state_of(r) for r in own], list(said), int(begin), int(end))
+        out.append(([{"role": r, "text": t, "continues": c} for r, t, c in turns], render(turns, begin == START, bool(ends))))
+    return pd.DataFrame(out, columns=["turns", "rendered"])
 
 
 def render(turns: list[tuple[str, str, bool]], begins: bool, ends: bool) -> str:
@@ -145,12 +145,14 @@ def format_chats(conversations: DataFrame) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     )
     turns = turns.where("conv_id is not null").distinct().withColumn("part", F.floor(F.col("turn") / PART))
-    kind = conversations.schema["conv_id"].dataType.simpleString()
-    costs = turns.groupBy("conv_id", "part").applyInPandas(_part_costs, f"conv_id {kind}, part long, costs array<long>")
-    ends = costs.groupBy("conv_id").applyInPandas(_join_parts, f"conv_id {kind}, part long, first int, last int, final boolean, cost long")
-    return turns.groupBy("conv_id", "part").cogroup(ends.groupBy("conv_id", "part")).applyInPandas(
-        _write_part, f"conv_id {kind}, part long, cost long, turns array<struct<role: string, text: string, continues: boolean>>, rendered string"
-    )
+    sorted_turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    parts = turns.groupBy("conv_id", "part").agg(sorted_turns.alias("t")).select("conv_id", "part", F.col("t.role").alias("roles"), F.col("t.text").alias("texts"))
+    costs = parts.select("conv_id", "part", F.pandas_udf(part_costs, PART_COSTS)("roles").alias("costs"))
+    whole = costs.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "costs"))).alias("p"))
+    states = whole.select("conv_id", F.col("p.part").alias("parts"), F.pandas_udf(join_parts, JOIN_PARTS)(F.flatten("p.costs")).alias("states"))
+    states = states.select("conv_id", F.explode(F.arrays_zip(F.col("parts").alias("part"), F.col("states").alias("state"))).alias("s")).select("conv_id", "s.part", "s.state.*")
+    written = parts.join(states, ["conv_id", "part"]).select("conv_id", "part", "cost", F.pandas_udf(write_part, WRITE_PART)("roles", "texts", "first", "last", "final").alias("w"))
+    return written.select("conv_id", "part", "cost", "w.turns", "w.rendered")
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
