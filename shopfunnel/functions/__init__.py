@@ -7,10 +7,9 @@ from shopfunnel.functions.numeric import (
     int_ratio,
     money,
     round_dec,
-    round_money,
     tenths,
 )
-from shopfunnel.functions.stages import stage_label, stage_name_of, stage_order, stage_position
+from shopfunnel.functions.stages import stage_label, stage_order, stage_position
 
 __all__ = [
     "clean_double",
@@ -19,10 +18,8 @@ __all__ = [
     "int_ratio",
     "money",
     "round_dec",
-    "round_money",
     "tenths",
     "stage_label",
-    "stage_name_of",
     "stage_order",
     "stage_position",
 ]

@@ -3,7 +3,7 @@
 All rates and money amounts are rounded half away from zero on exact decimal
 values, never on binary doubles: ``1 of 16`` gives ``6.3`` and ``2.675`` gives
 ``2.68``.  Counts go through integer arithmetic; money goes through
-``DECIMAL(18, 6)`` (a double's shortest decimal form, so ``19.99`` is exactly
+``DECIMAL(28, 6)`` (a double's shortest decimal form, so ``19.99`` is exactly
 ``19.99``) and Spark's decimal ``round``, which is half-up.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,6)"
+MONEY = "decimal(28,6)"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,8 +26,11 @@ def clean_double(c: Column | str) -> Column:
 
 
 def money(c: Column | str) -> Column:
-    """A double as an exact decimal of its shortest decimal form; NaN, infinity and overflow become null."""
-    return clean_double(c).try_cast(MONEY)
+    """A double as an exact decimal of its shortest decimal form; NaN and infinity become null.
+
+    An amount of 10^22 or more is no money amount: it raises, so that no sum leaves it out unseen.
+    """
+    return clean_double(c).cast(MONEY)
 
 
 def round_dec(c: Column | str, places: int) -> Column:
@@ -35,11 +38,6 @@ def round_dec(c: Column | str, places: int) -> Column:
     return F.round(_col(c), places).cast("double")
 
 
-def round_money(c: Column | str, places: int = 2) -> Column:
-    """Half-up rounding of a double taken at its exact decimal value."""
-    return round_dec(money(c), places)
-
-
 def _idiv(a: Column, b: Column) -> Column:
     # floor(a / b) for a >= 0, b > 0, exact for values below 2**53
     return ((a - a % b) / b).cast("long")

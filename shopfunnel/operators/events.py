@@ -159,7 +159,8 @@ def order_totals(events: DataFrame, tax_rate: str = "0.08") -> DataFrame:
 
     Lines are distinct ``add_to_cart`` rows with a session and a usable price and
     quantity.  Shipping is that of the session's first purchase (0 if none).
-    Money is exact decimal arithmetic, rounded half-up to cents per column.
+    Money is exact decimal arithmetic, rounded half-up to cents per column; tax is
+    taken on the rounded cart value, and the total adds the rounded amounts, as on a receipt.
     """
     lines = (
         events.where(
@@ -192,9 +193,8 @@ def order_totals(events: DataFrame, tax_rate: str = "0.08") -> DataFrame:
         .select("session_id", F.col("_p.shipping").alias("ship"))
     )
     rate = F.lit(tax_rate).cast("decimal(10,4)")
-    # the total is the sum of the rounded amounts, as on a receipt
     c2 = F.round("cart", 2)
-    t2 = F.round(F.col("cart") * rate, 2)
+    t2 = F.round(c2 * rate, 2)
     s2 = F.round("ship", 2)
     return (
         carts.join(first_purchase, "session_id", "left")
@@ -250,7 +250,7 @@ ship AS (
     FROM shop_events WHERE event_name = 'purchase' AND session_id IS NOT NULL) WHERE rn = 1),
 r AS (
   SELECT c.session_id, round(c.cart, 2) AS c2, c.items,
-    round(c.cart * 0.08, 2) AS t2,
+    round(round(c.cart, 2) * 0.08, 2) AS t2,
     round(CASE WHEN s.shipping IS NULL OR isnan(s.shipping) THEN 0 ELSE s.shipping END::DECIMAL(18,6), 2) AS s2
   FROM carts c LEFT JOIN ship s USING (session_id))
 SELECT session_id, c2::DOUBLE AS cart_value, items::BIGINT AS item_count, t2::DOUBLE AS tax, s2::DOUBLE AS shipping,

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfunnel.functions.numeric import clean_double, money
+from shopfunnel.functions.numeric import MONEY, clean_double
 from shopfunnel.functions.stages import stage_position
 from shopfunnel.schema import KNOWN_DEVICES, STAGE_NAMES
 
@@ -74,15 +74,14 @@ SUITE_ORDER: tuple[str, ...] = COLUMN_CHECKS + tuple(c[0] for c in CROSS_EVENT_C
 
 
 def revenue_identity_violation() -> Column:
-    """Purchase whose revenue differs from cart + shipping + tax at 2 places (null or NaN as 0)."""
-    zero = F.lit(0).cast("decimal(18,6)")
+    """Purchase whose revenue differs from cart + shipping + tax at 2 places (null or NaN as 0).
 
-    def z(c: str) -> Column:
-        return F.coalesce(money(c), zero)
-
-    return (F.col("event_name") == "purchase") & (
-        F.round(z("revenue"), 2) != F.round(z("cart_value") + z("shipping") + z("tax"), 2)
-    )
+    An amount too large for money breaks the identity, instead of stopping the check.
+    """
+    amounts = ("revenue", "cart_value", "shipping", "tax")
+    revenue, cart, shipping, tax = (F.coalesce(clean_double(c).try_cast(MONEY), F.lit(0).cast(MONEY)) for c in amounts)
+    too_large = F.greatest(*[F.coalesce(F.abs(clean_double(c)), F.lit(0.0)) for c in amounts]) >= 1e22
+    return (F.col("event_name") == "purchase") & (too_large | (F.round(revenue, 2) != F.round(cart + shipping + tax, 2)))
 
 
 def _positions() -> range:
@@ -367,62 +366,43 @@ def stage_coverage(events: DataFrame) -> DataFrame:
 # Extended checks from the tracking plan.
 
 
-def required_parameters(spark: SparkSession, plan: DataFrame, columns: Sequence[str]) -> list[tuple[str, str, int]]:
-    """Required (event, parameter, position) triples of the plan whose parameter is an event column.
+def required_parameters(plan: DataFrame) -> list[tuple[str, str, int]]:
+    """The (event, parameter, position) triples that the plan marks required, each parameter at its first position.
 
-    Repeated plan rows count once, so the result is bounded by the plan's events
-    times the event columns.
+    The plan is a hand-kept document, so its distinct entries fit on the driver.
     """
-    req = (
-        plan.where(F.col("required") & F.col("parameter").isin(list(columns)))
-        .select("event_name", "parameter", "position")
-        .distinct()
-    )
-    return sorted((r["event_name"], r["parameter"], int(r["position"])) for r in req.collect())
-
+    required = plan.where("required").groupBy("event_name", "parameter").agg(F.min("position").alias("position"))
+    named = required.where("event_name is not null and parameter is not null")
+    return sorted((r["event_name"], r["parameter"], int(r["position"] or 0)) for r in named.collect())
 
-def _params_by_event(triples: list[tuple[str, str, int]]) -> dict[str, list[str]]:
-    out: dict[str, list[tuple[int, str]]] = {}
-    for ev, p, pos in triples:
-        out.setdefault(ev, []).append((pos, p))
-    return {ev: [p for _, p in sorted(v)] for ev, v in out.items()}
 
+def missing_params_column(triples: list[tuple[str, str, int]], columns: Sequence[str]) -> Column:
+    """Array of the required parameters that are null in the row, in plan order; empty for other events.
 
-def missing_params_column(triples: list[tuple[str, str, int]]) -> Column:
-    """Array of the required parameters that are null in the row, in plan order; empty for other events."""
-    expr = F.array().cast("array<string>")
-    for ev, params in sorted(_params_by_event(triples).items()):
-        arr = F.concat(*[F.when(F.col(p).isNull(), F.array(F.lit(p))).otherwise(F.array().cast("array<string>")) for p in params])
-        expr = F.when(F.col("event_name") == ev, arr).otherwise(expr)
+    A required parameter that is none of the event ``columns`` is missing in every row of its event.
+    """
+    none = F.array().cast("array<string>")
+    by_event: dict[str, list[tuple[int, str]]] = {}
+    for event, parameter, position in triples:
+        by_event.setdefault(event, []).append((position, parameter))
+    expr = none
+    for event, params in sorted(by_event.items()):
+        lacking = [F.when(F.col(p).isNull() if p in columns else F.lit(True), F.array(F.lit(p))).otherwise(none) for _, p in sorted(params)]
+        expr = F.when(F.col("event_name") == event, F.concat(*lacking)).otherwise(expr)
     return expr
 
 
 def required_params_check(events: DataFrame, triples: list[tuple[str, str, int]]) -> DataFrame:
-    """Per required (event, parameter): rows missing it, and rows for which it is the first one missing."""
-    by_event = _params_by_event(triples)
-    aggs = []
-    entries = []
-    k = 0
-    for ev, params in sorted(by_event.items()):
-        for j, p in enumerate(params):
-            earlier_present = F.lit(True)
-            for q in params[:j]:
-                earlier_present = earlier_present & F.col(q).isNotNull()
-            aggs.append(F.count_if((F.col("event_name") == ev) & F.col(p).isNull()).alias(f"v{k}"))
-            aggs.append(F.count_if((F.col("event_name") == ev) & F.col(p).isNull() & earlier_present).alias(f"f{k}"))
-            entries.append(
-                F.struct(
-                    F.lit(ev).alias("event_name"),
-                    F.lit(p).alias("parameter"),
-                    F.col(f"v{k}").cast("long").alias("violations"),
-                    F.col(f"f{k}").cast("long").alias("first_missing_rows"),
-                )
-            )
-            k += 1
-    if not entries:
-        schema = "event_name string, parameter string, violations bigint, first_missing_rows bigint"
-        return events.sparkSession.createDataFrame([], schema)
-    return events.agg(*aggs).select(F.inline(F.array(*entries)))
+    """Per required (event, parameter): rows missing it, and rows for which it is the first one missing.
+
+    Only rows that lack something are expanded, and they are counted before the shuffle.
+    """
+    lacking = events.select("event_name", F.posexplode(missing_params_column(triples, events.columns)).alias("place", "parameter"))
+    counted = lacking.groupBy("event_name", "parameter").agg(
+        F.count(F.lit(1)).alias("violations"), F.count_if(F.col("place") == 0).alias("first_missing_rows")
+    )
+    required = events.sparkSession.createDataFrame([t[:2] for t in triples], "event_name string, parameter string")
+    return required.join(counted, ["event_name", "parameter"], "left").na.fill(0, ["violations", "first_missing_rows"])
 
 
 def contract_values(events: DataFrame) -> DataFrame:

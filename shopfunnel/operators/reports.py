@@ -10,9 +10,9 @@ Formulas (our definitions of the service's metrics):
 * ``engagedSessions`` sessions longer than 10 s or with a conversion;
   ``bounceRate = 1 - engaged / sessions``.
 
-Session metrics come from :func:`session_facts`, one hash aggregation keyed by
-``session_id`` over the period's events and the deduplicated purchases
-unioned in (no join).  Distinct users never add up across groups, so every
+Session metrics come from :func:`session_facts`, one aggregation keyed by
+``session_id`` over the period's events and the first copies of its purchases
+unioned in (two scans, no join).  Distinct users never add up across groups, so every
 report is computed from events or session facts, never from another report.
 """
 
@@ -24,8 +24,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfunnel.functions.numeric import int_ratio, money, round_dec
-from shopfunnel.operators.events import date_range_filter, deduplicated_purchases, period_bounds, utc_date
+from shopfunnel.functions.numeric import MONEY, int_ratio, money, round_dec
+from shopfunnel.operators.events import date_range_filter, deduplicated_purchases, first_purchases, period_bounds, utc_date
 from shopfunnel.schema import STAGE_NAMES
 
 DEFAULT_AS_OF = "2024-05-30"
@@ -54,22 +54,25 @@ def session_facts(events: DataFrame, start, end) -> DataFrame:
         *_nulls_last("operating_system"),
         *_nulls_last("user_pseudo_id"),
     )
+    nothing = F.lit(0).cast(MONEY)
+    # purchases without an id are never copies, so they count where they are
+    counts_here = F.coalesce((F.col("event_name") == "purchase") & F.col("transaction_id").isNull(), F.lit(False))
     rows = ev.where(F.col("session_id").isNotNull()).select(
         "session_id",
         F.col("timestamp_ms").alias("ts"),
         first_key.alias("first"),
         F.lit(1).alias("ev"),
-        F.lit(0).alias("conv"),
-        F.lit(0).cast("decimal(18,6)").alias("rev"),
+        counts_here.cast("int").alias("conv"),
+        F.when(counts_here, F.coalesce(money("revenue"), nothing)).otherwise(nothing).alias("rev"),
     )
-    kept = deduplicated_purchases(ev).where(F.col("session_id").isNotNull())
-    conv = kept.select(
+    firsts = first_purchases(ev.where(F.col("event_name") == "purchase").select("transaction_id", "session_id", "timestamp_ms", "received_at", "revenue"))
+    conv = firsts.where(F.col("session_id").isNotNull()).select(
         "session_id",
         F.lit(None).cast("long").alias("ts"),
         F.lit(None).cast(rows.schema["first"].dataType).alias("first"),
         F.lit(0).alias("ev"),
         F.lit(1).alias("conv"),
-        F.coalesce(money("revenue"), F.lit(0).cast("decimal(18,6)")).alias("rev"),
+        F.coalesce(money("revenue"), nothing).alias("rev"),
     )
     agg = rows.unionByName(conv).groupBy("session_id").agg(
         F.min("first").alias("first"),
@@ -134,14 +137,14 @@ def report_daily_revenue(events: DataFrame, start, end) -> DataFrame:
     """Revenue, transactions and mean order value per UTC day with purchases, ascending."""
     kept = deduplicated_purchases(_in_period(events, start, end))
     g = kept.groupBy(utc_date().alias("event_date")).agg(
-        F.sum(F.coalesce(money("revenue"), F.lit(0).cast("decimal(18,6)"))).alias("rev"),
+        F.sum(F.coalesce(money("revenue"), F.lit(0).cast(MONEY))).alias("rev"),
         F.count(F.lit(1)).alias("transactions"),
     )
     return g.select(
         "event_date",
         round_dec("rev", 2).alias("total_revenue"),
         "transactions",
-        round_dec(F.try_divide(F.col("rev"), F.col("transactions").cast("decimal(20,0)")), 2).alias(
+        round_dec(F.try_divide(F.col("rev").cast(MONEY), F.col("transactions").cast("decimal(20,0)")), 2).alias(
             "avg_purchase_revenue"
         ),
     ).orderBy("event_date")
@@ -167,15 +170,39 @@ def report_device_breakdown(facts: DataFrame) -> DataFrame:
     )
 
 
-# Named metrics for run_report: output column, aggregate, and whether it is session-grained.
-REPORT_METRICS: dict[str, tuple[str, Callable[[], Column], bool]] = {
-    "eventCount": ("event_count", lambda: F.count(F.lit(1)), False),
-    "totalUsers": ("total_users", lambda: F.count_distinct("user_pseudo_id"), False),
-    "sessions": ("sessions", lambda: F.count_distinct("session_id"), True),
+# Metrics that run_report knows by name, each with its output column and how it is aggregated:
+# over events, over purchases counted once per transaction, or over session facts.
+EVENT_METRICS: dict[str, tuple[str, Callable[[], Column]]] = {
+    "eventCount": ("event_count", lambda: F.count_if(~F.col("sale"))),
+    "totalUsers": ("total_users", lambda: F.count_distinct(F.when(~F.col("sale"), F.col("user_pseudo_id")))),
+    "sessions": ("sessions", lambda: F.count_distinct(F.when(~F.col("sale"), F.col("session_id")))),
 }
+PURCHASE_METRICS: dict[str, tuple[str, Callable[[], Column]]] = {
+    "transactions": ("transactions", lambda: F.count_if("sale")),
+    "totalRevenue": ("total_revenue", lambda: round_dec(_revenue(), 2)),
+    "averagePurchaseRevenue": (
+        "avg_purchase_revenue",
+        lambda: round_dec(F.try_divide(_revenue().cast(MONEY), F.count_if("sale").cast("decimal(20,0)")), 2),
+    ),
+}
+SESSION_METRICS: dict[str, tuple[str, Callable[[], Column]]] = {
+    "sessions": ("sessions", lambda: F.count(F.lit(1))),
+    "totalUsers": ("total_users", lambda: F.count_distinct("user_pseudo_id")),
+    "engagedSessions": ("engaged_sessions", lambda: F.count_if("engaged")),
+    "bounceRate": ("bounce_rate", lambda: _bounce(F.count(F.lit(1)), F.count_if("engaged"))),
+    "averageSessionDuration": ("avg_session_duration", lambda: F.avg("duration_s")),
+    "conversions": ("conversions", lambda: F.sum("conversions").cast("long")),
+    "totalRevenue": ("total_revenue", lambda: round_dec(F.sum(money("revenue")), 2)),
+}
+SESSION_ONLY = frozenset(SESSION_METRICS) - frozenset(EVENT_METRICS) - frozenset(PURCHASE_METRICS)
+SESSION_DIMENSIONS = ("device_category", "traffic_source", "operating_system")
 EVENT_LEVEL_DIMENSIONS = frozenset({"event_name", "item_id", "item_name", "item_category", "transaction_id"})
 
 
+def _revenue() -> Column:
+    return F.sum(F.when(F.col("sale"), F.coalesce(money("revenue"), F.lit(0).cast(MONEY))).otherwise(F.lit(0).cast(MONEY)))
+
+
 def run_report(
     events: DataFrame,
     dimensions: Sequence[str],
@@ -184,24 +211,39 @@ def run_report(
     end,
     dimension_filter: Column | None = None,
 ) -> DataFrame:
-    """Aggregate named metrics over chosen dimensions for a period with an optional filter.
+    """Aggregate named metrics over chosen dimensions for a period with an optional filter on events.
 
-    ``utc_date`` is available as a dimension.  A session metric asked together
-    with an event-level dimension (such as ``event_name``) is refused, since a
-    session spans several values of it.
+    ``utc_date`` is available as a dimension.  Engagement, bounce, duration and
+    conversions are properties of whole sessions: a report with one of them counts
+    every metric over sessions, by the device, channel and operating system each
+    session began with.  A session metric asked with another dimension is refused,
+    since a session spans several values of it.
     """
-    unknown = [m for m in metrics if m not in REPORT_METRICS]
+    known = {**SESSION_METRICS, **EVENT_METRICS, **PURCHASE_METRICS}
+    unknown = [m for m in metrics if m not in known]
     if unknown:
         raise ValueError(f"unknown metrics: {unknown}")
-    mixed = [d for d in dimensions if d in EVENT_LEVEL_DIMENSIONS]
-    if mixed and any(REPORT_METRICS[m][2] for m in metrics):
+    by_session = any(m in SESSION_ONLY for m in metrics)
+    mixed = [d for d in dimensions if (d not in SESSION_DIMENSIONS if by_session else d in EVENT_LEVEL_DIMENSIONS)]
+    if mixed and (by_session or "sessions" in metrics):
         raise ValueError(f"session metrics cannot be split by event-level dimensions {mixed}")
     ev = _in_period(events, start, end)
-    if "utc_date" in dimensions:
-        ev = ev.withColumn("utc_date", utc_date())
     if dimension_filter is not None:
         ev = ev.where(dimension_filter)
-    return ev.groupBy(*dimensions).agg(*[REPORT_METRICS[m][1]().alias(REPORT_METRICS[m][0]) for m in metrics])
+    if by_session:
+        missing = [m for m in metrics if m not in SESSION_METRICS]
+        if missing:
+            raise ValueError(f"metrics {missing} do not count sessions; ask for them in a report of their own")
+        chosen, rows = SESSION_METRICS, session_facts(ev, start, end)
+    else:
+        chosen, rows = {**EVENT_METRICS, **PURCHASE_METRICS}, ev.withColumn("sale", F.lit(False))
+        if any(m in PURCHASE_METRICS for m in metrics):
+            sales = deduplicated_purchases(ev).withColumn("sale", F.lit(True))
+            # a report on purchases alone has no rows for groups without one
+            rows = sales if all(m in PURCHASE_METRICS for m in metrics) else rows.unionByName(sales)
+        if "utc_date" in dimensions:
+            rows = rows.withColumn("utc_date", utc_date())
+    return rows.groupBy(*dimensions).agg(*[chosen[m][1]().alias(chosen[m][0]) for m in metrics])
 
 
 def _estimated_distinct(column: str) -> Column:

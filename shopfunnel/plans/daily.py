@@ -77,15 +77,16 @@ def friction_outputs(events: DataFrame, playbook: DataFrame, out_dir: str) -> Da
 def funnel_friction_job(spark: SparkSession, data_dir: str, enforce_gate: bool = True) -> DataFrame:
     """Gate on data quality, then publish the device funnel, its frictions and the insight record.
 
-    With ``enforce_gate`` a failed (or missing) quality verdict raises before
-    anything but the quality report is written.  Returns the ranked
-    recommendations.
+    With ``enforce_gate`` a failed quality verdict raises before anything is
+    written.  Returns the ranked recommendations.
     """
-    out = run_dir(spark, "funnel_friction_job")
     events = read_events(spark, data_dir)
     if enforce_gate:
-        suite = run_suite(events, f"{out}/quality")
-        qa.quality_gate(events, suite.summary, report=suite.report)
+        # one row a check, held in memory until the verdict is known
+        suite = qa.suite_rows(events)
+        suite = spark.createDataFrame(suite.collect(), suite.schema)
+        qa.quality_gate(events, qa.summarize(suite), report=suite)
+    out = run_dir(spark, "funnel_friction_job")
     return friction_outputs(events, read_table(spark, data_dir, "friction_playbook"), f"{out}/results")
 
 

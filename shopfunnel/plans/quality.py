@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from shopfunnel.operators import quality as qa
 from shopfunnel.operators.reports import default_period, report_daily_revenue
 from shopfunnel.plans.concurrent import run_all
-from shopfunnel.schema import EVENT_COLUMNS
 from shopfunnel.sources.tables import read_events, read_table, run_dir
 from shopfunnel.sources.warehouse import write_csv
 
@@ -148,9 +147,8 @@ def qa_contract_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qa_required_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per required (event, parameter) of the tracking plan, rows missing it."""
-    plan = read_table(spark, data_dir, "tracking_plan")
-    triples = qa.required_parameters(spark, plan, EVENT_COLUMNS)
-    return qa.required_params_check(read_events(spark, data_dir), triples)
+    required = qa.required_parameters(read_table(spark, data_dir, "tracking_plan"))
+    return qa.required_params_check(read_events(spark, data_dir), required)
 
 
 def qa_zero_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:

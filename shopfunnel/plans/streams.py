@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfunnel.operators.quality import required_parameters
-from shopfunnel.schema import EVENT_COLUMNS
 from shopfunnel.sources.tables import read_table, run_dir, stream_path
 from shopfunnel.streaming import events as st
 
@@ -33,7 +32,7 @@ def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_stream(spark: SparkSession, source: str, plan: DataFrame, out: str) -> DataFrame:
-    required = required_parameters(spark, plan, EVENT_COLUMNS)
+    required = required_parameters(plan)
     stream = st.read_event_stream(spark, source)
     st.run_to_end(st.start_validation(stream, required, f"{out}/validated", f"{out}/checkpoints"))
     validated = spark.read.parquet(f"{out}/validated")
@@ -47,8 +46,9 @@ def stream_validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_stream(spark, stream_path(data_dir, "shop_events"), plan, run_dir(spark, "stream_validate_events"))
 
 
-def dedup_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
-    stream = st.read_event_stream(spark, source)
+def dedup_stream(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the event files under ``source`` into ``out``/purchases, each purchase once, and read them back."""
+    stream = st.read_event_stream(spark, source, files_per_trigger)
     st.run_to_end(st.start_dedup(stream, f"{out}/purchases", f"{out}/checkpoints/dedup"))
     return spark.read.parquet(f"{out}/purchases").select(*st.PURCHASE_COLUMNS)
 

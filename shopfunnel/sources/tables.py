@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,12 +53,15 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whichever file system its path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared folder for one run of job ``name``."""
-    path = f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new folder's path under the shared folder for one run of job ``name``; its first write creates it."""
+    return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, name: str, small: bool = False) -> DataFrame:

@@ -8,39 +8,27 @@ or repeating rows:
 * running aggregates (daily revenue, funnel counts) are bounded by days or
   devices x stages, and each micro-batch replaces the result folder with the
   complete result (an idempotent write, safe to replay);
-* purchase deduplication keeps per-transaction state for 7 days of
-  ``received_at`` with ``applyInPandasWithState``: within a micro-batch the
-  earliest copy of an id is chosen, across batches the state suppresses
-  repeats, and an event-time timeout drops the state after the window.
+* purchase deduplication writes each micro-batch to a folder of its own.  The
+  purchases written in the last 7 days of ``received_at`` are its state, so a
+  late purchase is compared like any other and never dropped for being late.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shopfunnel.functions.numeric import money
+from shopfunnel.functions.numeric import MONEY, money
 from shopfunnel.functions.stages import stage_order
 from shopfunnel.operators.events import utc_date, utc_instant
 from shopfunnel.operators.quality import missing_params_column
-from shopfunnel.schema import EVENT_SCHEMA, STAGE_NAMES
+from shopfunnel.schema import EVENT_COLUMNS, EVENT_SCHEMA, STAGE_NAMES
 from shopfunnel.sources.event_files import typed_events
+from shopfunnel.sources.tables import path_exists
 
-# The state function runs on executors; shipping this module's functions by
-# value lets it run where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DEDUP_WINDOW = "7 days"
-DEDUP_WINDOW_MS = 7 * 86_400_000
+DEDUP_DAYS = 7
 
 VALIDATED_COLUMNS = ("event_name", "session_id", "user_pseudo_id", "device_category", "timestamp_ms", "transaction_id", "received_at")
 PURCHASE_COLUMNS = ("transaction_id", "session_id", "user_pseudo_id", "device_category", "timestamp_ms", "revenue", "received_at")
@@ -99,7 +87,7 @@ def start_ingest(events: DataFrame, table_dir: str, quarantine_dir: str, checkpo
 
 def validated_stream(events: DataFrame, required: list[tuple[str, str, int]]) -> DataFrame:
     """Each row with its UTC instant, the required parameters it lacks (plan order) and a validity flag."""
-    missing = missing_params_column(required)
+    missing = missing_params_column(required, EVENT_COLUMNS)
     return events.select(
         *VALIDATED_COLUMNS,
         utc_instant().alias("event_ts"),
@@ -124,91 +112,52 @@ def start_validation(events: DataFrame, required, out_dir: str, checkpoint_dir:
 # Purchase deduplication.
 
 
-STATE_SCHEMA = "first_received_us long"
-
-
-def _first_copy(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy of a transaction unless one was emitted within the window."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    best = None
-    for pdf in frames:
-        if pdf.empty:
-            continue
-        row = pdf.sort_values("received_at", kind="stable", na_position="last").head(1)
-        if best is None or _earlier(row, best):
-            best = row
-    if best is None or state.exists:
-        return
-    received = best["received_at"].iloc[0]
-    micros = int(pd.Timestamp(received).value // 1000) if pd.notna(received) else None
-    state.update((micros,))
-    floor_ms = state.getCurrentWatermarkMs() + 1
-    expiry = floor_ms + DEDUP_WINDOW_MS if micros is None else micros // 1000 + DEDUP_WINDOW_MS
-    state.setTimeoutTimestamp(max(expiry, floor_ms))
-    yield best[list(PURCHASE_COLUMNS)]
-
-
-def _earlier(a: pd.DataFrame, b: pd.DataFrame) -> bool:
-    ra, rb = a["received_at"].iloc[0], b["received_at"].iloc[0]
-    if pd.isna(ra):
-        return False
-    return pd.isna(rb) or ra < rb
-
-
-def deduplicated_purchase_stream(events: DataFrame) -> DataFrame:
-    """Purchases with each non-null transaction id emitted once per 7 days of ``received_at``; null ids pass."""
-    purchases = events.where(F.col("event_name") == "purchase").select(*PURCHASE_COLUMNS)
-    keyed = purchases.where(F.col("transaction_id").isNotNull()).withWatermark("received_at", DEDUP_WINDOW)
-    firsts = keyed.groupBy("transaction_id").applyInPandasWithState(
-        _first_copy,
-        outputStructType=PURCHASE_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    return purchases.where(F.col("transaction_id").isNull()).unionByName(firsts)
+def earliest_received(purchases: DataFrame) -> DataFrame:
+    """The copy of each transaction id received first (nulls last).
 
-
-NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+    Copies are reduced before the shuffle, so no task holds all copies of a frequent id.
+    """
+    order = F.struct(F.col("received_at").isNull(), F.col("received_at"), F.struct(*PURCHASE_COLUMNS).alias("row"))
+    return purchases.groupBy("transaction_id").agg(F.min(order).alias("first")).select("first.row.*")
 
 
-@contextmanager
-def _conf_while_starting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Set a session setting for the queries started inside the block, then restore it.
+def unseen_purchases(purchases: DataFrame, written: DataFrame | None) -> DataFrame:
+    """Purchases without an id, and the first copy of each id that ``written`` has not within 7 days of it.
 
-    A query takes a copy of the session's settings when it starts, so the
-    change holds for its whole run and for no other query.
+    Of ``written`` only rows near the new ones' range of ``received_at`` are read.  A copy
+    without that time counts as within the 7 days.
     """
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
+    firsts = earliest_received(purchases.where("transaction_id is not null"))
+    if written is not None:
+        window = F.expr(f"interval {DEDUP_DAYS} days")
+        received = F.unix_micros("received_at")
+        span = purchases.agg(F.min(received).alias("a"), F.max(received).alias("b"), F.count_if(received.isNull()).alias("untimed")).first()
+        if span.a is not None and not span.untimed:
+            near = F.col("received_at").between(F.timestamp_micros(F.lit(span.a)) - window, F.timestamp_micros(F.lit(span.b)) + window)
+            written = written.where(near | F.col("received_at").isNull())
+        seen = written.select(F.col("transaction_id").alias("seen_id"), F.col("received_at").alias("seen_at"))
+        apart = (F.col("seen_at") < F.col("received_at") - window) | (F.col("seen_at") > F.col("received_at") + window)
+        firsts = firsts.join(seen, (F.col("transaction_id") == F.col("seen_id")) & ~F.coalesce(apart, F.lit(False)), "left_anti")
+    return purchases.where("transaction_id is null").unionByName(firsts)
 
 
 def start_dedup(events: DataFrame, out_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
-    """Start the purchase deduplication into a parquet file sink.
+    """Write each purchase once into ``out_dir``, one folder ``batch=<number>`` per micro-batch.
 
-    A run to the end of the available input (``once``) skips the trailing
-    batch without input: here it would only drop expired state and emit
-    nothing, and the next run's first batch drops that state anyway.
+    A micro-batch repeated after a stop finds its folder complete and leaves it,
+    or writes it anew, so none is lost or written twice.
     """
-    writer = (
-        deduplicated_purchase_stream(events)
-        .writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    if not once:
-        return writer.trigger(processingTime="1 minute").start()
-    with _conf_while_starting(events.sparkSession, NO_DATA_BATCHES, "false"):
-        return writer.trigger(availableNow=True).start()
+    trigger = {"availableNow": True} if once else {"processingTime": "1 minute"}
+    purchases = events.where(F.col("event_name") == "purchase").select(*PURCHASE_COLUMNS)
+
+    def write(batch: DataFrame, number: int) -> None:
+        spark, folder = batch.sparkSession, f"{out_dir}/batch={number}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return
+        written = spark.read.schema(PURCHASE_SCHEMA).parquet(out_dir).where(F.col("batch") < number) if number else None
+        unseen_purchases(batch, written).write.mode("overwrite").parquet(folder)
+
+    return purchases.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
 
 # Running aggregates.
@@ -218,7 +167,7 @@ def daily_revenue_stream(purchases: DataFrame) -> DataFrame:
     """Running revenue (exact, 2 places) and transactions per UTC day of timed purchases."""
     timed = purchases.where(F.col("timestamp_ms").isNotNull())
     g = timed.groupBy(utc_date().alias("event_date")).agg(
-        F.sum(F.coalesce(money("revenue"), F.lit(0).cast("decimal(18,6)"))).alias("rev"),
+        F.sum(F.coalesce(money("revenue"), F.lit(0).cast(MONEY))).alias("rev"),
         F.count(F.lit(1)).alias("transactions"),
     )
     return g.select("event_date", F.round("rev", 2).cast("double").alias("total_revenue"), "transactions")

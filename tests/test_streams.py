@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from helpers import rows_of
+from helpers import events, rows_of
 from shopfunnel.operators.events import deduplicated_purchases
 from shopfunnel.operators.quality import required_parameters
 from shopfunnel.plans import streams as js
@@ -34,7 +34,7 @@ def test_ingest_equals_batch_and_resumes(spark, odd):
 def test_validation_equals_batch(spark, odd):
     plan = read_table(spark, odd, "tracking_plan")
     got = js.validate_stream(spark, stream_path(odd, "shop_events"), plan, _out(spark))
-    want = st.validated_stream(read_events(spark, odd), required_parameters(spark, plan, EVENT_COLUMNS))
+    want = st.validated_stream(read_events(spark, odd), required_parameters(plan))
     assert rows_of(got) == rows_of(want)
 
 
@@ -52,22 +52,30 @@ def test_funnel_counts_equal_batch(spark, odd):
     assert rows_of(got.select("device_category", "stage", "events")) == rows_of(want)
 
 
-def test_dedup_state_carries_over_runs_and_settings_are_restored(spark):
-    from helpers import events
+def _purchase(tid, day, **more):
+    received = dt.datetime(2024, 3, 1, 6) + dt.timedelta(days=day)
+    return {"event_name": "purchase", "session_id": "s1", "transaction_id": tid, "timestamp_ms": 1_711_000_000_000, "received_at": received, "revenue": 10.0, **more}
 
+
+def test_purchases_are_written_once_across_runs_and_late_ones_come_out(spark):
     root = _out(spark)
-    base = 1_711_000_000_000
-    t0 = dt.datetime(2024, 3, 21, 6, 0, 0)
-
-    def purchase(tid, seconds):
-        return {"event_name": "purchase", "session_id": "s1", "transaction_id": tid, "timestamp_ms": base, "received_at": t0 + dt.timedelta(seconds=seconds), "revenue": 10.0}
-
-    before = spark.conf.get(st.NO_DATA_BATCHES, None)
-    events(spark, [purchase("T1", 5), purchase("T1", 1), purchase(None, 2)]).write.parquet(f"{root}/source/part=1")
-    first = js.dedup_stream(spark, f"{root}/source", f"{root}/run")
-    assert sorted((r["transaction_id"], r["received_at"]) for r in first.collect() if r["transaction_id"]) == [("T1", t0 + dt.timedelta(seconds=1))]
-    # a repeat of T1 and a new id arrive in a later file; the state from the first run suppresses T1
-    events(spark, [purchase("T1", 9), purchase("T2", 3)]).write.parquet(f"{root}/source/part=2")
-    second = js.dedup_stream(spark, f"{root}/source", f"{root}/run")
-    assert sorted(r["transaction_id"] or "" for r in second.collect()) == ["", "T1", "T2"]
-    assert spark.conf.get(st.NO_DATA_BATCHES, None) == before
+
+    def run(part, *rows, files=None):
+        events(spark, list(rows)).repartition(2).write.parquet(f"{root}/source/part={part}")
+        found = js.dedup_stream(spark, f"{root}/source", f"{root}/run", files)
+        return sorted((r["transaction_id"] or "-", r["received_at"].day) for r in found.collect())
+
+    first = run(1, _purchase("T1", 20), _purchase("T1", 19), _purchase(None, 20))
+    assert first == [("-", 21), ("T1", 20)]
+    # a copy of T1, and a new id received long before the newest purchase
+    second = run(2, _purchase("T1", 21), _purchase("T2", 2), files=1)
+    assert second == [*first, ("T2", 3)]
+    assert run(3, _purchase("T1", 28), _purchase("", 28), _purchase("", 28), files=1) == sorted([*second, ("T1", 29), ("-", 29)])
+    again = js.dedup_stream(spark, f"{root}/source", f"{root}/run")
+    assert again.count() == 5
+
+
+def test_a_batch_without_receipt_times_meets_all_written_ones(spark):
+    written = events(spark, [_purchase("T1", 1)]).select(*st.PURCHASE_COLUMNS)
+    batch = events(spark, [_purchase("T1", 0, received_at=None), _purchase("T3", 0, received_at=None), _purchase("T3", 4)]).select(*st.PURCHASE_COLUMNS)
+    assert [(r.transaction_id, r.received_at.day) for r in st.unseen_purchases(batch, written).collect()] == [("T3", 5)]
