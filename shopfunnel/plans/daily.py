@@ -23,7 +23,7 @@ from shopfunnel.operators import quality as qa
 from shopfunnel.operators import reports as rp
 from shopfunnel.plans.concurrent import run_all
 from shopfunnel.plans.payloads import land_pushes
-from shopfunnel.plans.quality import run_suite
+from shopfunnel.plans.quality import plan_breaches, run_suite
 from shopfunnel.plans.reports import DATABASE, load_reports, publish_marts
 from shopfunnel.schema import REPORT_NAMES
 from shopfunnel.sources.api_reports import decode_reports, latest_runs
@@ -101,10 +101,12 @@ LOG_SCHEMA = "step int, name string, status string, rows bigint, seconds double,
 def daily_refresh(spark: SparkSession, data_dir: str, enforce_gate: bool = True, as_of: str = rp.DEFAULT_AS_OF) -> DataFrame:
     """The daily flow in order, returning one log row per step.
 
-    1 land events, 2 flatten tag pushes, 3 quality suite, 4 gate, 5 load the
-    pulled reports, 6 compute and load the reports from events, 7 publish the
-    marts, 8 funnel, friction and insights.  With ``enforce_gate`` a failed
-    quality verdict stops the flow after step 4 (later steps are logged as
+    1 land events, 2 flatten tag pushes, 3 quality suite, 4 tracking-plan
+    checks, 5 gate, 6 load the pulled reports, 7 compute and load the reports from
+    events, 8 publish the marts, 9 funnel, friction and insights.  Both checks read
+    the events as they came, since landing sets untimed rows and repeats aside.
+    Tracking-plan breaches are reported, not gated.  With ``enforce_gate`` a failed
+    quality verdict stops the flow after step 5 (later steps are logged as
     skipped); without it the verdict is logged and the flow goes on.
     """
     out = run_dir(spark, "daily_refresh")
@@ -114,7 +116,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, enforce_gate: bool = True,
         log.append((len(log) + 1, name, status, rows, round(time.time() - started, 3), output))
 
     t = time.time()
-    events = land_events(read_events(spark, data_dir), f"{out}/events", f"{out}/quarantine")
+    raw = read_events(spark, data_dir)
+    events = land_events(raw, f"{out}/events", f"{out}/quarantine")
     record("land_events", "ok", events.count(), t, f"{out}/events")
 
     t = time.time()
@@ -122,10 +125,15 @@ def daily_refresh(spark: SparkSession, data_dir: str, enforce_gate: bool = True,
     record("flatten_tag_pushes", "ok", flat.count(), t, f"{out}/tag_pushes")
 
     t = time.time()
-    suite = run_suite(events, f"{out}/quality")
+    suite = run_suite(raw, f"{out}/quality")
     summary = suite.summary.first()
     record("quality_suite", "passed" if summary["passed"] else "failed", summary["total_checks"], t, f"{out}/quality")
 
+    t = time.time()
+    breaches = plan_breaches(raw, read_table(spark, data_dir, "tracking_plan"), f"{out}/tracking_plan")
+    broken = breaches.where("violations > 0").count()
+    record("tracking_plan", "breached" if broken else "kept", broken, t, f"{out}/tracking_plan")
+
     t = time.time()
     gate_open = bool(summary["passed"])
     record("quality_gate", "open" if gate_open else ("closed" if enforce_gate else "overridden"), None, t)
@@ -154,8 +162,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, enforce_gate: bool = True,
     record("build_report_tables", "ok", manifest.where("table_name = 'total'").first()["row_count"], t, f"{DATABASE}_from_events.*")
 
     t = time.time()
-    views = publish_marts({n: spark.table(f"{DATABASE}.{n}") for n in REPORT_NAMES})
-    record("publish_marts", "ok", views.count(), t, "mart_* views")
+    views = publish_marts({n: spark.table(f"{DATABASE}.{n}") for n in REPORT_NAMES}, f"{out}/marts")
+    record("publish_marts", "ok", views.count(), t, f"{out}/marts")
 
     t = time.time()
     recs = friction_outputs(events, read_table(spark, data_dir, "friction_playbook"), f"{out}/funnel")

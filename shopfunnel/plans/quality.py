@@ -18,7 +18,7 @@ from shopfunnel.operators import quality as qa
 from shopfunnel.operators.reports import default_period, report_daily_revenue
 from shopfunnel.plans.concurrent import run_all
 from shopfunnel.sources.tables import read_events, read_table, run_dir
-from shopfunnel.sources.warehouse import write_csv
+from shopfunnel.sources.warehouse import read_csv, write_csv
 
 REPORT_COLUMNS = ("check", "level", "scope", "violations", "status", "critical", "detail")
 
@@ -61,6 +61,14 @@ def run_suite(events: DataFrame, out_dir: str) -> SuiteRun:
     )
 
 
+def plan_breaches(events: DataFrame, plan: DataFrame, path: str) -> DataFrame:
+    """Write the tracking plan's checks as CSV to ``path``: ``(rule, violations)`` per required parameter and value rule."""
+    lacking = qa.required_params_check(events, qa.required_parameters(plan))
+    rules = lacking.select(F.concat_ws(".", "event_name", "parameter").alias("rule"), "violations").unionByName(qa.contract_values(events))
+    write_csv(rules.orderBy("rule"), path, single_file=True)
+    return read_csv(events.sparkSession, path, rules.schema)
+
+
 def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default 17-check report of the event table, written with its summary to a new run folder."""
     return run_suite(read_events(spark, data_dir), run_dir(spark, "quality_suite")).report

@@ -240,13 +240,21 @@ def write_csv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dashboard views.
 
 
-def publish_marts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Register the five marts as session views over the report tables and count each view's rows.
+def publish_marts(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Write the five marts as Parquet under ``folder``, register a view over each and count its rows.
 
-    The executive summary view reads the device view by name.
+    The written marts outlive the session: a dashboard's session reads them, or
+    registers them again with :func:`open_marts`.  The executive summary reads the
+    device view by name.
     """
     spark = next(iter(tables.values())).sparkSession
-    wh.publish_views(
+
+    def publish(marts: Mapping[str, DataFrame]) -> None:
+        # a few hundred rows each, so one file
+        run_all({name: lambda name=name, mart=mart: mart.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}") for name, mart in marts.items()})
+        open_marts(spark, folder, tuple(marts))
+
+    publish(
         {
             "mart_funnel_conversion": mt.mart_funnel_conversion(tables["funnel_events"]),
             "mart_channel_performance": mt.mart_channel_performance(tables["session_overview"]),
@@ -254,17 +262,17 @@ def publish_marts(tables: Mapping[str, DataFrame]) -> DataFrame:
             "mart_device_kpis": mt.mart_device_kpis(tables["device_breakdown"]),
         }
     )
-    wh.publish_views(
-        {
-            "mart_executive_summary": mt.mart_executive_summary(
-                tables["daily_revenue"], tables["session_overview"], spark.table("mart_device_kpis")
-            )
-        }
-    )
+    summary = mt.mart_executive_summary(tables["daily_revenue"], tables["session_overview"], spark.table("mart_device_kpis"))
+    publish({"mart_executive_summary": summary})
     return wh.view_counts(spark, MART_NAMES)
 
 
+def open_marts(spark: SparkSession, folder: str, names: tuple[str, ...] = MART_NAMES) -> None:
+    """Register the marts written under ``folder`` as views of this session, replacing earlier ones."""
+    wh.publish_views({name: spark.read.parquet(f"{folder}/{name}") for name in names})
+
+
 def publish_dashboard_marts(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
     """Load the pulled reports, publish the five mart views over the loaded tables and count their rows."""
     _, database = _load_pulled(spark, data_dir, database)
-    return publish_marts({n: spark.table(f"{database}.{n}") for n in REPORT_NAMES})
+    return publish_marts({n: spark.table(f"{database}.{n}") for n in REPORT_NAMES}, run_dir(spark, "marts"))

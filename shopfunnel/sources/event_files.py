@@ -89,12 +89,17 @@ def export_json(events: DataFrame, path: str) -> None:
     )
 
 
-def read_event_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON Lines events under the declared event schema; absent fields are null."""
+def read_event_json(spark: SparkSession, path: str, arrays: bool = False) -> DataFrame:
+    """Read JSON Lines events under the declared event schema; absent fields are null.
+
+    With ``arrays`` each file holds one JSON array of events instead.  Such a file
+    cannot be split, so one task reads it.
+    """
     return (
         spark.read.schema(EVENT_SCHEMA)
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .option("allowNonNumericNumbers", True)
         .option("mode", "FAILFAST")
+        .option("multiLine", arrays)
         .json(path)
     )
