@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import os
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -19,6 +20,8 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str, keep: int = 1_000_000):
+        # Spark runs a worker on every core already; the tokenizer's own threads only wait for each other
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.specials = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.keep = keep
@@ -29,7 +32,7 @@ class WordEncoder:
         stems = {w[:-1] if len(w) > 1 and w[-1:] in b",." and w[-2:-1].isalpha() else w for w in words} | {b",", b"."}
         fresh = [w for w in stems if w not in self.known]
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in fresh], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(fresh, found, strict=True))
+        self.known.update((w, struct.pack(f"<{len(e)}I", *e.ids)) for w, e in zip(fresh, found, strict=True))
         for w in words - stems:
             self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
 
