@@ -19,7 +19,7 @@ class WordEncoder:
     Ids are little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, definition: str, keep: int = 1_000_000):
+    def __init__(self, definition: str, keep: int = 2_000_000):
         # Spark runs a worker on every core already; the tokenizer's own threads only wait for each other
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
