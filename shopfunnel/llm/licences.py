@@ -1,8 +1,8 @@
 """Licences named in documents, recognised sentence by sentence.
 
-Each sentence is normalised and looked up among known licence sentences.  The known
-ones' identifiers, in the text's order, are then matched against licence rules, each
-a sequence of identifiers.
+Known licence sentences are found in the normalised text, whether on one line or
+wrapped over several.  Their identifiers, in the text's order, are then matched
+against licence rules, each a sequence of identifiers.
 """
 
 from __future__ import annotations
@@ -14,54 +14,87 @@ from pyspark.sql import functions as F
 
 from shopfunnel.sources.tables import table_path
 
-#: Known licence sentences by identifier; case, punctuation and spacing do not count.
+#: Known licence sentences by identifier; case, punctuation and spacing do not count, and "..." stands for any name.
 SENTENCES = {
     "mit-notice": "Released under the MIT License",
     "mit-licensed": "Licensed under the MIT License",
-    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
+    "apache-2-title": "Apache License Version 2.0, January 2004",
     "apache-2-notice": "Licensed under the Apache License, Version 2.0",
+    "apache-2-header": "Licensed under the Apache License, Version 2.0 (the License)",
+    "apache-2-foundation": "The ASF licenses this file to You under the Apache License, Version 2.0 (the License)",
     "apache-2-terms": "You may not use this file except in compliance with the License",
+    "gpl-2-title": "GNU General Public License Version 2, June 1991",
+    "gpl-3-title": "GNU General Public License Version 3, 29 June 2007",
     "gpl-2-notice": "This work is licensed under the GNU General Public License, version 2",
     "gpl-3-notice": "This work is licensed under the GNU General Public License, version 3",
     "gpl-free": "This program is free software",
+    "gpl-terms": "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "gpl-2-later": "Either version 2 of the License, or (at your option) any later version",
+    "gpl-3-later": "Either version 3 of the License, or (at your option) any later version",
+    "gpl-2-terms": "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version",
+    "gpl-3-terms": "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "gpl-2-only": "You can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
     "bsd-use": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
+    "bsd-names": "Neither the name of ... may be used to endorse or promote products derived from this software without specific prior written permission",
     "cc-by-4": "Licensed under CC BY 4.0",
     "cc-by-sa-4": "Licensed under CC BY-SA 4.0",
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0",
 }
+#: Sentences that follow a copyright line without a stop when a text's lines are joined; they count wherever they begin.
+OPENINGS = ["mit-grant", "apache-2-header", "bsd-use"]
 #: Licences by the sentences that state them, in order, with no other licence sentence between.
 RULES = [
     ("MIT", ["mit-notice"]),
     ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-grant"]),
+    ("Apache-2.0", ["apache-2-title"]),
     ("Apache-2.0", ["apache-2-notice"]),
-    ("Apache-2.0", ["apache-2-notice", "apache-2-terms"]),
+    ("Apache-2.0", ["apache-2-header"]),
+    ("Apache-2.0", ["apache-2-foundation"]),
+    ("GPL-2.0", ["gpl-2-title"]),
     ("GPL-2.0", ["gpl-2-notice"]),
+    ("GPL-2.0", ["gpl-2-terms"]),
+    ("GPL-2.0", ["gpl-2-only"]),
+    ("GPL-2.0", ["gpl-terms", "gpl-2-later"]),
+    ("GPL-3.0", ["gpl-3-title"]),
     ("GPL-3.0", ["gpl-3-notice"]),
+    ("GPL-3.0", ["gpl-3-terms"]),
+    ("GPL-3.0", ["gpl-terms", "gpl-3-later"]),
     ("BSD-2-Clause", ["bsd-use", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-use", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-4-Clause", ["bsd-use", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]),
     ("CC-BY-4.0", ["cc-by-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
 ]
 
 
-def _plain(sentence: str) -> str:
-    return re.sub(r"[^a-z0-9]+", "", sentence.lower())
+def _pattern(sentence: str) -> str:
+    """A known sentence in normalised text, where a line may end after any word."""
+    parts = [r"\n?".join(re.findall("[a-z0-9]+", part)) for part in sentence.lower().split("...")]
+    return r"[a-z0-9S\n]{0,200}?".join(parts)
 
 
 def licence_sentences(text: Column) -> Column:
-    """Identifiers of the licence sentences in a text, in order; a sentence ends at a full stop before white space, or with its line."""
-    known = {_plain(s): name for name, s in SENTENCES.items()}
-    # Only sentences of a known length can match, so few are normalised in full.
-    longest = max(len(s) for s in SENTENCES.values()) * 2
-    parts = F.filter(F.split(text, r"\n|[.;:!?]+(?=\s|$)"), lambda s: F.length(s).between(10, longest))
-    plain = F.transform(parts, lambda s: F.regexp_replace(F.lower(s), "[^a-z0-9]+", ""))
-    names = F.create_map(*(F.lit(v) for pair in known.items() for v in pair))
-    return F.transform(F.filter(plain, lambda s: s.isin(*known)), lambda s: names[s])
+    """Identifiers of the licence sentences in a text, in order.
+
+    A sentence begins and ends at a stop before white space, an empty line or any
+    line break, and may run over several lines of its paragraph.  ``OPENINGS`` may
+    begin anywhere.
+    """
+    # Lower-case text has no capitals, so S can mark stops and empty lines.
+    stops = F.regexp_replace(F.lower(text), r"[.;:!?]+(?=\s|$)|\n[^\p{L}\p{N}\n]*(?=\n)", "S")
+    plain = F.regexp_replace(stops, r"[^a-z0-9S\n]+", "")
+    patterns = {name: _pattern(s) for name, s in sorted(SENTENCES.items(), key=lambda item: -len(item[1]))}
+    # A clause's number may stand before it.
+    whole = rf"(?<![a-z0-9])[0-9]{{0,2}}(?:{'|'.join(patterns.values())})"
+    openings = "|".join(patterns[name] for name in OPENINGS)
+    found = F.regexp_extract_all(plain, F.lit(rf"(?:{whole}|{openings})(?![a-z0-9])"), F.lit(0))
+    return F.transform(found, lambda s: F.coalesce(*(F.when(s.rlike(f"^[0-9]{{0,2}}(?:{p})$"), F.lit(name)) for name, p in patterns.items())))
 
 
 def licences_of(sentences: Column) -> Column:

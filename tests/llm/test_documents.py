@@ -121,6 +121,78 @@ def test_licences(spark):
     assert found == {8: ["MIT"], 9: ["Apache-2.0"]}
 
 
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 Some Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+APACHE_HEADER = """# Copyright 2020 Some Author
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+"""
+GPL_HEADER = """    This program is free software{} you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation{} either version {} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY.
+"""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2) Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_ADVERTISING = """
+3. All advertising materials mentioning features or use of this software
+   must display the following acknowledgement:
+   This product includes software developed by Some Author.
+"""
+BSD_NAMES = """
+ * Neither the name of Some Company Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_wrapped_licence_texts(spark, ending):
+    wanted = [
+        (MIT_TEXT, ["MIT"]),
+        (" ".join(MIT_TEXT.split()), ["MIT"]),
+        (APACHE_HEADER, ["Apache-2.0"]),
+        ("                 Apache License\n           Version 2.0, January 2004\n        http://www.apache.org/licenses/\n", ["Apache-2.0"]),
+        (GPL_HEADER.format(";", ";", 2), ["GPL-2.0"]),
+        (GPL_HEADER.format(":", ",", 3), ["GPL-3.0"]),
+        (BSD_TEXT, ["BSD-2-Clause"]),
+        (BSD_TEXT + BSD_NAMES, ["BSD-3-Clause"]),
+        (BSD_TEXT + BSD_ADVERTISING + BSD_NAMES, ["BSD-4-Clause"]),
+        ("A line without a stop\nReleased under the MIT License\nand one more", ["MIT"]),
+        (MIT_TEXT + "\n" + APACHE_HEADER, ["MIT", "Apache-2.0"]),
+    ]
+    texts = [text.replace("\n", ending) for text, _ in wanted] + ["Released under\n\nthe MIT License", "We released under the MIT License\nnothing"]
+    found = {r.doc_id: r.licences for r in licences.scan_licences(documents(spark, texts)).collect()}
+    assert found == {i: names for i, (_, names) in enumerate(wanted)}
+
+
 def test_longer_licence_rule_wins(spark):
     clauses = ". ".join(licences.SENTENCES[s] for s in ("bsd-use", "bsd-source", "bsd-binary", "bsd-names")) + "."
     assert licences.scan_licences(documents(spark, [clauses])).first().licences == ["BSD-3-Clause"]
