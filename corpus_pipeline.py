@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfunnel.llm.near_copies import near_copy_components
-from shopfunnel.llm.packing import digest, pack_documents, word_vocabulary
+from shopfunnel.llm.packing import pack_documents, word_vocabulary
 from shopfunnel.llm.quality_rules import fit_rules, quality_verdict
 from shopfunnel.llm.toxicity import fit_toxicity, toxicity_score
 from shopfunnel.sources.tables import run_dir, table_path
@@ -37,8 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The remaining documents as power-of-two token sequences."""
-    return digest(pack_documents(docs, word_vocabulary()))
+    """The remaining documents as power-of-two token sequences: the ids, and their CRC-32 to check them by."""
+    return pack_documents(docs, word_vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
