@@ -11,7 +11,7 @@ from shopfunnel.llm.near_copies import near_copy_components
 from shopfunnel.llm.packing import pack_documents, word_vocabulary
 from shopfunnel.llm.quality_rules import fit_rules, quality_verdict
 from shopfunnel.llm.toxicity import fit_toxicity, toxicity_score
-from shopfunnel.sources.tables import run_dir, table_path
+from shopfunnel.sources.tables import materialize, run_dir, table_path
 
 #: Toxicity from which a document goes; higher than a report's, as clean documents must stay.
 TOXIC = 0.5
@@ -30,10 +30,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of least id of each group of near copies."""
-    groups = near_copy_components(docs)
-    removed = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(removed, "doc_id", "left_anti").select(docs.columns)
+    """The document of least id of each group of near copies.
+
+    Rows that share an id but not their text are documents of their own; of rows
+    that share both, one stays.
+    """
+    # near_copy_components doubles its ids, so two bits of the hash stay free.
+    rows = docs.withColumn("row", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2))
+    groups = near_copy_components(rows, "row").select(F.col("doc_id").alias("row"), "component_id").distinct()
+    groups = materialize(groups.join(rows.select("row", "doc_id").distinct(), "row"), "near_copies")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+    removed = groups.join(first.select("first.row"), "row", "left_anti").select("row")
+    return rows.join(removed, "row", "left_anti").dropDuplicates(["row"]).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -256,7 +256,7 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     least = keys.groupBy("key").agg(F.min("role").alias("a"), F.count("*").alias("n")).where("n > 1")
     meeting = keys.join(least, "key").select("a", F.col("role").alias("b"))
     groups = connected_components(meeting, "near_copies")
-    return groups.select(F.floor(F.col("node") / 2).alias("node"), (F.pmod("node", F.lit(2)) == 1).alias("upper"), F.col("component").alias("cluster"))
+    return groups.select(F.shiftright("node", 1).alias("node"), (F.pmod("node", F.lit(2)) == 1).alias("upper"), F.col("component").alias("cluster"))
 
 
 def _small(ids: DataFrame) -> DataFrame:

@@ -21,3 +21,11 @@ def test_corpus_holds_the_token_ids(spark):
         own = sorted((p for p in pieces if p.doc_id == doc), key=lambda p: p.start)
         assert np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
         assert all(p.ids_crc32 == zlib.crc32(p.ids) for p in own)
+
+
+def test_near_copies_are_dropped_row_by_row(spark):
+    text = " ".join(f"word{i}" for i in range(100))
+    other = " ".join(f"other{i}" for i in range(100))
+    rows = [(1, text), (1, text), (2, text + " more"), (2, other), (2, other), (3, None), (3, None), (4, text), (5, other + " more"), (6, "alone")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(kept.collect(), key=str) == [(1, text), (2, other), (3, None), (6, "alone")]
