@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfunnel.llm.near_copies import near_copy_components
-from shopfunnel.llm.packing import pack_documents, word_vocabulary
+from shopfunnel.llm.packing import pack_documents, read_buckets, word_vocabulary, write_buckets
 from shopfunnel.llm.quality_rules import fit_rules, quality_verdict
 from shopfunnel.llm.toxicity import fit_toxicity, toxicity_score
 from shopfunnel.sources.tables import materialize, run_dir, table_path
@@ -58,10 +58,18 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder and reading it back."""
+    """Apply the stages to ``documents``, writing each result to the shared folder and reading it back.
+
+    The packed pieces, the last result, are in one folder per sequence length.
+    """
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     for name, stage in STAGES:
         path = f"{run_dir(spark, 'corpus')}/{name}"
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        result = stage(spark, docs, data_dir)
+        if stage is pack:
+            write_buckets(result, path)
+            docs = read_buckets(spark, path, result.schema)
+        else:
+            result.write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopfunnel.llm.tokens import encoder_of
 from shopfunnel.sources.tables import table_path
@@ -75,6 +76,11 @@ def write_buckets(pieces: DataFrame, path: str) -> None:
     pieces.write.partitionBy("length").parquet(path)
 
 
+def read_buckets(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Pieces that ``write_buckets`` wrote, with the columns of ``schema`` in its order."""
+    return spark.read.schema(schema).parquet(path).select(schema.names)
+
+
 def word_vocabulary() -> str:
     """The word BPE vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -29,3 +30,20 @@ def test_near_copies_are_dropped_row_by_row(spark):
     rows = [(1, text), (1, text), (2, text + " more"), (2, other), (2, other), (3, None), (3, None), (4, text), (5, other + " more"), (6, "alone")]
     kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert sorted(kept.collect(), key=str) == [(1, text), (2, other), (3, None), (6, "alone")]
+
+
+def test_corpus_is_written_in_buckets_of_one_length(spark, tmp_path, monkeypatch):
+    texts = ["a short text", None, "word " * 5000, "some more words than before"]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("packing", corpus_pipeline.pack)])
+    monkeypatch.setattr(corpus_pipeline, "run_dir", lambda *_: str(tmp_path / "out"))
+    written = corpus_pipeline.run(spark, str(tmp_path))
+    wanted = corpus_pipeline.pack(spark, docs, "")
+    columns = ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens"]
+    assert written.dtypes == wanted.dtypes
+    assert sorted(written.select(columns).collect()) == sorted(wanted.select(columns).collect())
+    buckets = list(Path(tmp_path / "out" / "packing").glob("length=*"))
+    assert len(buckets) > 1
+    for bucket in buckets:
+        assert {len(r.ids) // 4 for r in spark.read.parquet(str(bucket)).collect()} == {int(bucket.name.split("=")[1])}
