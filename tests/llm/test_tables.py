@@ -47,6 +47,18 @@ def test_nearest_lattice_point():
     assert (((points[:, None] - own[:, None] - NEIGHBOURS) ** 2).sum(2).min(1) >= distance - 1e-9).all() and distance.max() <= 1
 
 
+def test_vectors_at_the_least_cosine_meet():
+    rng = np.random.default_rng(1)
+    one, away = rng.normal(size=(2, 20_000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    away -= (away * one).sum(1, keepdims=True) * one
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9, 0.92, (len(one), 1))
+    a, b = near_vectors.vector_cells(one), near_vectors.vector_cells(cosine * one + np.sqrt(1 - cosine**2) * away)
+    met = ((b == a[:, :, :1]) | (a == b[:, :, :1])).any((1, 2))
+    assert met.mean() >= 0.995
+
+
 def test_near_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(60, 32))
