@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 from shopfunnel.llm.near_copies import near_copy_components
 from shopfunnel.llm.packing import pack_documents, read_buckets, word_vocabulary, write_buckets
 from shopfunnel.llm.quality_rules import fit_rules, quality_verdict
-from shopfunnel.llm.toxicity import fit_toxicity, toxicity_score
+from shopfunnel.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
 from shopfunnel.sources.tables import materialize, run_dir, table_path
 
-#: Toxicity from which a document goes; higher than a report's, as clean documents must stay.
-TOXIC = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on ``labels``, does not reject."""
     model = fit_toxicity(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    return docs.where(toxicity_score(model) < TOXIC)
+    return docs.where(toxicity_score(model) < THRESHOLD)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -24,6 +25,14 @@ def test_corpus_holds_the_token_ids(spark):
         assert all(p.ids_crc32 == zlib.crc32(p.ids) for p in own)
 
 
+def test_no_document_called_toxic_stays(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(0, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "fit_toxicity", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "toxicity_score", lambda _: F.col("text").cast("double"))
+    docs = spark.createDataFrame([(1, "0.1"), (2, "0.4"), (3, "0.6")], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_near_copies_are_dropped_row_by_row(spark):
     text = " ".join(f"word{i}" for i in range(100))
     other = " ".join(f"other{i}" for i in range(100))
