@@ -79,6 +79,11 @@ def fill_bins(lengths: dict[int, int], longest: int = LONGEST) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first", "copies", "bin", "offset"]).astype("int64")
 
 
+def _ordered(length: pd.Series, number: pd.Series) -> np.ndarray:
+    """One sortable number for a length and a piece's number, which stays below 2^48."""
+    return (length.to_numpy() << 48) + number.to_numpy()
+
+
 def cut_documents(documents: DataFrame, vocabulary: str, longest: int, end_id: int) -> DataFrame:
     """Token pieces of ``(doc_id, text)``, each with its task's number and its place among that task's pieces of its length."""
     with open(vocabulary, encoding="utf-8") as file:
@@ -129,19 +134,14 @@ def pack_fullest(
     runs = materialize(runs.withColumn("earlier", F.coalesce(F.sum("pieces").over(earlier), F.lit(0))), "bin_runs")
     # one row per length, so at most as many as a sequence has tokens
     lengths = {r["length"]: r["pieces"] for r in runs.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect()}
-    bins = {length: rows for length, rows in fill_bins(lengths, longest).groupby("length")}
+    bins = fill_bins(lengths, longest).sort_values(["length", "first"])
+    starts = _ordered(bins["length"], bins["first"])
 
     @F.pandas_udf("sequence_id long, offset long")
     def position(length: pd.Series, number: pd.Series) -> pd.DataFrame:
-        out = np.empty((len(length), 2), np.int64)
-        numbers = number.to_numpy()
-        for own, places in pd.Series(np.arange(len(length))).groupby(length.to_numpy()):
-            rows, at = bins[own], places.to_numpy()
-            row = rows.iloc[np.searchsorted(rows["first"], numbers[at], "right") - 1]
-            nth, copy = np.divmod(numbers[at] - row["first"].to_numpy(), row["copies"].to_numpy())
-            out[at, 0] = row["bin"].to_numpy() + nth
-            out[at, 1] = row["offset"].to_numpy() + copy * own
-        return pd.DataFrame(out, columns=["sequence_id", "offset"])
+        row = bins.iloc[np.searchsorted(starts, _ordered(length, number), "right") - 1].reset_index(drop=True)
+        nth, copy = np.divmod(number - row["first"], row["copies"])
+        return pd.DataFrame({"sequence_id": row["bin"] + nth, "offset": row["offset"] + copy * length})
 
     placed = pieces.join(runs, ["task", "length"]).withColumn("position", position("length", F.col("earlier") + F.col("place")))
     return placed.select("doc_id", "piece", "start", "length", "ids", "ids_crc32", "position.*")
