@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopfunnel.operators import marts as mt
 from shopfunnel.operators import reports as rp
+from shopfunnel.operators.requests import SHOP_REQUESTS, answer_requests
 from shopfunnel.plans.concurrent import run_all
 from shopfunnel.schema import REPORT_NAMES, REPORT_TABLE_SCHEMAS, STAGE_NAMES
 from shopfunnel.sources import warehouse as wh
@@ -84,6 +85,11 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.approx_daily_users(read_events(spark, data_dir), *_period())
 
 
+def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's standing report requests over the period, one row per report row and metric."""
+    return answer_requests(read_events(spark, data_dir), SHOP_REQUESTS, *_period())
+
+
 # Pulled report rows.
 
 

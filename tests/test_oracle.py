@@ -6,15 +6,21 @@ import pytest
 
 from helpers import assert_same
 from shopfunnel.operators import arrivals as ar_ops
+from shopfunnel.operators import audiences as au_ops
 from shopfunnel.operators import events as ev_ops
 from shopfunnel.operators import funnel as fn_ops
+from shopfunnel.operators import journeys as jo_ops
 from shopfunnel.operators import products as pr_ops
 from shopfunnel.operators import quality as qa_ops
 from shopfunnel.operators import reports as rp_ops
+from shopfunnel.operators import restatement as rs_ops
+from shopfunnel.operators import revenue_drops as rd_ops
+from shopfunnel.plans import customers as cu
 from shopfunnel.plans import events as ev
 from shopfunnel.plans import funnel as fn
 from shopfunnel.plans import quality as qa
 from shopfunnel.plans import reports as rp
+from shopfunnel.plans import revenue as rv
 
 CASES = [
     (fn.funnel_metrics, fn_ops.FUNNEL_METRICS_SQL),
@@ -40,6 +46,11 @@ CASES = [
     (rp.session_facts, rp_ops.SESSION_FACTS_SQL),
     (rp.report_session_overview, rp_ops.REPORT_SESSION_OVERVIEW_SQL),
     (rp.report_device_breakdown, rp_ops.REPORT_DEVICE_BREAKDOWN_SQL),
+    (rv.restate_daily_revenue, rs_ops.RESTATE_DAILY_REVENUE_SQL),
+    (rv.revenue_drop_causes, rd_ops.REVENUE_DROP_CAUSES_SQL),
+    (cu.channel_attribution, jo_ops.CHANNEL_ATTRIBUTION_SQL),
+    (cu.crawler_users, au_ops.CRAWLER_USERS_SQL),
+    (cu.abandoned_carts, au_ops.ABANDONED_CARTS_SQL),
     (qa.qa_event_name, qa_ops.QA_EVENT_NAME_SQL),
     (qa.qa_session_id, qa_ops.QA_SESSION_ID_SQL),
     (qa.qa_user_id, qa_ops.QA_USER_ID_SQL),
