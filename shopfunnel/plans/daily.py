@@ -24,7 +24,7 @@ from shopfunnel.operators import reports as rp
 from shopfunnel.plans.concurrent import run_all
 from shopfunnel.plans.payloads import land_pushes
 from shopfunnel.plans.quality import plan_breaches, run_suite
-from shopfunnel.plans.reports import DATABASE, load_reports, publish_marts
+from shopfunnel.plans.reports import DATABASE, load_reports, publish_marts, report_files
 from shopfunnel.schema import REPORT_NAMES
 from shopfunnel.sources.api_reports import decode_reports, latest_runs
 from shopfunnel.sources.event_files import land_events
@@ -149,7 +149,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, enforce_gate: bool = True,
         r["report_name"]: r["end"]
         for r in latest_runs(rows).groupBy("report_name").agg({"date_range_end": "max"}).withColumnRenamed("max(date_range_end)", "end").collect()
     }
-    manifest = load_reports(decode_reports(rows), DATABASE, f"{out}/pulled", {n: ends.get(n) for n in REPORT_NAMES})
+    manifest = load_reports(decode_reports(rows), DATABASE, f"{out}/pulled", {n: ends.get(n) for n in REPORT_NAMES}, folder=f"{out}/reports")
     total = manifest.where("table_name = 'total'").first()
     record("load_api_reports", "ok", total["row_count"], t, f"{DATABASE}.*")
 
@@ -162,7 +162,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, enforce_gate: bool = True,
     record("build_report_tables", "ok", manifest.where("table_name = 'total'").first()["row_count"], t, f"{DATABASE}_from_events.*")
 
     t = time.time()
-    views = publish_marts({n: spark.table(f"{DATABASE}.{n}") for n in REPORT_NAMES}, f"{out}/marts")
+    views = publish_marts(spark, report_files(f"{out}/reports"), f"{out}/marts")
     record("publish_marts", "ok", views.count(), t, f"{out}/marts")
 
     t = time.time()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopfunnel.operators import marts as mt
 from shopfunnel.operators import reports as rp
+from shopfunnel.operators.mart_views import mart_definitions
 from shopfunnel.operators.requests import SHOP_REQUESTS, answer_requests
 from shopfunnel.plans.concurrent import run_all
 from shopfunnel.schema import REPORT_NAMES, REPORT_TABLE_SCHEMAS, STAGE_NAMES
@@ -149,11 +150,13 @@ def load_reports(
     backup_dir: str,
     period_ends: Mapping[str, object],
     mode: str = "truncate",
+    folder: str | None = None,
 ) -> DataFrame:
     """Load report frames into ``database`` under the declared schemas, back each up as CSV
     named ``<table>_<period end>``, and return the load manifest.
 
-    The backup is written from the loaded table, so each report is computed once.
+    With a ``folder`` the tables' files are in it, one folder per report, where marts published over
+    them (:func:`report_files`) and later programs find them.  The backup is written from the loaded table, so each report is computed once.
     """
     spark = next(iter(tables.values())).sparkSession
     wh.warehouse_database(spark, database)
@@ -161,7 +164,7 @@ def load_reports(
     def load(name: str):
         def job() -> tuple[int, dt.date | None]:
             full = f"{database}.{name}"
-            result = wh.load_table(tables[name], full, REPORT_TABLE_SCHEMAS[name], mode)
+            result = wh.load_table(tables[name], full, REPORT_TABLE_SCHEMAS[name], mode, folder and f"{folder}/{name}")
             loaded = spark.table(full)
             wh.write_csv_snapshot(loaded, backup_dir, name, period_ends[name])
             return result.table_rows, loaded.agg(F.max("extraction_date")).first()[0]
@@ -175,7 +178,7 @@ def load_reports(
     return wh.manifest_frame(spark, counts, dates)
 
 
-def _load_pulled(spark: SparkSession, data_dir: str, database: str = DATABASE) -> tuple[DataFrame, str]:
+def _load_pulled(spark: SparkSession, data_dir: str, database: str = DATABASE, folder: str | None = None) -> tuple[DataFrame, str]:
     rows = read_table(spark, data_dir, "api_report_rows")
     out = run_dir(spark, "load_api_reports")
     latest = latest_runs(rows)
@@ -183,7 +186,7 @@ def _load_pulled(spark: SparkSession, data_dir: str, database: str = DATABASE) -
     ends = {r["report_name"]: r["end"] for r in latest.groupBy("report_name").agg(F.max("date_range_end").alias("end")).collect()}
     metric_parse_failures(latest).coalesce(1).write.mode("overwrite").json(f"{out}/metric_parse_failures")
     tables = decode_reports(rows)
-    manifest = load_reports(tables, database, out, {n: ends.get(n) for n in REPORT_NAMES})
+    manifest = load_reports(tables, database, out, {n: ends.get(n) for n in REPORT_NAMES}, folder=folder)
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{out}/manifest")
     return spark.read.parquet(f"{out}/manifest"), database
 
@@ -245,40 +248,58 @@ def write_csv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Dashboard views.
 
+FIGURE_KEYS = ("event_date", "stage", "traffic_source", "device_category")
 
-def publish_marts(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Write the five marts as Parquet under ``folder``, register a view over each and count its rows.
 
-    The written marts outlive the session: a dashboard's session reads them, or
-    registers them again with :func:`open_marts`.  The executive summary reads the
-    device view by name.
-    """
-    spark = next(iter(tables.values())).sparkSession
+def report_files(folder: str) -> dict[str, str]:
+    """The report tables loaded below ``folder``, as SQL relations that need no catalog."""
+    return {name: f"parquet.`{folder}/{name}`" for name in REPORT_NAMES}
 
-    def publish(marts: Mapping[str, DataFrame]) -> None:
-        # a few hundred rows each, so one file
-        run_all({name: lambda name=name, mart=mart: mart.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}") for name, mart in marts.items()})
-        open_marts(spark, folder, tuple(marts))
-
-    publish(
-        {
-            "mart_funnel_conversion": mt.mart_funnel_conversion(tables["funnel_events"]),
-            "mart_channel_performance": mt.mart_channel_performance(tables["session_overview"]),
-            "mart_daily_revenue": mt.mart_daily_revenue(tables["daily_revenue"]),
-            "mart_device_kpis": mt.mart_device_kpis(tables["device_breakdown"]),
-        }
-    )
-    summary = mt.mart_executive_summary(tables["daily_revenue"], tables["session_overview"], spark.table("mart_device_kpis"))
-    publish({"mart_executive_summary": summary})
+
+def publish_marts(spark: SparkSession, tables: Mapping[str, str], folder: str | None = None) -> DataFrame:
+    """Create the five mart views over ``tables`` (SQL relations by report name), replacing earlier ones, and count their rows.
+
+    With a ``folder`` their definitions are also kept there, for :func:`open_marts` in any later program.
+    """
+    definitions = mart_definitions(tables)
+    wh.publish_views(spark, definitions)
+    if folder:
+        rows = [(place, name, statement) for place, (name, statement) in enumerate(definitions.items())]
+        spark.createDataFrame(rows, "place int, name string, statement string").coalesce(1).write.mode("overwrite").json(folder)
     return wh.view_counts(spark, MART_NAMES)
 
 
-def open_marts(spark: SparkSession, folder: str, names: tuple[str, ...] = MART_NAMES) -> None:
-    """Register the marts written under ``folder`` as views of this session, replacing earlier ones."""
-    wh.publish_views({name: spark.read.parquet(f"{folder}/{name}") for name in names})
+def open_marts(spark: SparkSession, folder: str) -> None:
+    """Create the mart views whose definitions are kept in ``folder``; they show the report tables as they are now."""
+    kept = spark.read.schema("place int, name string, statement string").json(folder).orderBy("place").collect()
+    wh.publish_views(spark, {r.name: r.statement for r in kept})
+
+
+def mart_figures(spark: SparkSession) -> DataFrame:
+    """Every figure of the five mart views: the mart, the row it belongs to, the metric and its value."""
+    out = None
+    for name in MART_NAMES:
+        mart = spark.table(name)
+        keys = [(F.col(k) if k in mart.columns else F.lit(None)).cast("date" if k == "event_date" else "string").alias(k) for k in FIGURE_KEYS]
+        metrics = [c for c, kind in mart.dtypes if kind in ("bigint", "double")]
+        figures = F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]))
+        rows = mart.select(F.lit(name).alias("mart"), *keys, figures)
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def publish_dashboard_marts(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
     """Load the pulled reports, publish the five mart views over the loaded tables and count their rows."""
     _, database = _load_pulled(spark, data_dir, database)
-    return publish_marts({n: spark.table(f"{database}.{n}") for n in REPORT_NAMES}, run_dir(spark, "marts"))
+    return publish_marts(spark, {n: f"`{database}`.{n}" for n in REPORT_NAMES})
+
+
+def publish_lasting_marts(spark: SparkSession, data_dir: str, database: str = f"{DATABASE}_lasting") -> DataFrame:
+    """Load the pulled reports, publish marts that outlive the program, and return every figure as another session reads it."""
+    folder = run_dir(spark, "lasting_marts")
+    _load_pulled(spark, data_dir, database, f"{folder}/reports")
+    publish_marts(spark, report_files(f"{folder}/reports"), f"{folder}/marts")
+    later = spark.newSession()
+    open_marts(later, f"{folder}/marts")
+    mart_figures(later).coalesce(1).write.parquet(f"{folder}/figures")
+    return spark.read.parquet(f"{folder}/figures")

@@ -9,6 +9,12 @@ shuffle.  Each task then writes files for one or a few dates only.
 
 from __future__ import annotations
 
+import itertools
+import json
+import re
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampType
@@ -89,17 +95,58 @@ def export_json(events: DataFrame, path: str) -> None:
     )
 
 
-def read_event_json(spark: SparkSession, path: str, arrays: bool = False) -> DataFrame:
-    """Read JSON Lines events under the declared event schema; absent fields are null.
-
-    With ``arrays`` each file holds one JSON array of events instead.  Such a file
-    cannot be split, so one task reads it.
+_JSON_OPTIONS = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "allowNonNumericNumbers": "true", "mode": "FAILFAST"}
+
+
+def read_event_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON Lines events under the declared event schema; absent fields are null."""
+    return spark.read.schema(EVENT_SCHEMA).options(**_JSON_OPTIONS).json(path)
+
+
+def array_elements(text: str) -> Iterator[str]:
+    """The text of each element of a JSON array of objects; anything else raises ``ValueError``."""
+    decode = json.JSONDecoder().raw_decode
+    skip = re.compile(r"[ \t\n\r]*").match
+    at = skip(text).end()
+    if text[at : at + 1] != "[":
+        raise ValueError("it does not start with an array")
+    at = skip(text, at + 1).end()
+    more = text[at : at + 1] != "]"
+    while more:
+        if text[at : at + 1] != "{":
+            raise ValueError(f"no object at character {at}")
+        _, end = decode(text, at)
+        yield text[at:end]
+        at = skip(text, end).end()
+        more = text[at : at + 1] == ","
+        if more:
+            at = skip(text, at + 1).end()
+        elif text[at : at + 1] != "]":
+            raise ValueError(f"the array breaks off at character {at}")
+    if skip(text, at + 1).end() != len(text):
+        raise ValueError(f"text after the array at character {at + 1}")
+
+
+def _file_elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"], strict=True):
+            try:
+                elements = array_elements(content.decode("utf-8"))
+                while part := list(itertools.islice(elements, 10_000)):
+                    yield pd.DataFrame({"element": part})
+            except ValueError as error:
+                raise ValueError(f"{path} is not one JSON array of objects: {error}") from error
+
+
+def read_event_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """Read files that each hold one JSON array of event objects under the declared event schema; absent fields are null.
+
+    An empty array gives no rows.  A file that is anything else fails the job, as does a missing path.
+    Such a file cannot be split, so one task reads it, and it must stay below 2 GB.
     """
-    return (
-        spark.read.schema(EVENT_SCHEMA)
-        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-        .option("allowNonNumericNumbers", True)
-        .option("mode", "FAILFAST")
-        .option("multiLine", arrays)
-        .json(path)
-    )
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    # a scan passes over files without any byte
+    if len(files.inputFiles()) != files.select("path").count():
+        raise ValueError(f"{path} holds an empty file, which is not one JSON array of objects")
+    elements = files.mapInPandas(_file_elements, "element string")
+    return elements.select(F.from_json("element", EVENT_SCHEMA, _JSON_OPTIONS).alias("event")).select("event.*")

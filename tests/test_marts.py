@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 
+import pytest
 from helpers import report, rows_of
 
 from shopfunnel.operators import marts as mt
-from shopfunnel.plans.reports import MART_NAMES, open_marts, publish_marts
-from shopfunnel.sources.event_files import read_event_json
-from shopfunnel.sources.tables import run_dir
+from shopfunnel.plans.reports import (
+    MART_NAMES, load_reports, mart_executive_summary, open_marts, publish_dashboard_marts, publish_lasting_marts, publish_marts, report_files,
+)
+from shopfunnel.schema import REPORT_TABLE_SCHEMAS
+from shopfunnel.sources.api_reports import decode_reports
+from shopfunnel.sources.tables import read_table, run_dir
+from shopfunnel.sources.warehouse import load_table
 
 RUN = dt.date(2024, 5, 30)
 
@@ -66,20 +70,58 @@ def test_channel_marts(spark):
     assert rows_of(mt.channel_rollup(overview)) == [("Direct", 900.0, 90, 90.0, 10.0), ("Email", 100.0, 0, 10.0, None)]
 
 
-def test_marts_outlive_their_session(spark):
-    folder = run_dir(spark, "marts")
-    counts = {r.view_name: r.row_count for r in publish_marts(_tables(spark), folder).collect()}
+def test_marts_outlive_their_session_and_follow_later_loads(spark):
+    folder, database = run_dir(spark, "marts"), "lasting_test"
+    tables = _tables(spark)
+    ends = dict.fromkeys(tables, RUN)
+    load_reports(tables, database, f"{folder}/backup", ends, folder=f"{folder}/reports")
+    counts = {r.view_name: r.row_count for r in publish_marts(spark, report_files(f"{folder}/reports"), f"{folder}/marts").collect()}
     assert counts == dict(zip(MART_NAMES, (5, 3, 2, 2, 1), strict=True))
     other = spark.newSession()
-    open_marts(other, folder)
+    open_marts(other, f"{folder}/marts")
     summary = other.table("mart_executive_summary").first()
     # conversion 9 of 120; orders of 1000.50 / 9; mobile converts at the mean of 5 and 3
     assert tuple(summary)[:9] == (1000.5, 9, 120, 90, 7.5, 111.17, 10.0, 4.0, 2.5)
     assert (summary.period_start, summary.period_end, summary.last_extraction) == (dt.date(2024, 5, 1), dt.date(2024, 5, 3), RUN)
-
-
-def test_json_arrays_of_events(spark, tmp_path):
-    rows = [{"event_name": "purchase", "revenue": 2.5}, {"event_name": "view_item"}]
-    (tmp_path / "events.json").write_text(json.dumps(rows, indent=1))
-    found = read_event_json(spark, str(tmp_path / "events.json"), arrays=True)
-    assert rows_of(found.select("event_name", "revenue")) == [("purchase", 2.5), ("view_item", None)]
+    # a program that knows no tables yet loads one date less into the same folder
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    load_reports(tables | {"daily_revenue": tables["daily_revenue"].where("transactions = 3")}, database, f"{folder}/backup", ends, folder=f"{folder}/reports")
+    assert other.table("mart_executive_summary").first().revenue_total == 400.5
+    assert other.table("mart_daily_revenue").count() == spark.table("mart_daily_revenue").count() == 1
+
+
+def test_dashboard_views_follow_later_loads(spark, odd):
+    counts = {r.view_name: r.row_count for r in publish_dashboard_marts(spark, odd, "live_test").collect()}
+    more = _tables(spark)["daily_revenue"].where("transactions = 3").selectExpr("* EXCEPT (date)", "DATE'2030-01-01' AS date")
+    load_table(more, "live_test.daily_revenue", REPORT_TABLE_SCHEMAS["daily_revenue"], "append")
+    assert spark.table("mart_daily_revenue").count() == counts["mart_daily_revenue"] + 1
+    assert spark.table("mart_executive_summary").first().period_end == dt.date(2030, 1, 1)
+
+
+@pytest.mark.parametrize("source", ["odd", "sf001", None])
+def test_view_statements_give_the_marts(spark, request, source):
+    tables = decode_reports(read_table(spark, request.getfixturevalue(source), "api_report_rows")) if source else _tables(spark)
+    falls = [{"date": dt.date(2024, 6, d), "totalRevenue": r, "transactions": 1} for d, r in enumerate([0.0, -10.0, -14.0, 100.005, 70.0, 49.0, 48.99, None], 1)]
+    tables = {**tables, "daily_revenue": tables["daily_revenue"].unionByName(report(spark, "daily_revenue", falls).select(tables["daily_revenue"].columns))}
+    for name, table in tables.items():
+        table.createOrReplaceTempView(f"own_{name}")
+    publish_marts(spark, {name: f"own_{name}" for name in tables})
+    kpis = mt.mart_device_kpis(tables["device_breakdown"])
+    for name, mart in {
+        "mart_funnel_conversion": mt.mart_funnel_conversion(tables["funnel_events"]),
+        "mart_channel_performance": mt.mart_channel_performance(tables["session_overview"]),
+        "mart_daily_revenue": mt.mart_daily_revenue(tables["daily_revenue"]),
+        "mart_device_kpis": kpis,
+        "mart_executive_summary": mt.mart_executive_summary(tables["daily_revenue"], tables["session_overview"], kpis),
+    }.items():
+        assert spark.table(name).dtypes == mart.dtypes, name
+        assert rows_of(spark.table(name)) == rows_of(mart), name
+
+
+def test_lasting_figures(spark, odd):
+    figures = publish_lasting_marts(spark, odd)
+    assert rows_of(figures) == rows_of(publish_lasting_marts(spark, odd))
+    summary = {r.metric: r.value for r in figures.where("mart = 'mart_executive_summary'").collect()}
+    own = mart_executive_summary(spark, odd).first().asDict()
+    assert len(summary) == 9 and all(value == own[metric] for metric, value in summary.items())
+    assert {r.metric for r in figures.where("stage IS NOT NULL").collect()} == {"users", "events", "start_users", "cumulative_rate_pct"}
