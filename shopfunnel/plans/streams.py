@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfunnel.operators.quality import required_parameters
+from shopfunnel.schema import EVENT_COLUMNS
 from shopfunnel.sources.tables import read_table, run_dir, stream_path
 from shopfunnel.streaming import events as st
 
@@ -23,12 +24,9 @@ def ingest_stream(spark: SparkSession, source: str, out: str, files_per_trigger:
 
 
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land arriving events into the date-partitioned event table."""
+    """Land arriving events, with all their columns, into the date-partitioned event table."""
     landed = ingest_stream(spark, stream_path(data_dir, "shop_events"), run_dir(spark, "stream_ingest_events"))
-    return landed.select(
-        "event_name", "session_id", "user_pseudo_id", "device_category", "timestamp_ms",
-        "transaction_id", "revenue", "received_at", "event_ts", "utc_date",
-    )
+    return landed.select(*EVENT_COLUMNS, "event_ts", "utc_date")
 
 
 def validate_stream(spark: SparkSession, source: str, plan: DataFrame, out: str) -> DataFrame:

@@ -8,13 +8,16 @@ or repeating rows:
 * running aggregates (daily revenue, funnel counts) are bounded by days or
   devices x stages, and each micro-batch replaces the result folder with the
   complete result (an idempotent write, safe to replay);
-* purchase deduplication writes each micro-batch to a folder of its own.  The
-  purchases written in the last 7 days of ``received_at`` are its state, so a
-  late purchase is compared like any other and never dropped for being late.
+* purchase deduplication writes each micro-batch to folders of its own, by the
+  date of receipt.  The purchases received within 7 days of the new ones are its
+  state, so a late purchase is compared like any other and never dropped for
+  being late, and no micro-batch lists or reads older folders.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +32,7 @@ from shopfunnel.sources.event_files import typed_events
 from shopfunnel.sources.tables import path_exists
 
 DEDUP_DAYS = 7
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 VALIDATED_COLUMNS = ("event_name", "session_id", "user_pseudo_id", "device_category", "timestamp_ms", "transaction_id", "received_at")
 PURCHASE_COLUMNS = ("transaction_id", "session_id", "user_pseudo_id", "device_category", "timestamp_ms", "revenue", "received_at")
@@ -124,38 +128,50 @@ def earliest_received(purchases: DataFrame) -> DataFrame:
 def unseen_purchases(purchases: DataFrame, written: DataFrame | None) -> DataFrame:
     """Purchases without an id, and the first copy of each id that ``written`` has not within 7 days of it.
 
-    Of ``written`` only rows near the new ones' range of ``received_at`` are read.  A copy
-    without that time counts as within the 7 days.
+    A copy without a time of receipt counts as within the 7 days.
     """
     firsts = earliest_received(purchases.where("transaction_id is not null"))
     if written is not None:
         window = F.expr(f"interval {DEDUP_DAYS} days")
-        received = F.unix_micros("received_at")
-        span = purchases.agg(F.min(received).alias("a"), F.max(received).alias("b"), F.count_if(received.isNull()).alias("untimed")).first()
-        if span.a is not None and not span.untimed:
-            near = F.col("received_at").between(F.timestamp_micros(F.lit(span.a)) - window, F.timestamp_micros(F.lit(span.b)) + window)
-            written = written.where(near | F.col("received_at").isNull())
         seen = written.select(F.col("transaction_id").alias("seen_id"), F.col("received_at").alias("seen_at"))
         apart = (F.col("seen_at") < F.col("received_at") - window) | (F.col("seen_at") > F.col("received_at") + window)
         firsts = firsts.join(seen, (F.col("transaction_id") == F.col("seen_id")) & ~F.coalesce(apart, F.lit(False)), "left_anti")
     return purchases.where("transaction_id is null").unionByName(firsts)
 
 
+def purchases_near(purchases: DataFrame, out_dir: str, before: int) -> DataFrame | None:
+    """What micro-batches below ``before`` wrote that may be copies of ``purchases``; None when there is nothing.
+
+    Only the folders of dates within 7 days of the new purchases' receipt are listed, and that of
+    purchases without such a time.  If a new purchase has none, all are.
+    """
+    spark = purchases.sparkSession
+    received = F.unix_micros("received_at")
+    span = purchases.agg(F.min(received).alias("a"), F.max(received).alias("b"), F.count_if(received.isNull()).alias("untimed")).first()
+    folders = [out_dir]
+    if span.a is not None and not span.untimed:
+        day = 86_400_000_000
+        dates = range(span.a // day - DEDUP_DAYS, span.b // day + DEDUP_DAYS + 1)
+        folders = [f"{out_dir}/received_date={d}" for d in [NO_DATE, *(dt.date(1970, 1, 1) + dt.timedelta(days=n) for n in dates)]]
+    found = [f for f in folders if path_exists(spark, f)]
+    if not found:
+        return None
+    schema = T.StructType([*PURCHASE_SCHEMA.fields, T.StructField("batch", T.LongType())])
+    return spark.read.schema(schema).option("basePath", out_dir).parquet(*found).where(F.col("batch") < before)
+
+
 def start_dedup(events: DataFrame, out_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
-    """Write each purchase once into ``out_dir``, one folder ``batch=<number>`` per micro-batch.
+    """Write each purchase once into ``out_dir``, by the UTC date of receipt and micro-batch.
 
-    A micro-batch repeated after a stop finds its folder complete and leaves it,
-    or writes it anew, so none is lost or written twice.
+    A micro-batch repeated after a stop replaces what it had written, so none is lost or written twice.
     """
     trigger = {"availableNow": True} if once else {"processingTime": "1 minute"}
     purchases = events.where(F.col("event_name") == "purchase").select(*PURCHASE_COLUMNS)
 
     def write(batch: DataFrame, number: int) -> None:
-        spark, folder = batch.sparkSession, f"{out_dir}/batch={number}"
-        if path_exists(spark, f"{folder}/_SUCCESS"):
-            return
-        written = spark.read.schema(PURCHASE_SCHEMA).parquet(out_dir).where(F.col("batch") < number) if number else None
-        unseen_purchases(batch, written).write.mode("overwrite").parquet(folder)
+        new = unseen_purchases(batch, purchases_near(batch, out_dir, number) if number else None)
+        new = new.withColumns({"received_date": utc_date(F.unix_millis("received_at")), "batch": F.lit(number)})
+        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("received_date", "batch").parquet(out_dir)
 
     return purchases.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 

@@ -183,3 +183,15 @@ def test_sample_funnel_starts_at_view(spark):
     assert [r["gap_pts"] for r in d] == [0.0, -30.0, -25.0, -12.5]
     t = got[("tablet", 3)]
     assert (t["collector_sessions"], t["tag_sessions"], t["collector_of_view_pct"], t["gap_pts"]) == (0, 0, None, None)
+
+
+def test_only_json_numbers_are_numbers(spark):
+    values = {'"NaN"': None, '"Infinity"': None, '"2"': None, "true": None, "2.0": 2, "2e0": 2, "2.5": None, "3": 3}
+    items = ", ".join(f'{{"item_id": "i", "price": {v}, "quantity": {v}}}' for v in values)
+    body = f'{{"event": "begin_checkout", "ecommerce": {{"value": "NaN", "tax": "-Infinity", "items": [{items}]}}}}'
+    pushes = spark.createDataFrame([(1, None, None, None, None, None, None, body)], TAG_PUSH_SCHEMA)
+    lines = pl.item_lines(pushes).orderBy("position").collect()
+    assert [r.quantity for r in lines] == list(values.values())
+    assert [r.price for r in lines] == [None, None, None, None, 2.0, 2.0, 2.5, 3.0]
+    flat = pl.flatten_pushes(pushes).first()
+    assert (flat.cart_value, flat.tax, flat.cart_items_count, flat.item_count) == (None, None, 7, 8)

@@ -79,3 +79,20 @@ def test_a_batch_without_receipt_times_meets_all_written_ones(spark):
     written = events(spark, [_purchase("T1", 1)]).select(*st.PURCHASE_COLUMNS)
     batch = events(spark, [_purchase("T1", 0, received_at=None), _purchase("T3", 0, received_at=None), _purchase("T3", 4)]).select(*st.PURCHASE_COLUMNS)
     assert [(r.transaction_id, r.received_at.day) for r in st.unseen_purchases(batch, written).collect()] == [("T3", 5)]
+
+
+def test_only_purchases_received_near_the_new_ones_are_read(spark):
+    out = _out(spark)
+    events(spark, [_purchase(f"T{d}", d) for d in range(0, 40, 2)] + [_purchase("T", 0, received_at=None)]).write.parquet(f"{out}/source")
+    js.dedup_stream(spark, f"{out}/source", f"{out}/run")
+    new = events(spark, [_purchase("T1", 20)]).select(*st.PURCHASE_COLUMNS)
+    near = st.purchases_near(new, f"{out}/run/purchases", 1)
+    dates = {f.split("received_date=")[1].split("/")[0] for f in near.inputFiles()}
+    assert dates == {st.NO_DATE, *(f"2024-03-{d}" for d in range(15, 29, 2))}
+    assert near.count() == 8 and st.purchases_near(new, f"{out}/none", 1) is None
+
+
+def test_landing_returns_every_column(spark, odd):
+    landed = js.stream_ingest_events(spark, odd)
+    assert landed.columns == [*EVENT_COLUMNS, "event_ts", "utc_date"]
+    assert rows_of(landed) == rows_of(typed_events(read_events(spark, odd).where("timestamp_ms IS NOT NULL")))
