@@ -23,7 +23,7 @@ from shopfunnel.operators import quality as qa
 from shopfunnel.operators import reports as rp
 from shopfunnel.plans.concurrent import run_all
 from shopfunnel.plans.payloads import land_pushes
-from shopfunnel.plans.quality import plan_breaches, run_suite
+from shopfunnel.plans.quality import audit_tracking_plan, run_suite, write_audit
 from shopfunnel.plans.reports import DATABASE, load_reports, publish_marts, report_files
 from shopfunnel.schema import REPORT_NAMES
 from shopfunnel.sources.api_reports import decode_reports, latest_runs
@@ -102,7 +102,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, enforce_gate: bool = True,
     """The daily flow in order, returning one log row per step.
 
     1 land events, 2 flatten tag pushes, 3 quality suite, 4 tracking-plan
-    checks, 5 gate, 6 load the pulled reports, 7 compute and load the reports from
+    audit, 5 gate, 6 load the pulled reports, 7 compute and load the reports from
     events, 8 publish the marts, 9 funnel, friction and insights.  Both checks read
     the events as they came, since landing sets untimed rows and repeats aside.
     Tracking-plan breaches are reported, not gated.  With ``enforce_gate`` a failed
@@ -121,7 +121,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, enforce_gate: bool = True,
     record("land_events", "ok", events.count(), t, f"{out}/events")
 
     t = time.time()
-    flat = land_pushes(read_table(spark, data_dir, "tag_pushes"), f"{out}/tag_pushes")
+    pushes = read_table(spark, data_dir, "tag_pushes")
+    flat = land_pushes(pushes, f"{out}/tag_pushes")
     record("flatten_tag_pushes", "ok", flat.count(), t, f"{out}/tag_pushes")
 
     t = time.time()
@@ -130,8 +131,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, enforce_gate: bool = True,
     record("quality_suite", "passed" if summary["passed"] else "failed", summary["total_checks"], t, f"{out}/quality")
 
     t = time.time()
-    breaches = plan_breaches(raw, read_table(spark, data_dir, "tracking_plan"), f"{out}/tracking_plan")
-    broken = breaches.where("violations > 0").count()
+    audit = write_audit(audit_tracking_plan(raw, pushes, read_table(spark, data_dir, "tracking_plan")), f"{out}/tracking_plan")
+    broken = audit.where("status = 'FAIL'").count()
     record("tracking_plan", "breached" if broken else "kept", broken, t, f"{out}/tracking_plan")
 
     t = time.time()

@@ -8,6 +8,7 @@ Run as a script to check a table folder and exit non-zero when a check fails::
 
 from __future__ import annotations
 
+import functools
 import sys
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfunnel.operators import quality as qa
+from shopfunnel.operators.payloads import type_violations
 from shopfunnel.operators.reports import default_period, report_daily_revenue
 from shopfunnel.plans.concurrent import run_all
 from shopfunnel.sources.tables import read_events, read_table, run_dir
@@ -61,12 +63,37 @@ def run_suite(events: DataFrame, out_dir: str) -> SuiteRun:
     )
 
 
-def plan_breaches(events: DataFrame, plan: DataFrame, path: str) -> DataFrame:
-    """Write the tracking plan's checks as CSV to ``path``: ``(rule, violations)`` per required parameter and value rule."""
-    lacking = qa.required_params_check(events, qa.required_parameters(plan))
-    rules = lacking.select(F.concat_ws(".", "event_name", "parameter").alias("rule"), "violations").unionByName(qa.contract_values(events))
-    write_csv(rules.orderBy("rule"), path, single_file=True)
-    return read_csv(events.sparkSession, path, rules.schema)
+def audit_tracking_plan(events: DataFrame, pushes: DataFrame, plan: DataFrame) -> DataFrame:
+    """Every check of events and tag pushes against the tracking plan: ``(check, event_name, parameter, violations, status)``.
+
+    Checks without a parameter or event of their own say ``all``.  Events whose exact name the plan
+    lacks are listed one by one.
+    """
+    every = F.lit("all")
+    unplanned = events.groupBy("event_name").agg(F.count("*").alias("violations")).join(plan.select("event_name").distinct(), "event_name", "left_anti")
+    parts = {
+        "qa_required_params": qa.required_params_check(events, qa.required_parameters(plan)),
+        "qa_contract_types": type_violations(pushes, plan),
+        "qa_contract_values": qa.contract_values(events).select(every.alias("event_name"), F.col("rule").alias("parameter"), "violations"),
+        "qa_precedence": qa.precedence(events).withColumn("parameter", every),
+        "qa_single_session_start": qa.single_session_start(events).select(F.lit("session_start").alias("event_name"), every.alias("parameter"), "violations"),
+        "unplanned_events": unplanned.withColumn("parameter", every),
+    }
+    status = F.when(F.col("violations") == 0, "PASS").otherwise("FAIL").alias("status")
+    rows = [part.select(F.lit(check).alias("check"), "event_name", "parameter", "violations", status) for check, part in parts.items()]
+    return functools.reduce(DataFrame.union, rows)
+
+
+def write_audit(audit: DataFrame, path: str) -> DataFrame:
+    """Write the audit as one CSV file with header and read it back."""
+    write_csv(audit.orderBy("check", "event_name", "parameter"), path, single_file=True)
+    return read_csv(audit.sparkSession, path, audit.schema)
+
+
+def tracking_plan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and tag pushes against the whole tracking plan, also written as CSV."""
+    tables = [read_table(spark, data_dir, name) for name in ("shop_events", "tag_pushes", "tracking_plan")]
+    return write_audit(audit_tracking_plan(*tables), run_dir(spark, "tracking_plan_audit"))
 
 
 def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
