@@ -193,6 +193,33 @@ def test_wrapped_licence_texts(spark, ending):
     assert found == {i: names for i, (_, names) in enumerate(wanted)}
 
 
+NOTICES = {
+    "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details": ["MIT"],
+    "The tools are released under the\n[BSD 3-Clause License](https://example.com/x)": ["BSD-3-Clause"],
+    "License: MIT": ["MIT"], "## License\nLicense: Apache 2.0": ["Apache-2.0"],
+    "// SPDX-License-Identifier: AGPL-3.0-or-later\nint x;": ["AGPL-3.0"], "SPDX-License-Identifier: ISC": ["ISC"],
+    "-- Licensed under the GNU Lesser General Public\n-- License, version 2.1": ["LGPL-2.1"],
+    "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\n"
+    "version 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1"],
+    "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": ["MPL-2.0"],
+    "Copyright X\nPermission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+    BSD_TEXT + BSD_NAMES + BSD_TEXT + BSD_NAMES: ["BSD-3-Clause"],
+    BSD_TEXT + BSD_NAMES.replace("Some Company", "A Company of a very long name " * 50): ["BSD-3-Clause"],
+    "It is not licensed under the MIT License": None, "Unlicensed under the MIT License": None, "A license: MITRE": None,
+}
+
+
+def test_common_notices(spark):
+    found = {r.doc_id: r.licences for r in licences.scan_licences(documents(spark, list(NOTICES))).collect()}
+    assert found == {i: names for i, names in enumerate(NOTICES.values()) if names}
+
+
+def test_every_rule_names_known_sentences():
+    known = set(licences.known_sentences().values())
+    assert len(licences.known_sentences()) > 500 and all(set(rule) <= known for _, rule in licences.RULES)
+
+
 def test_longer_licence_rule_wins(spark):
     clauses = ". ".join(licences.SENTENCES[s] for s in ("bsd-use", "bsd-source", "bsd-binary", "bsd-names")) + "."
     assert licences.scan_licences(documents(spark, [clauses])).first().licences == ["BSD-3-Clause"]
