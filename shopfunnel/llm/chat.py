@@ -26,10 +26,12 @@ MERGE_SAME, NAME_UNKNOWN, RELABEL, MERGE_OTHER, INSERT = 1, 1, 3, 4, 5
 #: Turn numbers a part spans.
 PART = 256
 CLOSE = "<|im_end|>\n"
+#: What role marks begin with, and how that is written inside a turn's text.
+MARK, QUOTED_MARK = "<|im_", "< |im_"
 _NEVER = 1 << 40
 #: What the functions of the three passes return.
 PART_COSTS = "array<long>"
-JOIN_PARTS = "array<struct<first: int, last: int, final: boolean, cost: long>>"
+JOIN_PARTS = "array<struct<first: int, last: int, final: boolean, cost: long, n_parts: int>>"
 WRITE_PART = "turns array<struct<role: string, text: string, continues: boolean>>, rendered string"
 
 
@@ -99,7 +101,7 @@ def chosen_states(costs: list[int]) -> list[dict]:
         back.append([state for _, state in options])
     total, state, found = min(so_far), min(range(4), key=lambda s: (so_far[s], -s)), []
     for came in reversed(back):
-        found.append({"first": came[state], "last": state, "final": not found, "cost": total})
+        found.append({"first": came[state], "last": state, "final": not found, "cost": total, "n_parts": len(back)})
         state = came[state]
     return found[::-1]
 
@@ -117,9 +119,13 @@ def write_part(roles: pd.Series, texts: pd.Series, first: pd.Series, last: pd.Se
 
 
 def render(turns: list[tuple[str, str, bool]], begins: bool, ends: bool) -> str:
-    """Turns between role marks; a turn is closed by the next one, so that a part can continue it."""
+    """Turns between role marks; a turn is closed by the next one, so that a part can continue it.
+
+    Role marks inside a text get a space after ``<``, so that no text can pose as a turn.
+    """
     out, is_open = [], not begins
     for role, text, continues in turns:
+        text = text.replace(MARK, QUOTED_MARK)
         if continues:
             out.append(f"\n{text}" if text else "")
         else:
@@ -129,11 +135,11 @@ def render(turns: list[tuple[str, str, bool]], begins: bool, ends: bool) -> str:
 
 
 def format_chats(conversations: DataFrame) -> DataFrame:
-    """``(conv_id, part, cost, turns, rendered)`` of each conversation, repaired as a whole.
+    """``(conv_id, part, n_parts, cost, turns, rendered)`` of each conversation, repaired as a whole.
 
     ``cost`` is the whole conversation's.  Most have one part; longer ones have a part
-    for every ``PART`` turn numbers, whose ``rendered`` texts joined in order are the
-    conversation's.  Turns are taken by number, then role and text; exact repeats count
+    for every ``PART`` turn numbers, ``n_parts`` in all, whose ``rendered`` texts joined in
+    order are the conversation's.  Turns are taken by number, then role and text; exact repeats count
     once.  Null texts are empty, null and unknown roles may take any role; turns without
     a number come first, and rows without a conversation are left out.  Other columns
     are ignored.
@@ -144,15 +150,16 @@ def format_chats(conversations: DataFrame) -> DataFrame:
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    turns = turns.where("conv_id is not null").distinct().withColumn("part", F.floor(F.col("turn") / PART))
-    sorted_turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    turns = turns.withColumn("part", F.floor(F.col("turn") / PART)).where("conv_id is not null and part is not null")
+    # Both passes read the parts from this one shuffle, and the join below leaves them in place.
+    sorted_turns = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
     parts = turns.groupBy("conv_id", "part").agg(sorted_turns.alias("t")).select("conv_id", "part", F.col("t.role").alias("roles"), F.col("t.text").alias("texts"))
     costs = parts.select("conv_id", "part", F.pandas_udf(part_costs, PART_COSTS)("roles").alias("costs"))
     whole = costs.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "costs"))).alias("p"))
     states = whole.select("conv_id", F.col("p.part").alias("parts"), F.pandas_udf(join_parts, JOIN_PARTS)(F.flatten("p.costs")).alias("states"))
     states = states.select("conv_id", F.explode(F.arrays_zip(F.col("parts").alias("part"), F.col("states").alias("state"))).alias("s")).select("conv_id", "s.part", "s.state.*")
-    written = parts.join(states, ["conv_id", "part"]).select("conv_id", "part", "cost", F.pandas_udf(write_part, WRITE_PART)("roles", "texts", "first", "last", "final").alias("w"))
-    return written.select("conv_id", "part", "cost", "w.turns", "w.rendered")
+    written = parts.join(states, ["conv_id", "part"]).select("conv_id", "part", "n_parts", "cost", F.pandas_udf(write_part, WRITE_PART)("roles", "texts", "first", "last", "final").alias("w"))
+    return written.select("conv_id", "part", "n_parts", "cost", "w.turns", "w.rendered")
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfunnel.llm.components import connected_components, first_reached
+from shopfunnel.llm.hot_keys import join_totals
 from shopfunnel.llm.text import shingle_set
 from shopfunnel.sources.tables import materialize, table_path
 
@@ -206,7 +207,7 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def links_within(shingles: list[np.ndarray], compared: int | None = None) -> np.ndarray:
-    """For each set the first set that it reaches by links with one of the ``compared`` first ones, exactly."""
+    """Which sets link, exactly, as a symmetric matrix; one of a link's two is among the ``compared`` first ones."""
     compared = len(shingles) if compared is None else compared
     sizes = np.array([len(s) for s in shingles])
     values = np.concatenate(shingles)
@@ -227,21 +228,26 @@ def links_within(shingles: list[np.ndarray], compared: int | None = None) -> np.
     linked = np.zeros((len(sizes), len(sizes)), bool)
     linked[:, :compared] = 100 * common >= PERCENT * (sizes[:, None] + sizes[None, :compared] - common)
     linked[:compared] |= linked[:, :compared].T
-    return first_reached(linked)
+    np.fill_diagonal(linked, False)
+    return linked
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links of each candidate group among the rows, as ties to the first document reached."""
+    """Links in each candidate group among the rows: every node's number of linked documents and the first node that it reaches."""
     ties = []
-    for _, group in rows.sort_values("upper").groupby(["cluster", "one", "other"], sort=False):
+    for (_, one, other), group in rows.sort_values("upper").groupby(["cluster", "one", "other"], sort=False):
         lower = int(np.count_nonzero(~group["upper"]))
         if len(group) < 2 or not lower:
             continue
         nodes = group["node"].to_numpy()
-        first = links_within([np.frombuffer(s, "<u8") for s in group["shingles"]], lower)
-        moved = first != np.arange(len(first))
-        ties.append(pd.DataFrame({"a": nodes[moved], "b": nodes[first[moved]]}))
-    return pd.concat(ties) if ties else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        linked = links_within([np.frombuffer(s, "<u8") for s in group["shingles"]], lower)
+        if one != other:  # links inside a block count where it is compared with itself
+            own = group["own"].to_numpy()
+            linked &= own[:, None] != own
+        links = linked @ group["copies"].to_numpy(np.int64)
+        some = links > 0
+        ties.append(pd.DataFrame({"a": nodes[some], "b": nodes[first_reached(linked)][some], "links": links[some]}))
+    return pd.concat(ties) if ties else pd.DataFrame({"a": [], "b": [], "links": []}, dtype="int64")
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
@@ -265,10 +271,10 @@ def _small(ids: DataFrame) -> DataFrame:
 
 
 def near_copy_components(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for each row of ``documents``.
+    """``(doc_id, n_shingles, component_id, n_links)`` for each row of ``documents``.
 
     ``component_id`` is the least id that a document reaches by links, itself
-    included.  Texts of fewer than five words are one shingle; null texts and texts
+    included, and ``n_links`` counts the other rows that it links with directly.  Texts of fewer than five words are one shingle; null texts and texts
     without words have none and link with nothing.  Rows of one id count as one
     document in links.  Rows without an id are left out; other columns are ignored.
     """
@@ -278,7 +284,7 @@ def near_copy_components(documents: DataFrame, id_column: str = "doc_id", text_c
     known, _ = _shared(texts, ranges, _texts, _prefix)
     needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * PERCENT / 100) / 8))
     near = known.where((F.col("n") > 0) & (F.col("shared") >= needed))
-    sets = materialize(near.groupBy("n", "high", "low").agg(F.min("doc_id").alias("node")), "near_copies")
+    sets = materialize(near.groupBy("n", "high", "low").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "near_copies")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -305,17 +311,25 @@ def near_copy_components(documents: DataFrame, id_column: str = "doc_id", text_c
 
     grouped = materialize(_candidates(nodes), "near_copies")
     sizes = grouped.groupBy("cluster").agg(F.count("*").alias("n"), F.min("upper").alias("only_upper")).where("n > 1 and not only_upper")
-    placed = grouped.join(sizes, "cluster").withColumn("blocks", F.ceil(F.col("n") / COMPARED))
+    placed = join_totals(grouped, sizes, "cluster", grouped.count()).withColumn("blocks", F.ceil(F.col("n") / COMPARED))
     placed = placed.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
     met = placed.withColumn("against", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    met = met.select("node", "cluster", "upper", "blocks", F.least("own", "against").alias("one"), F.greatest("own", "against").alias("other"))
+    met = met.select("node", "cluster", "upper", "blocks", "own", F.least("own", "against").alias("one"), F.greatest("own", "against").alias("other"))
     tasks = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(8 * ranges))).otherwise(F.xxhash64("cluster", "one", "other"))
-    ties = met.join(nodes.select("node", "shingles"), "node").groupBy(tasks.alias("task")).applyInPandas(_compare, "a long, b long")
+    copies = sets.groupBy("node").agg(F.max("copies").alias("copies"))
+    compared = met.join(nodes.select("node", "shingles").join(copies, "node"), "node").groupBy(tasks.alias("task"))
+    ties = materialize(compared.applyInPandas(_compare, "a long, b long, links long"), "near_copies")
+    links = ties.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     joined = connected_components(ties, "near_copies")
 
-    named = sets.join(joined, "node", "left").select("n", "high", "low", F.coalesce("component", "node").alias("component"))
+    named = sets.join(joined, "node", "left").join(links, "node", "left").select(
+        "n", "high", "low", F.coalesce("component", "node").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
+    )
     return known.join(named, ["n", "high", "low"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+        "doc_id",
+        F.col("n").alias("n_shingles"),
+        F.coalesce("component", "doc_id").alias("component_id"),
+        F.when(F.col("n") > 0, F.coalesce("links", F.lit(0))).otherwise(0).cast("long").alias("n_links"),
     )
 
 

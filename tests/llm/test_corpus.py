@@ -41,6 +41,13 @@ def test_near_copies_are_dropped_row_by_row(spark):
     assert sorted(kept.collect(), key=str) == [(1, text), (2, other), (3, None), (6, "alone")]
 
 
+def test_columns_of_any_name_stay_as_they_are(spark):
+    docs = spark.createDataFrame([(1, "some text", "a", 7), (2, None, None, 8)], SCHEMA + ", row string, document int")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(kept.collect()) == sorted(docs.collect())
+    assert corpus_pipeline.drop_near_copies(spark, docs.limit(0), "").count() == 0
+
+
 def test_corpus_is_written_in_buckets_of_one_length(spark, tmp_path, monkeypatch):
     texts = ["a short text", None, "word " * 5000, "some more words than before"]
     docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)

@@ -29,22 +29,22 @@ def words(seed: int, n: int) -> list[str]:
     return ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
 
 
-def brute_components(texts: list[str | None]) -> list[int]:
-    """Least index reached by links, comparing all pairs of word shingle sets."""
+def brute_links(texts: list[str | None]) -> tuple[list[int], list[int]]:
+    """Least index reached by links and number of links, comparing all pairs of word shingle sets."""
     sets = []
     for text in texts:
         own = (text or "").encode().lower().split()
         sets.append({tuple(own[k : k + 5]) for k in range(max(1, len(own) - 4))} if own else set())
+    linked = [[j for j, b in enumerate(sets) if a and b and 100 * len(a & b) >= 75 * len(a | b)] for a in sets]
     first = list(range(len(texts)))
     for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    first[i] = min(first[i], first[j])
-    return first
+        first = [min([first[i], *(first[j] for j in own)]) for i, own in enumerate(linked)]
+    return first, [max(0, len(own) - 1) for own in linked]
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("compared", [near_copies.COMPARED, 16])
+def test_near_copies_equal_brute_force(spark, monkeypatch, compared):
+    monkeypatch.setattr(near_copies, "COMPARED", compared)
     rng = random.Random(4)
     passage = words(99, 60)
     texts = list(ODD_TEXTS)
@@ -55,8 +55,8 @@ def test_near_copies_equal_brute_force(spark):
             for _ in range(rng.randrange(4)):
                 copy[rng.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy[rng.randrange(3) :]))
-    got = {r.doc_id: r.component_id for r in near_copies.near_copy_components(documents(spark, texts)).collect()}
-    assert [got[i] for i in range(len(texts))] == brute_components(texts)
+    got = sorted(near_copies.near_copy_components(documents(spark, texts)).collect())
+    assert ([r.component_id for r in got], [r.n_links for r in got]) == brute_links(texts)
 
 
 def test_near_copies_of_an_empty_table(spark):
