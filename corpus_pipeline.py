@@ -33,12 +33,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     that share both, one stays.
     """
     # near_copy_components doubles its ids, so two bits of the hash stay free.
-    rows = docs.withColumn("row", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2))
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).alias("row"))
     groups = near_copy_components(rows, "row").select(F.col("doc_id").alias("row"), "component_id").distinct()
     groups = materialize(groups.join(rows.select("row", "doc_id").distinct(), "row"), "near_copies")
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
     removed = groups.join(first.select("first.row"), "row", "left_anti").select("row")
-    return rows.join(removed, "row", "left_anti").dropDuplicates(["row"]).select(docs.columns)
+    return rows.join(removed, "row", "left_anti").dropDuplicates(["row"]).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
