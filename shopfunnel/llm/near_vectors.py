@@ -127,35 +127,42 @@ def _alike(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.loc[kept, ["cell", "one", "other", "block", "node"]]
 
 
-def _compare(blocks: int) -> Callable:
-    """Links found in each cell: every vector's number of links there and the first vector that it reaches."""
+def _keyed(blocks: int) -> Callable:
+    """Adds to each vector its cells' keys."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                keys = vector_cells(_unit(batch["vector"].tolist()), blocks)
+                yield batch.assign(keys=list(keys.reshape(len(batch), -1)))
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        rows = rows.sort_values(["cell", "one", "other", "node"], ignore_index=True)
-        units = _unit(rows["vector"].tolist())
-        cell, one, other, block, nodes, copies = (rows[c].to_numpy() for c in ("cell", "one", "other", "block", "node", "copies"))
-        for begin, end in _runs(cell, one, other):
-            unit = units[begin:end]
-            a, b = np.nonzero(np.triu(unit @ unit.T >= COSINE, 1))
-            if one[begin] != other[begin]:
-                apart = block[begin + a] != block[begin + b]
-                a, b = a[apart], b[apart]
-            if not len(a):
-                continue
-            involved, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-            keys = vector_cells(unit[involved], blocks)
-            here = [_meet_here(keys[place[: len(a)][k : k + 20_000]], keys[place[len(a) :][k : k + 20_000]], cell[begin]) for k in range(0, len(a), 20_000)]
-            a, b = a[np.concatenate(here)], b[np.concatenate(here)]
-            linked = np.zeros((end - begin, end - begin), bool)
-            linked[a, b] = linked[b, a] = True
-            links = linked @ copies[begin:end].astype(np.int64)
-            node = nodes[begin:end]
-            some = links > 0
-            found.append(pd.DataFrame({"a": node[some], "b": node[first_reached(linked)][some], "links": links[some]}))
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "links": []}, dtype="int64")
-
-    return compare
+    return add
+
+
+def _compare(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links found in each cell: every vector's number of links there and the first vector that it reaches."""
+    found = []
+    rows = rows.sort_values(["cell", "one", "other", "node"], ignore_index=True)
+    units, keys = _unit(rows["vector"].tolist()), np.stack(rows["keys"].tolist())
+    keys = keys.reshape(len(rows), rows["tables"].iloc[0], -1)
+    cell, one, other, block, nodes, copies = (rows[c].to_numpy() for c in ("cell", "one", "other", "block", "node", "copies"))
+    for begin, end in _runs(cell, one, other):
+        unit = units[begin:end]
+        a, b = np.nonzero(np.triu(unit @ unit.T >= COSINE, 1))
+        if one[begin] != other[begin]:
+            apart = block[begin + a] != block[begin + b]
+            a, b = a[apart], b[apart]
+        if not len(a):
+            continue
+        here = [_meet_here(keys[begin + a[k : k + 20_000]], keys[begin + b[k : k + 20_000]], cell[begin]) for k in range(0, len(a), 20_000)]
+        a, b = a[np.concatenate(here)], b[np.concatenate(here)]
+        linked = np.zeros((end - begin, end - begin), bool)
+        linked[a, b] = linked[b, a] = True
+        links = linked @ copies[begin:end].astype(np.int64)
+        node = nodes[begin:end]
+        some = links > 0
+        found.append(pd.DataFrame({"a": node[some], "b": node[first_reached(linked)][some], "links": links[some]}))
+    return pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "links": []}, dtype="int64")
 
 
 def near_vector_groups(embeddings: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -189,8 +196,11 @@ def near_vector_groups(embeddings: DataFrame, id_column: str = "vec_id", vector_
     alike = materialize(alike, "near_vectors")
     tasks = alike.count() // ROWS_PER_TASK + 16
     task = F.pmod(F.xxhash64("cell", "one", "other"), F.lit(tasks)).alias("task")
-    pairs = alike.join(nodes.select("node", "copies", "vector"), "node").groupBy(task)
-    ties = materialize(pairs.applyInPandas(_compare(blocks), "a long, b long, links long"), "near_vectors")
+    compared = nodes.select("node", "copies", "vector").join(alike.select("node").distinct(), "node")
+    kind = embeddings.schema[vector_column].dataType.simpleString()
+    compared = materialize(compared.mapInPandas(_keyed(blocks), f"node long, copies long, vector {kind}, keys array<long>"), "near_vectors")
+    pairs = alike.join(compared.withColumn("tables", F.lit(LATTICES[blocks][1])), "node").groupBy(task)
+    ties = materialize(pairs.applyInPandas(_compare, "a long, b long, links long"), "near_vectors")
     links = ties.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     joined = connected_components(ties, "near_vectors")
     known = nodes.select(*same, "node", "copies").join(links, "node", "left").join(joined, "node", "left").select(

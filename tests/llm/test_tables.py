@@ -72,7 +72,10 @@ def test_vectors_at_the_least_cosine_meet(blocks):
     assert met.mean() >= (0.995 if blocks == 1 else 0.97)
 
 
-def test_near_vectors_against_all_pairs(spark):
+@pytest.mark.parametrize(("compared", "more_blocks"), [(1024, (10**6, 10**7)), (16, (10, 10**7))])
+def test_near_vectors_against_all_pairs(spark, monkeypatch, compared, more_blocks):
+    monkeypatch.setattr(near_vectors, "COMPARED", compared)
+    monkeypatch.setattr(near_vectors, "MORE_BLOCKS", more_blocks)
     rng = np.random.default_rng(5)
     base = rng.normal(size=(60, 32))
     vectors = np.concatenate([base, base[:40] + rng.normal(0, 0.35, (40, 32)), np.repeat(base[:1], 5, 0)])
@@ -85,6 +88,7 @@ def test_near_vectors_against_all_pairs(spark):
     assert (found <= want).all() and found.sum() >= 0.9 * want.sum()
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(len(odd)))
     assert got[104].component_id == 0 and not got[104].kept
+    assert near_vectors.near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
 def test_url_verdicts_equal_sql(spark, data_root):
