@@ -151,8 +151,9 @@ def source_divergence(documents: DataFrame, fewest: int = FEWEST_DOCUMENTS, top:
     """
     docs = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counted = docs.mapInPandas(count_terms, "lang string, source string, term string, count long, docs long")
+    # Both groupings find a term's rows in one place, so they are moved once.
     terms = materialize(
-        counted.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+        counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
         .groupBy("lang", "term")
         .agg(
             F.sum("count").alias("lang_count"), F.sum("docs").alias("docs"),
