@@ -30,6 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Pieces that a worker remembers.
 KEPT = 600_000
 _TEXTS_AT_ONCE = 400
+#: Bytes of a long piece that are merged on their own, before the overlap with the next ones.
+SPAN = 256
 
 MERGE_SQL = """
 WITH RECURSIVE merging AS (
@@ -59,7 +61,8 @@ class BytePairs:
 
     def __init__(self, ranks: str):
         self.ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": tempfile.mkdtemp(prefix="merges-")})
+        self.spilled = tempfile.TemporaryDirectory(prefix="merges-")
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": self.spilled.name})
         merges = [
             (self.ranks[token[:cut]], self.ranks[token[cut:]], rank)
             for token, rank in self.ranks.items()
@@ -70,6 +73,8 @@ class BytePairs:
         self._table("merges", one=one, other=other, merged=merged)
         self._table("vocabulary", token=pa.array(self.ranks.values(), pa.int32()), letters=pa.array([token.decode("latin-1") for token in self.ranks]))
         self.bytes_of = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+        self.size_of = np.zeros(max(self.ranks.values()) + 1, np.int64)
+        self.size_of[list(self.ranks.values())] = [len(token) for token in self.ranks]
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, bytes] = {}
 
@@ -87,15 +92,53 @@ class BytePairs:
         rest = [(piece, raw) for piece, raw in zip(pieces, data, strict=True) if raw not in self.ranks]
         if not rest:
             return
-        sizes = np.array([len(raw) for _, raw in rest])
-        tokens = self.bytes_of[np.frombuffer(b"".join(raw for _, raw in rest), np.uint8)]
+        for (piece, _), ids in zip(rest, self._encoded([raw for _, raw in rest]), strict=True):
+            self.known[piece] = ids.tobytes()
+
+    def _encoded(self, data: list[bytes], span: int = SPAN) -> list[np.ndarray]:
+        """Ids of byte strings.  Long ones are merged in overlapping parts, with longer parts where two of them share no token."""
+        overlap = span // 4
+        parts = [[raw[k : k + span + overlap] for k in range(0, max(1, len(raw) - overlap), span)] for raw in data]
+        merged = iter(self._merged([part for own in parts for part in own]))
+        found = [self._joined([next(merged) for _ in own], span) for own in parts]
+        rest = [k for k, ids in enumerate(found) if ids is None]
+        if rest:
+            for k, ids in zip(rest, self._encoded([data[k] for k in rest], 4 * span), strict=True):
+                found[k] = ids
+        return found
+
+    def _joined(self, parts: list[np.ndarray], span: int) -> np.ndarray | None:
+        """Ids of the whole from those of its parts; none if two neighbours share no token.
+
+        Ids are the whole's exactly when every two neighbours among them are the ids of
+        their own bytes.  Changing parts at a token of both keeps all neighbours.
+        """
+        taken, ids, first = [], parts[0], 0
+        ends = np.cumsum(self.size_of[ids])
+        for k, after in enumerate(parts[1:], 1):
+            own = k * span + np.cumsum(self.size_of[after])
+            _, i, j = np.intersect1d(ends, own, assume_unique=True, return_indices=True)
+            same = np.flatnonzero(ids[i] == after[j])
+            if not len(same):
+                return None
+            at = same[len(same) // 2]
+            taken.append(ids[first : i[at] + 1])
+            ids, ends, first = after, own, j[at] + 1
+        return np.concatenate([*taken, ids[first:]])
+
+    def _merged(self, data: list[bytes]) -> list[np.ndarray]:
+        """Ids of byte strings after all merges."""
+        sizes = np.array([len(raw) for raw in data])
+        tokens = self.bytes_of[np.frombuffer(b"".join(data), np.uint8)]
         places = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        self._table("pieces", piece=pa.array(np.repeat(np.arange(len(rest)), sizes)), place=pa.array(places), token=pa.array(tokens))
+        self._table("pieces", piece=pa.array(np.repeat(np.arange(len(data)), sizes)), place=pa.array(places), token=pa.array(tokens))
         found = self.db.sql(MERGE_SQL).to_arrow_table()
         ids = found["ids"].combine_chunks()
         flat, edges = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+        out: list[np.ndarray] = [flat[:0]] * len(data)
         for piece, a, b in zip(found["piece"].to_pylist(), edges[:-1], edges[1:], strict=True):
-            self.known[rest[piece][0]] = flat[a:b].tobytes()
+            out[piece] = flat[a:b]
+        return out
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null and empty texts have none."""

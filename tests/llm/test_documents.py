@@ -105,6 +105,18 @@ def test_byte_pairs_equal_tiktoken(spark):
         assert hashlib.sha256(rows[doc].decoded).digest() == hashlib.sha256((text or "").encode()).digest()
 
 
+def test_byte_pairs_of_long_unbroken_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    pairs = byte_pairs.BytePairs(open(path, encoding="ascii").read())
+    own = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=pairs.ranks, special_tokens={})
+    rng = random.Random(8)
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "etaoin", "ab", "a", "的一是不了人我在有他这中大来上国", "éèàüßñ", "สวัสดีครับ"]
+    texts = ["".join(rng.choices(letters, k=rng.randrange(300, 5000))) for letters in alphabets for _ in range(4)]
+    texts += ["thequickbrownfox" * 300, "=" * 3001, "".join(rng.choices(alphabets[0], k=100_000))]
+    for text, ids in zip(texts, pairs.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == own.encode_ordinary(text)
+
+
 @pytest.mark.parametrize(("text", "want"), [
     (None, (0, 0, 0, 0, 0)),
     ("a b\n\na b\n#x", (5, 6, 1, 1, 0)),
