@@ -28,7 +28,7 @@ _SCORED_AT_ONCE = 500
 def _structure(text: str | None, length: float | None) -> list[float]:
     """Structure statistics as shares, and the length that the table records, all of about unit size."""
     text = text or ""
-    words, chars, symbols, lines, repeated = text_statistics(text)
+    words, chars, symbols, lines, repeated, _ = text_statistics(text)
     sample = max(1, words)
     shouted = sum(map(text.count, "EANIRT")) / max(1, sum(map(text.lower().count, "eanirt")))
     recorded = float(length) if length is not None and length == length and length > 0 else 0.0

@@ -26,13 +26,13 @@ OUTLIERS = 0.02
 
 
 def forest_features(statistics: np.ndarray) -> np.ndarray:
-    """Characters a word and symbols a character: the forest's view of ``STATISTICS``.
+    """Characters a word, symbols a character and stutters a word: the forest's view of ``STATISTICS``.
 
-    Length and repetition have limits of their own; honest documents vary in them so
-    much that the forest would call the longest ones anomalous.
+    Length, repeated lines and passages have limits of their own or none; honest
+    documents vary in them so much that the forest would call some of these anomalous.
     """
-    words, chars, symbols = statistics[:, 0], statistics[:, 1], statistics[:, 2]
-    return np.stack([chars / np.maximum(words, 1), symbols / np.maximum(chars, 1)], 1)
+    words, chars = np.maximum(statistics[:, 0], 1), np.maximum(statistics[:, 1], 1)
+    return np.stack([statistics[:, 1] / words, statistics[:, 2] / chars, statistics[:, 5] / words], 1)
 
 
 def base_failed(statistics: np.ndarray) -> np.ndarray:

@@ -1,13 +1,15 @@
-"""Rule statistics of whole texts: length, symbols, repeated lines and repeated word windows."""
+"""Rule statistics of whole texts: length, symbols, repeated lines, repeated word windows and words said twice in a row."""
 
 from __future__ import annotations
 
+import operator
+
 import numpy as np
 
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 _SPACES = " \t\n\x0b\x0c\r"
-STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stutters"]
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -32,10 +34,10 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(edges[:-1])))
 
 
-def text_statistics(text: str | None) -> tuple[int, int, int, int, int]:
+def text_statistics(text: str | None) -> tuple[int, int, int, int, int, int]:
     """``STATISTICS`` of one text; null and empty texts have zeros."""
     if not text:
-        return 0, 0, 0, 0, 0
+        return 0, 0, 0, 0, 0, 0
     words = text.encode("utf-8", "surrogatepass").split()
     lines = [line for line in text.split("\n") if line.strip(_SPACES)]
     return (
@@ -44,6 +46,5 @@ def text_statistics(text: str | None) -> tuple[int, int, int, int, int]:
         sum(map(text.count, SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated_words(words),
+        sum(map(operator.eq, words, words[1:])),
     )
-
-

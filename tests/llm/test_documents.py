@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopfunnel.llm import byte_pairs, licences, near_copies, packing, quality_model, quality_rules, toxicity
@@ -118,10 +119,11 @@ def test_byte_pairs_of_long_unbroken_words():
 
 
 @pytest.mark.parametrize(("text", "want"), [
-    (None, (0, 0, 0, 0, 0)),
-    ("a b\n\na b\n#x", (5, 6, 1, 1, 0)),
-    ("1 2 3 4 5 6 7 8 " * 2, (16, 16, 0, 0, 16)),
-    ("1 2 3 4 5 6 7 8 x 1 2 3 4 5 6 7 8 9", (18, 18, 0, 0, 16)),
+    (None, (0, 0, 0, 0, 0, 0)),
+    ("a b\n\na b\n#x", (5, 6, 1, 1, 0, 0)),
+    ("1 2 3 4 5 6 7 8 " * 2, (16, 16, 0, 0, 16, 0)),
+    ("so so so it it is", (6, 12, 0, 0, 0, 3)),
+    ("1 2 3 4 5 6 7 8 x 1 2 3 4 5 6 7 8 9", (18, 18, 0, 0, 16, 0)),
 ])
 def test_text_statistics(text, want):
     assert text_statistics(text) == want
@@ -246,8 +248,32 @@ def accuracy(spark, folder: str, job, label: str) -> float:
 
 
 def test_held_out_accuracy(spark, data_root):
-    assert accuracy(spark, str(data_root / "sf0.1"), quality_model.scored_documents, "quality") > 0.97
-    assert accuracy(spark, str(data_root / "sf0.1"), toxicity.scored_documents, "toxic") > 0.9
+    folder = str(data_root / "sf0.1")
+    assert accuracy(spark, folder, quality_model.scored_documents, "quality") > 0.97
+    toxic = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
+    pairs = toxicity.scored_documents(spark, folder).where("held_out").join(toxic, "doc_id").select("predicted", "toxic").collect()
+    caught = sum(r.predicted and r.toxic for r in pairs)
+    assert caught >= 0.55 * sum(r.toxic for r in pairs) and caught >= 0.7 * sum(r.predicted for r in pairs)
+
+
+def test_rules_reject_labelled_junk_and_keep_good_texts(spark, data_root):
+    labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet")).where("quality is not null").select("doc_id", "quality")
+    judged = quality_rules.judged_documents(spark, str(data_root / "sf0.1")).where("not base_failed").join(labels, "doc_id")
+    kept = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[0] <= 0.1 and kept[1] >= 0.98
+
+
+def test_text_operators_on_an_empty_table(spark):
+    none = documents(spark, ["x"]).limit(0)
+    labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    results = [
+        none.select(toxicity.toxicity_score(toxicity.fit_toxicity(none, labels))),
+        none.select(quality_rules.quality_verdict(quality_rules.fit_rules(none, labels))),
+        byte_pairs.encode_documents(none, ranks),
+        licences.scan_licences(none),
+    ]
+    assert [r.count() for r in results] == [0] * 4
 
 
 def test_models_without_labels_score_odd_texts(spark):
