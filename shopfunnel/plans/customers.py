@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfunnel.operators import audiences as au
+from shopfunnel.operators import retention as rt
 from shopfunnel.operators.funnel import funnel_metrics
 from shopfunnel.operators.journeys import channel_attribution as attribute_sales
 from shopfunnel.operators.reports import default_period, session_facts
@@ -38,3 +39,18 @@ def crawler_users(spark: SparkSession, data_dir: str) -> DataFrame:
     crawlers = materialize(au.crawler_users(events), "crawler_users")
     funnels_without(events, crawlers, run_dir(spark, "crawler_funnels"))
     return crawlers
+
+
+def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which entry pages lead to a product and a purchase, and which lose visitors at once."""
+    return rt.landing_page_performance(read_events(spark, data_dir), *default_period())
+
+
+def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users seen in the 1, 7 and 28 days up to each date of the period, by device."""
+    return rt.active_users(read_events(spark, data_dir), *default_period())
+
+
+def buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers of each first week buy again, and what they have spent, week by week."""
+    return rt.buyer_cohorts(read_events(spark, data_dir), *default_period())

@@ -14,6 +14,7 @@ from shopfunnel.operators import products as pr_ops
 from shopfunnel.operators import quality as qa_ops
 from shopfunnel.operators import reports as rp_ops
 from shopfunnel.operators import restatement as rs_ops
+from shopfunnel.operators import retention as rt_ops
 from shopfunnel.operators import revenue_drops as rd_ops
 from shopfunnel.plans import customers as cu
 from shopfunnel.plans import events as ev
@@ -51,6 +52,9 @@ CASES = [
     (cu.channel_attribution, jo_ops.CHANNEL_ATTRIBUTION_SQL),
     (cu.crawler_users, au_ops.CRAWLER_USERS_SQL),
     (cu.abandoned_carts, au_ops.ABANDONED_CARTS_SQL),
+    (cu.landing_page_performance, rt_ops.LANDING_PAGE_PERFORMANCE_SQL),
+    (cu.active_users, rt_ops.ACTIVE_USERS_SQL),
+    (cu.buyer_cohorts, rt_ops.BUYER_COHORTS_SQL),
     (qa.qa_event_name, qa_ops.QA_EVENT_NAME_SQL),
     (qa.qa_session_id, qa_ops.QA_SESSION_ID_SQL),
     (qa.qa_user_id, qa_ops.QA_USER_ID_SQL),
