@@ -12,10 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopfunnel.llm.text import utf8
 from shopfunnel.sources.tables import materialize, table_path
 
 FEWEST_DOCUMENTS = 10
@@ -26,21 +26,27 @@ _HELD_TERMS = 500_000
 _CELLS_AT_ONCE = 4_000_000
 
 
-def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term by ``lang`` and ``source``, in parts that add up."""
     found: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
 
-    def rows() -> Iterator[pd.DataFrame]:
+    def rows() -> Iterator[pa.RecordBatch]:
         for (lang, source), (counts, docs) in found.items():
-            terms = [t.decode("utf-8", "replace") for t in counts]
-            if terms:
-                yield pd.DataFrame({"lang": lang, "source": source, "term": terms, "count": list(counts.values()), "docs": [docs[t] for t in counts]})
+            if counts:
+                yield pa.record_batch({
+                    "lang": pa.repeat(lang, len(counts)),
+                    "source": pa.repeat(source, len(counts)),
+                    "term": pa.array(list(counts), pa.binary()).view(pa.string()),
+                    "count": pa.array(list(counts.values()), pa.int64()),
+                    "docs": pa.array(list(map(docs.__getitem__, counts)), pa.int64()),
+                })
         found.clear()
 
     held = 0
     for batch in batches:
-        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"], strict=True):
-            terms = utf8(text).translate(_TERM_BYTES).split()
+        texts = batch["text"].cast(pa.binary()).to_pylist()
+        for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), texts, strict=True):
+            terms = text.translate(_TERM_BYTES).split()
             counts, docs = found[lang, source]
             held -= len(counts)
             counts.update(terms)
@@ -150,7 +156,7 @@ def source_divergence(documents: DataFrame, fewest: int = FEWEST_DOCUMENTS, top:
     report holds anyway, is sent to every task.
     """
     docs = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counted = docs.mapInPandas(count_terms, "lang string, source string, term string, count long, docs long")
+    counted = docs.mapInArrow(count_terms, "lang string, source string, term string, count long, docs long")
     # Both groupings find a term's rows in one place, so they are moved once.
     terms = materialize(
         counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
