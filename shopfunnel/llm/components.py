@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfunnel.llm.hot_keys import join_totals
 from shopfunnel.sources.tables import materialize
 
 
@@ -14,11 +13,11 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def _star(edges: DataFrame, larger: bool, n_edges: int) -> DataFrame:
+def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Tie a node's larger (or smaller) neighbours to the least node in its neighbourhood."""
     around = _both_ways(edges) if larger else edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("n"))
-    tied = join_totals(around, least, "a", n_edges)
+    least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    tied = around.join(least, "a")
     if larger:
         moved = tied.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
@@ -30,14 +29,15 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
     """``(node, component)`` for every node of links ``(a, b)``; a component is named by its least node.
 
     Each round writes its links to the shared folder, so a lost executor costs one
-    round at most.  The links of a node with very many stay spread over the tasks.
+    round at most.  Nodes with very many links are pre-aggregated, and adaptive execution
+    splits their part of the join, so they are never gathered in one task.
     Links with a null end and links of a node to itself are ignored.
     """
     current = materialize(edges.select("a", "b").where("a <> b").distinct(), name)
-    before = (current.count(), None)
+    before = None
     while True:
-        current = materialize(_star(_star(current, True, before[0]), False, before[0]), name)
-        state = tuple(current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        current = materialize(_star(_star(current, larger=True), larger=False), name)
+        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
         before = state
