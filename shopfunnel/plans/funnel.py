@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shopfunnel.operators import friction as fr
 from shopfunnel.operators import funnel as fn
 from shopfunnel.operators import products as pr
+from shopfunnel.operators import session_steps as ss
+from shopfunnel.operators.reports import default_period
 from shopfunnel.sources.api_reports import decode_reports
 from shopfunnel.sources.tables import materialize, read_events, read_table
 
@@ -119,3 +121,13 @@ def item_view_to_cart(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel and UTC date of a session's start, sessions and purchasing sessions."""
     return pr.channel_daily_conversion(read_events(spark, data_dir))
+
+
+def funnel_step_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long sessions take from each stage to the next, by device."""
+    return ss.funnel_step_times(read_events(spark, data_dir), *default_period())
+
+
+def change_impact(spark: SparkSession, data_dir: str, changed_on: str = "2024-04-15") -> DataFrame:
+    """Whether a change shipped on mobile on ``changed_on`` moved its funnel, with desktop as the control group."""
+    return ss.change_impact(read_events(spark, data_dir), *default_period(), changed_on)

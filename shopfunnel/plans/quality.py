@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shopfunnel.operators import quality as qa
 from shopfunnel.operators.payloads import type_violations
 from shopfunnel.operators.reports import default_period, report_daily_revenue
+from shopfunnel.operators.silences import silent_tags as find_silences
 from shopfunnel.plans.concurrent import run_all
 from shopfunnel.sources.tables import read_events, read_table, run_dir
 from shopfunnel.sources.warehouse import read_csv, write_csv
@@ -193,6 +194,11 @@ def qa_zero_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.zero_revenue_days(daily, start.isoformat(), end.isoformat())
 
 
+def silent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each event's tag fired nothing on a device although visitors were active."""
+    return find_silences(read_events(spark, data_dir), *default_period())
+
+
 def main(argv: list[str] | None = None) -> int:
     args = sys.argv[1:] if argv is None else argv
     if len(args) != 1:

@@ -16,6 +16,8 @@ from shopfunnel.operators import reports as rp_ops
 from shopfunnel.operators import restatement as rs_ops
 from shopfunnel.operators import retention as rt_ops
 from shopfunnel.operators import revenue_drops as rd_ops
+from shopfunnel.operators import session_steps as ss_ops
+from shopfunnel.operators import silences as si_ops
 from shopfunnel.plans import customers as cu
 from shopfunnel.plans import events as ev
 from shopfunnel.plans import funnel as fn
@@ -75,6 +77,9 @@ CASES = [
     (qa.qa_contract_values, qa_ops.QA_CONTRACT_VALUES_SQL),
     (qa.qa_precedence, qa_ops.QA_PRECEDENCE_SQL),
     (qa.qa_stage_coverage, qa_ops.QA_STAGE_COVERAGE_SQL),
+    (fn.funnel_step_times, ss_ops.FUNNEL_STEP_TIMES_SQL),
+    (fn.change_impact, ss_ops.CHANGE_IMPACT_SQL),
+    (qa.silent_tags, si_ops.SILENT_TAGS_SQL),
 ]
 
 
