@@ -67,6 +67,33 @@ def bag(text: str | None, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.int32), (counts / max(1, counts.sum())).astype(np.float32)
 
 
+def _bags(texts: list[str | None], bits: int, fewest_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bags one after another, where each begins, and which buckets ``fewest_texts`` texts have; others are left out.
+
+    Two large arrays hold all bags: unlike many small ones, they go back to the system after training.
+    """
+    most = sum(min(len(GRAM_SIZES) * (len((text or "").lower()) + 2), 1 << bits) for text in texts)
+    buckets, shares = np.empty(most, np.int32), np.empty(most, np.float32)
+    spread_over = np.zeros(1 << bits, np.int32)
+    begins = np.zeros(len(texts) + 1, np.int64)
+    for n, text in enumerate(texts):
+        own, share = bag(text, bits)
+        begins[n + 1] = begins[n] + len(own)
+        buckets[begins[n] : begins[n + 1]], shares[begins[n] : begins[n + 1]] = own, share
+        spread_over[own] += 1
+    common = spread_over >= fewest_texts
+    end = 0
+    for n in range(len(texts)):
+        own, share = buckets[begins[n] : begins[n + 1]], shares[begins[n] : begins[n + 1]]
+        kept = common[own]
+        own, share = own[kept], share[kept]
+        begins[n], begin = end, end
+        end += len(own)
+        buckets[begin:end], shares[begin:end] = own, share
+    begins[-1] = end
+    return buckets[:end], shares[:end], begins, common
+
+
 def train(
     texts: list[str | None],
     labels: list[int],
@@ -90,12 +117,7 @@ def train(
         constant = 0.0 if len(truth) == 0 else float(np.log((truth.sum() + 0.5) / (len(truth) - truth.sum() + 0.5)))
         return SubwordModel(bits, np.zeros(1 << bits, np.float32), constant)
     rng = np.random.default_rng(seed)
-    bags = [bag(text, bits) for text in texts]
-    spread_over = np.zeros(1 << bits, np.int32)
-    for buckets, _ in bags:
-        spread_over[buckets] += 1
-    common = spread_over >= fewest_texts
-    bags = [(buckets[common[buckets]], shares[common[buckets]]) for buckets, shares in bags]
+    all_buckets, all_shares, begins, common = _bags(texts, bits, fewest_texts)
     table = rng.normal(0, 0.1, (1 << bits, width)).astype(np.float32) * common[:, None]
     softmax = rng.normal(0, 0.5, (width, 2)).astype(np.float32)
     bias = np.log(np.bincount(truth, minlength=2) / len(truth)).astype(np.float32)
@@ -108,9 +130,9 @@ def train(
         order = rng.permutation(len(truth))
         for begin in range(0, len(order), batch):
             rows = order[begin : begin + batch]
-            sizes = np.array([len(bags[r][0]) for r in rows])
-            buckets = np.concatenate([bags[r][0] for r in rows])
-            shares = np.concatenate([bags[r][1] for r in rows])
+            sizes = begins[rows + 1] - begins[rows]
+            buckets = np.concatenate([all_buckets[begins[r] : begins[r + 1]] for r in rows])
+            shares = np.concatenate([all_shares[begins[r] : begins[r + 1]] for r in rows])
             owner = np.repeat(np.arange(len(rows)), sizes)
             pooled = np.stack([np.bincount(owner, shares * table[buckets, k], len(rows)) for k in range(width)], 1)
             logits = pooled @ softmax + bias
