@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopfunnel.operators import audiences as au
+from shopfunnel.operators import cart_scores as cs
 from shopfunnel.operators import retention as rt
+from shopfunnel.operators.events import utc_date
 from shopfunnel.operators.funnel import funnel_metrics
 from shopfunnel.operators.journeys import channel_attribution as attribute_sales
 from shopfunnel.operators.reports import default_period, session_facts
@@ -54,3 +58,21 @@ def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers of each first week buy again, and what they have spent, week by week."""
     return rt.buyer_cohorts(read_events(spark, data_dir), *default_period())
+
+
+def learn_cart_scores(carts: DataFrame, folder: str, held_out_from: str) -> DataFrame:
+    """Score ``carts`` by a model of those begun before ``held_out_from``; save it and its held-out figures below ``folder``.
+
+    ``PipelineModel.load`` of ``folder``/model gives the model to a later run, which scores new carts with ``score_carts``.
+    """
+    cs.fit_cart_model(carts.where(utc_date("first_ms") < F.lit(held_out_from).cast("date"))).save(f"{folder}/model")
+    scored = cs.score_carts(carts, PipelineModel.load(f"{folder}/model"), held_out_from)
+    figures = cs.held_out_figures(scored)
+    carts.sparkSession.createDataFrame([tuple(figures.values())], "pairs_in_order double, mean_excess double").write.json(f"{folder}/held_out_figures")
+    return scored
+
+
+def score_carts(spark: SparkSession, data_dir: str, held_out_from: str = "2024-05-03") -> DataFrame:
+    """How likely each cart ends in a purchase, from what is known at its first item."""
+    carts = materialize(cs.cart_features(read_events(spark, data_dir), *default_period()), "cart_features")
+    return learn_cart_scores(carts, run_dir(spark, "score_carts"), held_out_from)
