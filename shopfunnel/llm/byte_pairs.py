@@ -113,6 +113,8 @@ class BytePairs:
         Ids are the whole's exactly when every two neighbours among them are the ids of
         their own bytes.  Changing parts at a token of both keeps all neighbours.
         """
+        if len(parts) == 1:
+            return parts[0]
         taken, ids, first = [], parts[0], 0
         ends = np.cumsum(self.size_of[ids])
         for k, after in enumerate(parts[1:], 1):
