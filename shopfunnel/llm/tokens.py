@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import struct
 
@@ -12,14 +13,17 @@ _ENCODERS: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering up to ``keep`` words.
+    """Encodes texts word by word, remembering about ``keep`` words.
+
+    The memory stays with its worker after packing, about 250 bytes a word.  When it is
+    full, the half learned first stays: common words are met early, rare ones throughout.
 
     It fits vocabularies whose pre-tokenizer never joins characters across white
     space and which ignore A-Z case: there a text's ids are its words' ids in a row.
     Ids are little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, definition: str, keep: int = 2_000_000):
+    def __init__(self, definition: str, keep: int = 400_000):
         # Spark runs a worker on every core already; the tokenizer's own threads only wait for each other
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
@@ -43,7 +47,7 @@ class WordEncoder:
             data = (text or "").encode("utf-8", "replace")
             split.append((data if any(s in data.lower() for s in self.specials) else data.lower()).split())
         if len(self.known) > self.keep:
-            self.known.clear()
+            self.known = dict(itertools.islice(self.known.items(), self.keep // 2))
         known = self.known
         new = set().union(*split).difference(known)
         if new:
