@@ -9,9 +9,11 @@ shuffle.  Each task then writes files for one or a few dates only.
 
 from __future__ import annotations
 
+import gzip
 import itertools
 import json
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,6 +28,7 @@ from shopfunnel.schema import EVENT_COLUMNS, EVENT_SCHEMA
 # Microsecond timestamps survive a JSON round trip only with an explicit pattern.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 NO_EVENT_TIME = "no event time"
+_GZIP = b"\x1f\x8b"
 
 
 def typed_events(raw: DataFrame) -> DataFrame:
@@ -131,18 +134,20 @@ def _file_elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"], strict=True):
             try:
-                elements = array_elements(content.decode("utf-8"))
+                data = gzip.decompress(content) if content.startswith(_GZIP) else content
+                elements = array_elements(data.decode("utf-8"))
                 while part := list(itertools.islice(elements, 10_000)):
                     yield pd.DataFrame({"element": part})
-            except ValueError as error:
+            except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
                 raise ValueError(f"{path} is not one JSON array of objects: {error}") from error
 
 
 def read_event_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one JSON array of event objects under the declared event schema; absent fields are null.
 
-    An empty array gives no rows.  A file that is anything else fails the job, as does a missing path.
-    Such a file cannot be split, so one task reads it, and it must stay below 2 GB.
+    Files may be gzipped.  An empty array gives no rows.  A file that is anything else fails the job, as
+    does a missing path.  Such a file cannot be split: one task holds it in memory several times over, so
+    dumps are best cut into files of some ten MB, and none may reach 2 GB.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     # a scan passes over files without any byte

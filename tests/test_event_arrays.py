@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 import math
 
@@ -42,3 +43,12 @@ def test_other_files_fail_the_job(spark, tmp_path, text):
 def test_missing_path_fails(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_event_arrays(spark, str(tmp_path / "none")).collect()
+
+
+def test_gzipped_arrays_are_read(spark, tmp_path):
+    packed = gzip.compress(json.dumps([EVENT, EVENT]).encode())
+    (tmp_path / "a.json.gz").write_bytes(packed)
+    assert read_event_arrays(spark, str(tmp_path)).where("revenue = 2.5").count() == 2
+    (tmp_path / "b.json.gz").write_bytes(packed[:-12])
+    with pytest.raises(Exception, match="not one JSON array"):
+        read_event_arrays(spark, str(tmp_path)).collect()
