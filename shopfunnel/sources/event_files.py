@@ -28,6 +28,8 @@ from shopfunnel.schema import EVENT_COLUMNS, EVENT_SCHEMA
 # Microsecond timestamps survive a JSON round trip only with an explicit pattern.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 NO_EVENT_TIME = "no event time"
+# A compressed file cannot be split, so one task reads it.
+EXPORTED_ROWS = 1_000_000
 _GZIP = b"\x1f\x8b"
 
 
@@ -89,11 +91,13 @@ def read_landed(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def export_json(events: DataFrame, path: str) -> None:
-    """Write events as JSON Lines, leaving null fields out of each object."""
+    """Write events as gzipped JSON Lines, leaving null fields out of each object."""
     (
         events.write.mode("overwrite")
         .option("ignoreNullFields", True)
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        .option("compression", "gzip")
+        .option("maxRecordsPerFile", EXPORTED_ROWS)
         .json(path)
     )
 

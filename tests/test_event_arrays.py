@@ -8,10 +8,10 @@ import json
 import math
 
 import pytest
-from helpers import rows_of
+from helpers import events, rows_of
 
 from shopfunnel.schema import EVENT_COLUMNS
-from shopfunnel.sources.event_files import read_event_arrays
+from shopfunnel.sources.event_files import export_json, read_event_arrays, read_event_json
 
 EVENT = {"event_name": "purchase", "session_id": "", "item_name": "  Café \u2028 ]},{ \"x\" ", "revenue": 2.5, "timestamp_ms": 5, "received_at": "2024-03-01T10:00:00.123456Z"}
 
@@ -52,3 +52,11 @@ def test_gzipped_arrays_are_read(spark, tmp_path):
     (tmp_path / "b.json.gz").write_bytes(packed[:-12])
     with pytest.raises(Exception, match="not one JSON array"):
         read_event_arrays(spark, str(tmp_path)).collect()
+
+
+def test_exported_lines_are_gzipped_and_come_back(spark, tmp_path):
+    path = str(tmp_path / "out")
+    export_json(events(spark, [{"event_name": "purchase", "item_name": "Café \u2028"}]), path)
+    text = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "out").glob("part-*.json.gz"))
+    assert json.loads(text) == {"event_name": "purchase", "item_name": "Café \u2028"}
+    assert rows_of(read_event_json(spark, path).select("event_name", "price")) == [("purchase", None)]
