@@ -82,11 +82,13 @@ def _merge(spark: SparkSession, table_dir: str, merged_dir: str, small: DataFram
     """Write the rows of ``small`` files to merged ones, then list the files replaced."""
     run = f"run={uuid.uuid4().hex}"
     parts = small.groupBy("utc_date", "part").agg(F.sum("row_count").alias("row_count"))
+    # each merged file is written by a task of its own; the list of small files is short
+    numbered = small.select("file", "part", (F.dense_rank().over(Window.orderBy("utc_date", "part")) - 1).alias("task"))
     rows = _rows_with_files(spark, table_dir, merged_dir).where(F.col("bytes") < small_bytes)
     (
-        rows.join(small.select("file", "part"), "file")
+        rows.join(F.broadcast(numbered), "file")
+        .repartitionById(parts.count(), "task")
         .select(*TABLE_COLUMNS, "part")
-        .repartition(parts.count(), "utc_date", "part")
         .write.partitionBy("utc_date", "part")
         .parquet(f"{merged_dir}/data/{run}")
     )

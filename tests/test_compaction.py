@@ -7,6 +7,7 @@ import uuid
 
 import pytest
 from helpers import events, rows_of
+from pyspark.sql import functions as F
 
 from shopfunnel.plans.streams import ingest_stream
 from shopfunnel.sources import compaction
@@ -90,3 +91,21 @@ def test_replaced_files_are_not_read(spark, table):
     leaves = plan.collectLeaves()
     scans = [leaves.apply(i) for i in range(leaves.size())]
     assert [s.selectedPartitions().totalNumberOfFiles() for s in scans] == [0, 1]
+
+
+def test_each_merged_file_has_a_task_of_its_own(spark, table, monkeypatch):
+    events_dir, merged_dir, land = table
+    for _ in range(2):
+        land(*range(12))
+    tasks = []
+    frame = type(spark.range(0))
+    dealt = frame.repartitionById
+
+    def watched(self, *how):
+        out = dealt(self, *how)
+        tasks.extend(rows_of(out.select("utc_date", F.spark_partition_id()).distinct()))
+        return out
+
+    monkeypatch.setattr(frame, "repartitionById", watched)
+    compaction.compact_event_table(spark, events_dir, merged_dir)
+    assert len(tasks) == 12 == len({task for _, task in tasks})
