@@ -97,6 +97,7 @@ def export_json(events: DataFrame, path: str) -> None:
         .option("ignoreNullFields", True)
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .option("compression", "gzip")
+        .option("zlib.compress.level", "BEST_SPEED")
         .option("maxRecordsPerFile", EXPORTED_ROWS)
         .json(path)
     )
