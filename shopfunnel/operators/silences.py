@@ -10,21 +10,24 @@ from shopfunnel.schema import STAGE_NAMES
 
 DEVICES = ("desktop", "mobile", "tablet")
 MINUTE_MS = 60_000
+# Each row is compared with every event's firings, so a task's memory is several times its rows.
+ROWS_A_TASK = 250_000
 
 
-def _last_firings(rows: DataFrame) -> DataFrame:
+def _last_firings(rows: DataFrame, tasks: int) -> DataFrame:
     """Each row with the time of every event's last firing on its device up to then, null before the first.
 
-    The search runs within single minutes; firings of earlier minutes come from a table of one row per device and minute.
+    The search runs within single minutes, dealt over ``tasks`` tasks.  Each minute begins with a row that
+    has the last firings of earlier minutes and neither time nor session.
     """
     fired = {s: F.when(F.col("event_name") == s, F.col("timestamp_ms")) for s in STAGE_NAMES}
     minutes = rows.groupBy("device_category", "minute").agg(*[F.max(fired[s]).alias(s) for s in STAGE_NAMES])
     earlier = Window.partitionBy("device_category").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = minutes.select("device_category", "minute", *[F.max(s).over(earlier).alias(f"{s}_earlier") for s in STAGE_NAMES])
+    first = minutes.select("device_category", "minute", *[F.max(s).over(earlier).alias(s) for s in STAGE_NAMES])
+    rows = rows.select("device_category", "minute", "session_id", "timestamp_ms", *[fired[s].alias(s) for s in STAGE_NAMES])
+    dealt = rows.unionByName(first, allowMissingColumns=True).repartition(tasks, "device_category", "minute")
     so_far = Window.partitionBy("device_category", "minute").orderBy("timestamp_ms")  # rows of one time see each other
-    return rows.join(minutes, ["device_category", "minute"]).select(
-        "device_category", "session_id", "timestamp_ms", *[F.coalesce(F.max(fired[s]).over(so_far), f"{s}_earlier").alias(s) for s in STAGE_NAMES]
-    )
+    return dealt.select("device_category", "session_id", "timestamp_ms", *[F.max(s).over(so_far).alias(s) for s in STAGE_NAMES])
 
 
 def silent_tags(events: DataFrame, start, end) -> DataFrame:
@@ -37,7 +40,8 @@ def silent_tags(events: DataFrame, start, end) -> DataFrame:
     rows = events.where(date_range_filter(start, end) & F.col("device_category").isin(*DEVICES))
     active = rows.select("device_category", "session_id", "timestamp_ms", "event_name", F.floor(F.col("timestamp_ms") / MINUTE_MS).alias("minute"))
     silences = F.array(*[F.struct(F.lit(s).alias("event_name"), F.col(s).alias("since")) for s in STAGE_NAMES])
-    inside = _last_firings(active).select("device_category", "session_id", "timestamp_ms", F.inline(silences))
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, -(-events.count() // ROWS_A_TASK))
+    inside = _last_firings(active, tasks).select("device_category", "session_id", "timestamp_ms", F.inline(silences))
     inside = inside.where("session_id IS NOT NULL AND NOT since <=> timestamp_ms")
     counted = inside.groupBy("event_name", "device_category", "since").agg(F.count_distinct("session_id").alias("sessions"))
     longest = counted.groupBy("event_name", "device_category").agg(F.min(F.struct((-F.col("sessions")).alias("fewest"), "since")).alias("silence"))

@@ -67,3 +67,13 @@ def test_silence_with_the_most_sessions(spark):
     assert got["view_item", "mobile"] == (0, None, None, 6)
     assert got["purchase", "tablet"] == (0, None, None, 1)
     assert got["purchase", "desktop"] == (0, None, None, 0)
+
+
+def test_silences_are_searched_by_more_tasks_over_more_rows(spark, monkeypatch):
+    rows = [e for i in range(8) for e in visit(f"s{i}", "mobile", 0, 20_000, 70_000, start=MARCH + i * 90_000)]
+    frame = events(spark, rows)
+    want = rows_of(silences.silent_tags(frame, *PERIOD))
+    monkeypatch.setattr(silences, "ROWS_A_TASK", len(rows) / 61)
+    found = silences.silent_tags(frame, *PERIOD)
+    assert "Repartition" in (plan := found._jdf.queryExecution().logical().toString()) and "], 61" in plan
+    assert rows_of(found) == want
