@@ -18,8 +18,9 @@ from shopfunnel.streaming import events as st
 def ingest_stream(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None) -> DataFrame:
     """Land the event files under ``source`` into ``out``/events (by UTC date) and ``out``/quarantine."""
     stream = st.read_event_stream(spark, source, files_per_trigger)
-    for q in st.start_ingest(stream, f"{out}/events", f"{out}/quarantine", f"{out}/checkpoints"):
-        st.run_to_end(q)
+    with st.folders_written_at_once(spark):
+        for q in st.start_ingest(stream, f"{out}/events", f"{out}/quarantine", f"{out}/checkpoints"):
+            st.run_to_end(q)
     return spark.read.parquet(f"{out}/events")
 
 
@@ -32,7 +33,8 @@ def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_stream(spark: SparkSession, source: str, plan: DataFrame, out: str) -> DataFrame:
     required = required_parameters(plan)
     stream = st.read_event_stream(spark, source)
-    st.run_to_end(st.start_validation(stream, required, f"{out}/validated", f"{out}/checkpoints"))
+    with st.folders_written_at_once(spark):
+        st.run_to_end(st.start_validation(stream, required, f"{out}/validated", f"{out}/checkpoints"))
     validated = spark.read.parquet(f"{out}/validated")
     # partition values are text in the folder names
     return validated.select(*st.VALIDATED_COLUMNS, "event_ts", "missing_params", validated["valid"].cast("boolean").alias("valid"))

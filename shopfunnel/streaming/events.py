@@ -16,7 +16,9 @@ or repeating rows:
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ from shopfunnel.sources.event_files import typed_events
 from shopfunnel.sources.tables import path_exists
 
 DEDUP_DAYS = 7
+# Files a writing task keeps open; rows of further folders are sorted first.
+OPEN_FILES = 100
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 VALIDATED_COLUMNS = ("event_name", "session_id", "user_pseudo_id", "device_category", "timestamp_ms", "transaction_id", "received_at")
@@ -62,6 +66,18 @@ def landed_stream(events: DataFrame) -> DataFrame:
     return typed_events(events.where(F.col("timestamp_ms").isNotNull()))
 
 
+@contextlib.contextmanager
+def folders_written_at_once(spark: SparkSession) -> Iterator[None]:
+    """Tasks that write within keep a file open for each folder, where they would else sort their rows by folder in memory."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def start_ingest(events: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str, once: bool = True) -> list[StreamingQuery]:
     """Append timed rows to ``table_dir`` partitioned by ``utc_date``, and untimed rows to the quarantine."""
     trigger = {"availableNow": True} if once else {"processingTime": "1 minute"}

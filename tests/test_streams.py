@@ -96,3 +96,11 @@ def test_landing_returns_every_column(spark, odd):
     landed = js.stream_ingest_events(spark, odd)
     assert landed.columns == [*EVENT_COLUMNS, "event_ts", "utc_date"]
     assert rows_of(landed) == rows_of(typed_events(read_events(spark, odd).where("timestamp_ms IS NOT NULL")))
+
+
+def test_landing_keeps_files_open_instead_of_sorting(spark, odd, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during, run = spark.conf.get(setting), [], st.run_to_end
+    monkeypatch.setattr(st, "run_to_end", lambda query: (during.append(int(spark.conf.get(setting))), run(query)))
+    js.ingest_stream(spark, stream_path(odd, "shop_events"), _out(spark))
+    assert during == [st.OPEN_FILES] * 2 and spark.conf.get(setting) == before
