@@ -73,7 +73,7 @@ def test_silences_are_searched_by_more_tasks_over_more_rows(spark, monkeypatch):
     rows = [e for i in range(8) for e in visit(f"s{i}", "mobile", 0, 20_000, 70_000, start=MARCH + i * 90_000)]
     frame = events(spark, rows)
     want = rows_of(silences.silent_tags(frame, *PERIOD))
-    monkeypatch.setattr(silences, "ROWS_A_TASK", len(rows) / 61)
+    monkeypatch.setattr(silences, "ROWS_A_TASK", 1)
     found = silences.silent_tags(frame, *PERIOD)
-    assert "Repartition" in (plan := found._jdf.queryExecution().logical().toString()) and "], 61" in plan
+    assert "Repartition" in (plan := found._jdf.queryExecution().logical().toString()) and f"], {len(rows)}" in plan
     assert rows_of(found) == want
