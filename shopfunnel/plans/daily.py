@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import sys
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,7 +28,7 @@ from shopfunnel.plans.quality import audit_tracking_plan, run_suite, write_audit
 from shopfunnel.plans.reports import DATABASE, load_reports, publish_marts, report_files
 from shopfunnel.schema import REPORT_NAMES
 from shopfunnel.sources.api_reports import decode_reports, latest_runs
-from shopfunnel.sources.event_files import land_events
+from shopfunnel.sources.event_files import land_events, read_landed
 from shopfunnel.sources.tables import read_events, read_table, run_dir
 from shopfunnel.sources.warehouse import read_csv, write_csv
 
@@ -96,10 +97,23 @@ def funnel_friction_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOG_SCHEMA = "step int, name string, status string, rows bigint, seconds double, output string"
+STEPS = (
+    "land_events",
+    "flatten_tag_pushes",
+    "quality_suite",
+    "tracking_plan",
+    "quality_gate",
+    "load_api_reports",
+    "build_report_tables",
+    "publish_marts",
+    "funnel_friction",
+)
+# A step's status, rows and output place.
+Outcome = tuple[str, int | None, str]
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, enforce_gate: bool = True, as_of: str = rp.DEFAULT_AS_OF) -> DataFrame:
-    """The daily flow in order, returning one log row per step.
+    """The daily flow, returning one log row per step.
 
     1 land events, 2 flatten tag pushes, 3 quality suite, 4 tracking-plan
     audit, 5 gate, 6 load the pulled reports, 7 compute and load the reports from
@@ -108,67 +122,73 @@ def daily_refresh(spark: SparkSession, data_dir: str, enforce_gate: bool = True,
     Tracking-plan breaches are reported, not gated.  With ``enforce_gate`` a failed
     quality verdict stops the flow after step 5 (later steps are logged as
     skipped); without it the verdict is logged and the flow goes on.
+
+    Steps that read nothing of one another run at the same time: 1 to 4, then 6, 7
+    and 9, then 8.  Each step's ``seconds`` are from its own start to its end.
     """
     out = run_dir(spark, "daily_refresh")
-    log: list[tuple] = []
+    raw = read_events(spark, data_dir)
+    pushes = read_table(spark, data_dir, "tag_pushes")
 
-    def record(name: str, status: str, rows: int | None, started: float, output: str = "") -> None:
-        log.append((len(log) + 1, name, status, rows, round(time.time() - started, 3), output))
+    def timed(step: Callable[[], Outcome]) -> Callable[[], tuple]:
+        def job() -> tuple:
+            started = time.time()
+            status, rows, output = step()
+            return status, rows, round(time.time() - started, 3), output
 
-    t = time.time()
-    raw = read_events(spark, data_dir)
-    events = land_events(raw, f"{out}/events", f"{out}/quarantine")
-    record("land_events", "ok", events.count(), t, f"{out}/events")
+        return job
 
-    t = time.time()
-    pushes = read_table(spark, data_dir, "tag_pushes")
-    flat = land_pushes(pushes, f"{out}/tag_pushes")
-    record("flatten_tag_pushes", "ok", flat.count(), t, f"{out}/tag_pushes")
-
-    t = time.time()
-    suite = run_suite(raw, f"{out}/quality")
-    summary = suite.summary.first()
-    record("quality_suite", "passed" if summary["passed"] else "failed", summary["total_checks"], t, f"{out}/quality")
-
-    t = time.time()
-    audit = write_audit(audit_tracking_plan(raw, pushes, read_table(spark, data_dir, "tracking_plan")), f"{out}/tracking_plan")
-    broken = audit.where("status = 'FAIL'").count()
-    record("tracking_plan", "breached" if broken else "kept", broken, t, f"{out}/tracking_plan")
-
-    t = time.time()
-    gate_open = bool(summary["passed"])
-    record("quality_gate", "open" if gate_open else ("closed" if enforce_gate else "overridden"), None, t)
-    names = ["load_api_reports", "build_report_tables", "publish_marts", "funnel_friction"]
-    if not gate_open and enforce_gate:
-        for n in names:
-            record(n, "skipped", None, time.time())
-        return spark.createDataFrame(log, LOG_SCHEMA)
-
-    t = time.time()
-    rows = read_table(spark, data_dir, "api_report_rows")
-    ends = {
-        r["report_name"]: r["end"]
-        for r in latest_runs(rows).groupBy("report_name").agg({"date_range_end": "max"}).withColumnRenamed("max(date_range_end)", "end").collect()
-    }
-    manifest = load_reports(decode_reports(rows), DATABASE, f"{out}/pulled", {n: ends.get(n) for n in REPORT_NAMES}, folder=f"{out}/reports")
-    total = manifest.where("table_name = 'total'").first()
-    record("load_api_reports", "ok", total["row_count"], t, f"{DATABASE}.*")
-
-    t = time.time()
-    start, end = rp.default_period(as_of)
-    facts_path = f"{out}/session_facts"
-    rp.session_facts(events, start, end).write.parquet(facts_path)
-    built = rp.event_reports(events, start, end, as_of, spark.read.parquet(facts_path))
-    manifest = load_reports(built, f"{DATABASE}_from_events", f"{out}/built", {n: as_of for n in REPORT_NAMES})
-    record("build_report_tables", "ok", manifest.where("table_name = 'total'").first()["row_count"], t, f"{DATABASE}_from_events.*")
-
-    t = time.time()
-    views = publish_marts(spark, report_files(f"{out}/reports"), f"{out}/marts")
-    record("publish_marts", "ok", views.count(), t, f"{out}/marts")
-
-    t = time.time()
-    recs = friction_outputs(events, read_table(spark, data_dir, "friction_playbook"), f"{out}/funnel")
-    record("funnel_friction", "ok", recs.count(), t, f"{out}/funnel")
+    def run_steps(**steps: Callable[[], Outcome]) -> dict[str, tuple]:
+        return run_all({name: timed(step) for name, step in steps.items()})
+
+    def land() -> Outcome:
+        return "ok", land_events(raw, f"{out}/events", f"{out}/quarantine").count(), f"{out}/events"
+
+    def flatten() -> Outcome:
+        return "ok", land_pushes(pushes, f"{out}/tag_pushes").count(), f"{out}/tag_pushes"
+
+    def check() -> Outcome:
+        summary = run_suite(raw, f"{out}/quality").summary.first()
+        return "passed" if summary["passed"] else "failed", summary["total_checks"], f"{out}/quality"
+
+    def audit_plan() -> Outcome:
+        audit = write_audit(audit_tracking_plan(raw, pushes, read_table(spark, data_dir, "tracking_plan")), f"{out}/tracking_plan")
+        broken = audit.where("status = 'FAIL'").count()
+        return "breached" if broken else "kept", broken, f"{out}/tracking_plan"
+
+    def load_pulled() -> Outcome:
+        rows = read_table(spark, data_dir, "api_report_rows")
+        ends = {
+            r["report_name"]: r["end"]
+            for r in latest_runs(rows).groupBy("report_name").agg({"date_range_end": "max"}).withColumnRenamed("max(date_range_end)", "end").collect()
+        }
+        manifest = load_reports(decode_reports(rows), DATABASE, f"{out}/pulled", {n: ends.get(n) for n in REPORT_NAMES}, folder=f"{out}/reports")
+        return "ok", manifest.where("table_name = 'total'").first()["row_count"], f"{DATABASE}.*"
+
+    def build_reports() -> Outcome:
+        events = read_landed(spark, f"{out}/events")
+        start, end = rp.default_period(as_of)
+        facts_path = f"{out}/session_facts"
+        rp.session_facts(events, start, end).write.parquet(facts_path)
+        built = rp.event_reports(events, start, end, as_of, spark.read.parquet(facts_path))
+        manifest = load_reports(built, f"{DATABASE}_from_events", f"{out}/built", {n: as_of for n in REPORT_NAMES})
+        return "ok", manifest.where("table_name = 'total'").first()["row_count"], f"{DATABASE}_from_events.*"
+
+    def marts() -> Outcome:
+        return "ok", publish_marts(spark, report_files(f"{out}/reports"), f"{out}/marts").count(), f"{out}/marts"
+
+    def friction() -> Outcome:
+        events = read_landed(spark, f"{out}/events")
+        recs = friction_outputs(events, read_table(spark, data_dir, "friction_playbook"), f"{out}/funnel")
+        return "ok", recs.count(), f"{out}/funnel"
+
+    done = run_steps(land_events=land, flatten_tag_pushes=flatten, quality_suite=check, tracking_plan=audit_plan)
+    gate_open = done["quality_suite"][0] == "passed"
+    done["quality_gate"] = ("open" if gate_open else ("closed" if enforce_gate else "overridden"), None, 0.0, "")
+    if gate_open or not enforce_gate:
+        done |= run_steps(load_api_reports=load_pulled, build_report_tables=build_reports, funnel_friction=friction)
+        done |= run_steps(publish_marts=marts)
+    log = [(step, name, *done.get(name, ("skipped", None, 0.0, ""))) for step, name in enumerate(STEPS, start=1)]
     return spark.createDataFrame(log, LOG_SCHEMA)
 
 

@@ -86,6 +86,11 @@ def test_type_violations(spark):
     }
 
 
+def test_each_body_is_parsed_once(spark):
+    for pushes in (pl.valid_pushes(_pushes(spark)), pl.quarantined_pushes(_pushes(spark))):
+        assert pushes._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_revenue_identity_breaks(spark):
     # made-up purchases: one balanced, one with an item missing from the value, one with a text value
     rows = [

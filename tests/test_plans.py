@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+from types import SimpleNamespace
+
 from shopfunnel.operators import quality as qa
+from shopfunnel.plans import daily
 from shopfunnel.plans import events as ev
 from shopfunnel.plans import funnel as fn
 from shopfunnel.plans import reports as rp
@@ -33,3 +37,25 @@ def test_quality_suite_scans_events_twice_at_most(spark, sf0001):
     plan = _plan(qa.quality_report(read_events(spark, sf0001)))
     # one scan feeds the session aggregate, one the transaction-id aggregate
     assert plan.count("FileScan parquet") <= 2
+
+
+def test_daily_steps_that_do_not_read_one_another_run_together(spark, sf0001, monkeypatch):
+    together = threading.Barrier(4, timeout=30)
+    closed = SimpleNamespace(summary=spark.sql("SELECT false AS passed, 17 AS total_checks"))
+    no_breach = spark.sql("SELECT 'PASS' AS status")
+    # every step waits until the others have started
+    for step, result in {"land_events": no_breach, "land_pushes": no_breach, "run_suite": closed, "audit_tracking_plan": no_breach}.items():
+        monkeypatch.setattr(daily, step, lambda *_, result=result: (together.wait(), result)[1])
+    monkeypatch.setattr(daily, "write_audit", lambda audit, path: audit)
+    log = [(r["step"], r["name"], r["status"], r["rows"]) for r in daily.daily_refresh(spark, sf0001).orderBy("step").collect()]
+    assert log == [
+        (1, "land_events", "ok", 1),
+        (2, "flatten_tag_pushes", "ok", 1),
+        (3, "quality_suite", "failed", 17),
+        (4, "tracking_plan", "kept", 0),
+        (5, "quality_gate", "closed", None),
+        (6, "load_api_reports", "skipped", None),
+        (7, "build_report_tables", "skipped", None),
+        (8, "publish_marts", "skipped", None),
+        (9, "funnel_friction", "skipped", None),
+    ]
