@@ -24,6 +24,7 @@ from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from shopfunnel.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from shopfunnel.sources.tables import materialize, path_exists
+from shopfunnel.streaming.events import folders_written_at_once
 
 SMALL_BYTES = 128 * 2**20
 # Files are gathered up to three times the small size, so a merged file takes two to four times of it.
@@ -85,13 +86,10 @@ def _merge(spark: SparkSession, table_dir: str, merged_dir: str, small: DataFram
     # each merged file is written by a task of its own; the list of small files is short
     numbered = small.select("file", "part", (F.dense_rank().over(Window.orderBy("utc_date", "part")) - 1).alias("task"))
     rows = _rows_with_files(spark, table_dir, merged_dir).where(F.col("bytes") < small_bytes)
-    (
-        rows.join(F.broadcast(numbered), "file")
-        .repartitionById(parts.count(), "task")
-        .select(*TABLE_COLUMNS, "part")
-        .write.partitionBy("utc_date", "part")
-        .parquet(f"{merged_dir}/data/{run}")
-    )
+    merged = rows.join(F.broadcast(numbered), "file").repartitionById(parts.count(), "task").select(*TABLE_COLUMNS, "part")
+    # a task has the rows of one folder, so it need not hold and sort them by folder
+    with folders_written_at_once(spark):
+        merged.write.partitionBy("utc_date", "part").parquet(f"{merged_dir}/data/{run}")
     written = spark.read.schema(_MERGED).parquet(f"{merged_dir}/data/{run}").groupBy("utc_date", "part").agg(F.count("*").alias("row_count"))
     if not parts.exceptAll(written).isEmpty():
         raise RuntimeError(f"merged files hold other rows than the files they replace: {merged_dir}/data/{run}")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopfunnel.plans.streams import ingest_stream
 from shopfunnel.sources import compaction
 from shopfunnel.sources.tables import path_exists, shared_dir
+from shopfunnel.streaming.events import OPEN_FILES
 
 DAY = 86_400_000
 START = 1_709_251_200_000  # 2024-03-01 UTC
@@ -109,3 +110,21 @@ def test_each_merged_file_has_a_task_of_its_own(spark, table, monkeypatch):
     monkeypatch.setattr(frame, "repartitionById", watched)
     compaction.compact_event_table(spark, events_dir, merged_dir)
     assert len(tasks) == 12 == len({task for _, task in tasks})
+
+
+def test_merged_files_are_written_without_sorting_their_rows(spark, table, monkeypatch):
+    events_dir, merged_dir, land = table
+    for _ in range(2):
+        land(0, 1)
+    setting, during = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, writer = spark.conf.get(setting), type(spark.range(0).write)
+    write = writer.parquet
+
+    def watched(self, path, *how, **more):
+        if path.startswith(f"{merged_dir}/data/"):
+            during.append(int(spark.conf.get(setting)))
+        return write(self, path, *how, **more)
+
+    monkeypatch.setattr(writer, "parquet", watched)
+    assert _counts(compaction.compact_event_table(spark, events_dir, merged_dir)) == [(0, 2, 2, 1), (1, 2, 2, 1)]
+    assert during == [OPEN_FILES] and spark.conf.get(setting) == before
