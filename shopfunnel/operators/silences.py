silent_tags: count sessions within spans of time before shuffling

Symptom: silent_tags shuffled 583 MB for an input of 77 MB, and over 31 million events it spilled 1,871 MB.
Evidence: each row was compared with the firings of five events, and all resulting pairs of session and silence (10.4 million rows, 327 MB) were shuffled to count distinct sessions.
Fix: rows are dealt by spans of time that get shorter as events grow. Silences that begin and end within a span are counted there; only sessions of silences that reach further are shuffled. Tasks take half as many rows, to hold less.
Effect: at 1 GB of input CPU 1363 -> 722 s, shuffle 7.31 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 6975 -> 2593 s, shuffle 45.74 -> 8.54 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.38 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 940 -> 638 MB; with hot keys, at 1 GB of input CPU 1340 -> 742 s, shuffle 7.31 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -2,32 +2,56 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfunnel.operators.events import date_range_filter, utc_instant
+from shopfunnel.operators.events import MS_PER_DAY, date_range_filter, utc_instant
 from shopfunnel.schema import STAGE_NAMES
 
 DEVICES = ("desktop", "mobile", "tablet")
 MINUTE_MS = 60_000
 # Each row is compared with every event's firings, so a task's memory is several times its rows.
-ROWS_A_TASK = 250_000
+ROWS_A_TASK = 125_000
+# Rows in one span of time, on average: enough for many firings of most events, and few beside those of a task.
+ROWS_A_SPAN = 5_000
+
 
+def _span_ms(start, end, rows: int) -> int:
+    """Length of the spans that the period is cut into, so that more rows make shorter spans; a minute at least."""
+    days = (dt.date.fromisoformat(str(end)) - dt.date.fromisoformat(str(start))).days + 1
+    return max(MINUTE_MS, days * MS_PER_DAY * ROWS_A_SPAN // max(rows, ROWS_A_SPAN))
 
-def _last_firings(rows: DataFrame, tasks: int) -> DataFrame:
-    """Each row with the time of every event's last firing on its device up to then, null before the first.
 
-    The search runs within single minutes, dealt over ``tasks`` tasks.  Each minute begins with a row that
-    has the last firings of earlier minutes and neither time nor session.
+def _active_sessions(rows: DataFrame, tasks: int) -> DataFrame:
+    """The sessions active in each silence, once for each span of time, and whether the silence reaches beyond the span.
+
+    ``since`` is the firing before the silence, null before the first.  The search runs within single
+    spans, dealt over ``tasks`` tasks.  Each span begins with the last firings of earlier spans.
     """
     fired = {s: F.when(F.col("event_name") == s, F.col("timestamp_ms")) for s in STAGE_NAMES}
-    minutes = rows.groupBy("device_category", "minute").agg(*[F.max(fired[s]).alias(s) for s in STAGE_NAMES])
-    earlier = Window.partitionBy("device_category").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    first = minutes.select("device_category", "minute", *[F.max(s).over(earlier).alias(s) for s in STAGE_NAMES])
-    rows = rows.select("device_category", "minute", "session_id", "timestamp_ms", *[fired[s].alias(s) for s in STAGE_NAMES])
-    dealt = rows.unionByName(first, allowMissingColumns=True).repartition(tasks, "device_category", "minute")
-    so_far = Window.partitionBy("device_category", "minute").orderBy("timestamp_ms")  # rows of one time see each other
-    return dealt.select("device_category", "session_id", "timestamp_ms", *[F.max(s).over(so_far).alias(s) for s in STAGE_NAMES])
+    spans = rows.groupBy("device_category", "span").agg(*[F.max(fired[s]).alias(s) for s in STAGE_NAMES])
+    earlier = Window.partitionBy("device_category").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select("device_category", "span", *[F.max(s).over(earlier).alias(s) for s in STAGE_NAMES])
+    firings = F.array(*[F.struct(F.lit(s).alias("event_name"), F.col(s).alias("timestamp_ms")) for s in STAGE_NAMES])
+    first = spans.select("device_category", "span", F.inline(firings)).where("timestamp_ms IS NOT NULL")
+    dealt = rows.unionByName(first, allowMissingColumns=True).repartition(tasks, "device_category", "span")
+
+    of_session = Window.partitionBy("device_category", "span", "session_id").orderBy("timestamp_ms")
+    so_far = Window.partitionBy("device_category", "span").orderBy("timestamp_ms")  # rows of one time see each other
+    whole = so_far.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = dealt.withColumn("seen", F.lag("timestamp_ms").over(of_session)).select(
+        "device_category", "span", "session_id", "timestamp_ms", "seen",
+        *[F.max(fired[s]).over(so_far).alias(s) for s in STAGE_NAMES],
+        *[F.max(fired[s]).over(whole).alias(f"last_{s}") for s in STAGE_NAMES],
+    )
+    silences = F.array(*[F.struct(F.lit(s).alias("event_name"), F.col(s).alias("since"), F.col(f"last_{s}").alias("last")) for s in STAGE_NAMES])
+    # a session has one row in a silence, its first there: the row that it had before lies no later than the firing
+    inside = found.select("device_category", "span", "session_id", "timestamp_ms", "seen", F.inline(silences)).where(
+        "session_id IS NOT NULL AND NOT since <=> timestamp_ms AND (seen IS NULL OR seen <= since)"
+    )
+    return inside.select("event_name", "device_category", "span", "since", "session_id", F.expr("since IS NULL OR since < span OR since = last").alias("reaches"))
 
 
 def silent_tags(events: DataFrame, start, end) -> DataFrame:
@@ -38,17 +62,23 @@ def silent_tags(events: DataFrame, start, end) -> DataFrame:
     never fired has been silent for the whole period.
     """
     rows = events.where(date_range_filter(start, end) & F.col("device_category").isin(*DEVICES))
-    active = rows.select("device_category", "session_id", "timestamp_ms", "event_name", F.floor(F.col("timestamp_ms") / MINUTE_MS).alias("minute"))
-    silences = F.array(*[F.struct(F.lit(s).alias("event_name"), F.col(s).alias("since")) for s in STAGE_NAMES])
-    tasks = max(events.sparkSession.sparkContext.defaultParallelism, -(-events.count() // ROWS_A_TASK))
-    inside = _last_firings(active, tasks).select("device_category", "session_id", "timestamp_ms", F.inline(silences))
-    inside = inside.where("session_id IS NOT NULL AND NOT since <=> timestamp_ms")
-    counted = inside.groupBy("event_name", "device_category", "since").agg(F.count_distinct("session_id").alias("sessions"))
-    longest = counted.groupBy("event_name", "device_category").agg(F.min(F.struct((-F.col("sessions")).alias("fewest"), "since")).alias("silence"))
+    number = events.count()
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, -(-number // ROWS_A_TASK))
+    span = F.col("timestamp_ms") - F.pmod("timestamp_ms", F.lit(_span_ms(start, end, number)))
+    active = _active_sessions(rows.select("device_category", "session_id", "timestamp_ms", "event_name", span.alias("span")), tasks)
+    key = ["event_name", "device_category"]
+    # A silence within one span has all its sessions there, so they are counted before any row leaves its task, and of
+    # silences with equally many only the earliest goes on.  Sessions of a silence that reaches beyond its span may
+    # return in another one, so each goes on.
+    apart = F.when(F.col("reaches"), F.col("session_id")).alias("session_id")
+    within = active.groupBy(*key, "span", "since", apart).agg(F.count("*").alias("sessions"))
+    beyond = F.when(F.col("session_id").isNotNull(), F.col("since")).alias("beyond")
+    earliest = within.groupBy(*key, "sessions", "session_id", beyond).agg(F.min("since").alias("since"))
+    counted = earliest.groupBy(*key, "since").agg(F.sum("sessions").alias("sessions"))
+    longest = counted.groupBy(*key).agg(F.min(F.struct((-F.col("sessions")).alias("fewest"), "since")).alias("silence"))
 
     names = F.explode(F.array(*map(F.lit, STAGE_NAMES))).alias("event_name")
     every = events.sparkSession.range(1).select(names).select("event_name", F.explode(F.array(*map(F.lit, DEVICES))).alias("device_category"))
-    key = ["event_name", "device_category"]
     # one row per funnel event and device
     found = F.broadcast(every.join(longest, key, "left").select(*key, "silence.since", F.coalesce(-F.col("silence.fewest"), F.lit(0)).alias("silent_sessions")))
     firings = rows.where(F.col("event_name").isin(*STAGE_NAMES)).select(*key, "timestamp_ms").distinct()

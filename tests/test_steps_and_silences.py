@@ -77,3 +77,36 @@ def test_silences_are_searched_by_more_tasks_over_more_rows(spark, monkeypatch):
     found = silences.silent_tags(frame, *PERIOD)
     assert "Repartition" in (plan := found._jdf.queryExecution().logical().toString()) and f"], {len(rows)}" in plan
     assert rows_of(found) == want
+
+
+def test_silences_are_the_same_in_shorter_spans(spark, monkeypatch):
+    # sessions that return after minutes and days, one row without a session, and rows that come twice
+    rows = [e for i in range(12) for e in visit(f"s{i % 5}", "mobile", 0, 20_000, 50_000 if i % 4 else None, start=MARCH + i * 45_000 + i % 3 * DAY)]
+    rows += visit(None, "mobile", None, 5_000, start=MARCH + DAY) + visit("s1", "mobile", None, 30_000) + rows[:4]
+    frame = events(spark, rows)
+    want = rows_of(silences.silent_tags(frame, *PERIOD))
+    found = {r[:2]: r[5] for r in want}
+    assert (found["purchase", "mobile"], found["purchase", "desktop"]) == (5, 0)
+    for length in (1_000, 60_000, DAY):
+        monkeypatch.setattr(silences, "_span_ms", lambda *_, length=length: length)
+        assert rows_of(silences.silent_tags(frame, *PERIOD)) == want
+
+
+def shuffled_rows(plan) -> int:
+    """Rows that the exchanges of a plan that has run wrote, each exchange counted once."""
+    name, inner = plan.getClass().getSimpleName(), []
+    if name == "AdaptiveSparkPlanExec":
+        inner = [plan.executedPlan()]
+    elif name.endswith("QueryStageExec"):
+        inner = [plan.plan()]
+    elif not name.startswith("Reused"):
+        inner = [plan.children().apply(i) for i in range(plan.children().size())]
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+    return own + sum(map(shuffled_rows, inner))
+
+
+def test_sessions_are_counted_before_rows_are_shuffled(spark):
+    rows = [e for i in range(500) for e in visit(f"s{i}", "mobile", 0, 20_000, 40_000, 95_000, start=MARCH + i * 30_000)]
+    found = silences.silent_tags(events(spark, rows), *PERIOD)
+    assert len(found.collect()) == 15
+    assert len(rows) <= shuffled_rows(found._jdf.queryExecution().executedPlan()) < 3 * len(rows)
